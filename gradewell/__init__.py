@@ -1,6 +1,6 @@
 """Quality analytics for contact centres, on Apache Spark.
 
-A reviewer grades one customer contact of one agent; that is an evaluation. This package takes
+An evaluation is the grade given to one customer contact of one agent. This package takes
 evaluations from delivered CSV files to a clean table, and from there to indicators, rankings,
 trends, dashboard tables and models.
 """

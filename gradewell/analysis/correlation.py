@@ -1,13 +1,13 @@
 """How score, satisfaction, time and errors move together. A correlation does not say what causes what."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from collections.abc import Iterable
+from itertools import batched, combinations_with_replacement, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.bands import Bands
-from gradewell.operators.reshape import stack_rows
+from gradewell.operators.reshape import side_by_side, stack_rows
 
 VARIABLES = ("evaluation_score", "customer_satisfaction", "resolution_time_min", "errors", "critical_error_flag")
 
@@ -25,6 +25,9 @@ STRENGTHS = Bands({"Strong": 0.7, "Moderate": 0.4, "Weak": 0.2}, "Negligible")
 # Digits beyond these are floating-point noise, which must not give an exact 0 a sign or push 0.7 under 0.7.
 _RELIABLE_DECIMALS = 12
 
+# With more pairs an aggregation is too wide for whole-stage code generation, which costs more than another pass.
+_PAIRS_PER_PASS = 5
+
 
 def numeric_variables(evaluations: DataFrame, *others: str) -> DataFrame:
     """The five `VARIABLES` as doubles, after any other columns to keep."""
@@ -43,27 +46,25 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
-def _correlate(evaluations: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row with the map `results`, from the index of each pair that has rows to its `n_pairs` and `r`."""
-    values = [(index, F.col(first), F.col(second)) for index, (first, second) in enumerate(pairs)]
-    x, y = F.col("x"), F.col("y")
-    return (
-        numeric_variables(evaluations)
-        .select(stack_rows(["pair", "x", "y"], values))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("pair")
-        .agg(F.struct(F.count("*").alias("n_pairs"), pearson(x, y).alias("r")).alias("result"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("pair", "result"))).alias("results"))
-    )
+def _correlate(evaluations: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row with a struct of `n_pairs` and `r` for each pair, in the column that `_result_of` names."""
+
+    def result(a: str, b: str) -> Column:
+        x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
+        return F.struct(F.count(x).alias("n_pairs"), pearson(x, y).alias("r")).alias(_result_of(a, b))
+
+    values = numeric_variables(evaluations)
+    return side_by_side(*(values.agg(*starmap(result, some)) for some in batched(pairs, _PAIRS_PER_PASS)))
+
+
+def _result_of(a: str, b: str) -> str:
+    return "_and_".join(sorted([a, b]))
 
 
 def correlation_matrix(evaluations: DataFrame) -> DataFrame:
     """Pearson's r for all 25 ordered pairs of the variables, each over the rows that have both values."""
-    pairs = list(combinations_with_replacement(VARIABLES, 2))
-    cells = [
-        (a, b, F.col("results")[pairs.index((a, b) if (a, b) in pairs else (b, a))])
-        for a, b in product(VARIABLES, repeat=2)
-    ]
+    pairs = combinations_with_replacement(VARIABLES, 2)
+    cells = [(a, b, F.col(_result_of(a, b))) for a, b in product(VARIABLES, repeat=2)]
     r = F.col("result.r")
     on_diagonal = (F.col("variable_a") == F.col("variable_b")) & r.isNotNull()
     return (
@@ -80,10 +81,10 @@ def correlation_matrix(evaluations: DataFrame) -> DataFrame:
 
 def correlation_findings(evaluations: DataFrame) -> DataFrame:
     """The four `RELATIONSHIPS` with r to four decimals, its strength and direction, and a sentence that says so."""
-    rows = [(relationship, F.col("results")[index]["r"]) for index, relationship in enumerate(RELATIONSHIPS)]
+    rows = [(relationship, F.col(_result_of(*pair))["r"]) for relationship, pair in RELATIONSHIPS.items()]
     r = F.round("r", _RELIABLE_DECIMALS)
     findings = (
-        _correlate(evaluations, list(RELATIONSHIPS.values()))
+        _correlate(evaluations, RELATIONSHIPS.values())
         .select(stack_rows(["relationship", "r"], rows))
         .select(
             "relationship",

@@ -40,7 +40,8 @@ def calibration_alerts(evaluations: DataFrame, min_weeks: int = LOW_WEEKS_FOR_RE
     """
     names = ("n_evaluations", "avg_qa_score")
     monday = F.date_sub("eval_date", F.weekday("eval_date")).alias("week")
-    weeks = checkpoint(having(evaluations, "evaluation_score", "eval_date").groupBy("team", monday).agg(*totals(*names)))
+    scored = having(evaluations, "evaluation_score", "eval_date")
+    weeks = checkpoint(scored.groupBy("team", monday).agg(*totals(*names)))
     low_weeks = weeks.where(exact.mean(F.col("score_micros"), F.col("score_count"), 2) < policy.SCORE_TARGET)
 
     # Going back one week per low week so far lands on the same day for all weeks of an unbroken run.

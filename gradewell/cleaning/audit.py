@@ -61,7 +61,7 @@ def cleaning_impact(raw: DataFrame) -> DataFrame:
 
 
 def label_spellings(raw: DataFrame) -> DataFrame:
-    """Every raw spelling of a name or category with its normal form, its rows, and how many spellings share that form."""
+    """Every raw spelling of a name or category with its rows, its normal form, and how many spellings share that."""
     normal = F.when(F.col("column_name") == "supervisor", clean_label("supervisor", "raw_value")).otherwise(
         clean_label("agent", "raw_value")
     )

@@ -76,7 +76,7 @@ def evaluate_groupings(
 
     results = results.withColumns({name: F.col(measure) - target for name, (measure, target) in _GAPS.items()})
     shown = [dates.period(column).alias(column) if column == "period" else column for column in columns]
-    return results.select("grouped_by", *shown, *names)
+    return results.where(F.col("n_evaluations") > 0).select("grouped_by", *shown, *names)
 
 
 def measure_cube(evaluations: DataFrame, columns: Sequence[str] = ("period", "team", "process")) -> DataFrame:

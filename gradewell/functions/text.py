@@ -7,7 +7,7 @@ from gradewell import policy
 
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 _LETTERS_OR_OTHERS = r"\p{L}+|\P{L}+"
-_CAPITALISED_WORDS = r"\A\p{Lu}\p{Ll}*+(?:[ '-]\p{Lu}\p{Ll}*+)*+\z"
+_CAPITALISED_WORDS = r"\A\p{Lu}\p{Ll}*+(?:\P{L}++\p{Lu}\p{Ll}*+)*+\z"
 
 
 def _capitalise(run: Column) -> Column:

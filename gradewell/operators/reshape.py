@@ -28,7 +28,8 @@ def restate(stored: DataFrame, keys: Sequence[str], *, added: DataFrame, removed
     """Per key, the stored totals plus those `added` less those `removed`. All three have the same columns."""
     amounts = stored.drop(*keys).columns
     taken_out = removed.withColumns({amount: -F.col(amount) for amount in amounts})
-    return union_all([stored, added, taken_out]).groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    entries = union_all([stored, added, taken_out])
+    return entries.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
 
 
 def grouping_label(columns: Sequence[str]) -> Column:

@@ -1,17 +1,14 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewell.functions import sizing
 from gradewell.session import task_count
 from gradewell.storage.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 # A task gets through this many rows in a moment, so smaller keys are never worth splitting.
 MIN_PIECE_ROWS = 100_000
 
@@ -19,7 +16,6 @@ PIECES = "_pieces"
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_BYTES_PER_FIELD = 16
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,13 +37,6 @@ def with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFra
     return marked.drop(_KEY_HASH).fillna({PIECES: 1})
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Measure, by reading it, roughly how much memory a table of strings and fixed-width values takes."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = reduce(operator.add, lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` to a `table` that has few rows per key. Null keys match each other.
 
@@ -56,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     as its size calls for and its entries copied to each. The salt is a hash of the whole row, which
     keeps retried tasks repeatable; include an id column so that the rows of a key differ.
     """
-    if size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+    if sizing.may_broadcast(table.agg(F.sum(sizing.row_bytes(table))).first()[0] or 0):
         return _join(rows, F.broadcast(table), on, how)
 
     hot = hot_keys(rows, on)

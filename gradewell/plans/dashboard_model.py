@@ -55,7 +55,8 @@ def build_star_schema(evaluations: DataFrame, output: str) -> Release:
         )
         usage = checkpoint(star.key_usage(draft.read("fact_evaluations")))
         written = union_all(
-            draft.read(f"dim_{name}").select(F.lit(name), "*").toDF(*star.MEMBER, "member_name") for name in NAME_COLUMNS
+            draft.read(f"dim_{name}").select(F.lit(name), "*").toDF(*star.MEMBER, "member_name")
+            for name in NAME_COLUMNS
         )
         require_one_match(usage.select(*star.MEMBER), written.select(*star.MEMBER), "dimensions")
         named = written.join(usage, list(star.MEMBER))

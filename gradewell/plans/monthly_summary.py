@@ -33,9 +33,9 @@ def start_summary(evaluations: DataFrame, output: str) -> Release:
 
 
 def refresh_summary(evaluations: DataFrame, updates: DataFrame, output: str) -> Release:
-    """Bring `monthly_totals` up to date, and publish each group before and after this round as `restatement`.
+    """Bring `monthly_totals` up to date, and publish each group before and after this run as `restatement`.
 
-    `evaluations` is the reporting table without any update, the same in every round.
+    `evaluations` is the reporting table without any update, the same in every run.
     """
     before = start_summary(evaluations, output).read("monthly_totals")
     with publish(evaluations.sparkSession, output, keep_tables=True) as draft:

@@ -15,8 +15,8 @@ def train_risk_model(valid: DataFrame, output: str) -> Release:
     training, held_out = critical_risk.split_by_time(valid)
     with publish(valid.sparkSession, output) as draft:
         model = draft.write("model", critical_risk.fit(training))
-        scored = critical_risk.score(held_out, model)
-        risks = draft.write("risks", scored.select("evaluation_id", critical_risk.is_critical(), "risk", "baseline_risk"))
+        scored = critical_risk.score(held_out, model).withColumn("is_critical", critical_risk.is_critical())
+        risks = draft.write("risks", scored.select("evaluation_id", "is_critical", "risk", "baseline_risk"))
         losses = draft.write("log_loss", critical_risk.log_losses(risks)).first()
     logger.info("log loss of the model %s, of the baseline %s", losses.model_log_loss, losses.baseline_log_loss)
     return draft

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from functools import partial
 from hashlib import sha256
@@ -28,6 +29,9 @@ _BLOOM_FILTER = {"parquet.bloom.filter.enabled#agent": "true", "parquet.bloom.fi
 _SOURCE_PROPERTY = "gradewell.source"
 _FOLDER_PROPERTY = "gradewell.folder"
 
+# Replacing a table takes several statements, which jobs running in other threads must not come between.
+_using_catalog = threading.Lock()
+
 
 def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAULT_TABLE) -> Release:
     """Copy the clean table into `output`, laid out for selective reads, and register it under a name.
@@ -39,8 +43,9 @@ def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAU
         raise ValueError(f"{table!r} is not a table name")
     evaluations = read_evaluations(spark, source)
     version = _source_version(spark, source)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ConflictError(f"{table} is a view or a managed table; replacing it would destroy it, so drop it first")
+    with _using_catalog:
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ConflictError(f"{table} is a view or a managed table, which replacing would destroy; drop it first")
 
     dated = evaluations.withColumn("period", dates.period("eval_date"))
     arranged = dated.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
@@ -50,7 +55,8 @@ def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAU
         n_loaded, n_expected = check.agg(F.sum("valid_rows")).first()[0] or 0, valid_rows(evaluations).count()
         if n_loaded != n_expected:
             raise ReconciliationError(f"{n_loaded} valid rows were loaded, but {source} has {n_expected}")
-    _register(draft, table, version)
+    with _using_catalog:
+        _register(draft, table, version)
     logger.info("loaded %s with %d valid rows", table, n_loaded)
     return draft
 
@@ -71,11 +77,12 @@ def loaded_table(spark: SparkSession, source: str, output: str, table: str = DEF
 
     The result is pinned to the table's present files, so a reload by someone else does not show in it.
     """
-    properties = _properties(spark, table)
-    is_current = properties.get(_SOURCE_PROPERTY) == _source_version(spark, source)
-    if not (is_current and files.exists(spark, properties[_FOLDER_PROPERTY])):
-        return load_table(spark, source, output, table).read("evaluations")
-    return spark.read.schema(spark.table(table).schema).parquet(properties[_FOLDER_PROPERTY])
+    version = _source_version(spark, source)
+    with _using_catalog:
+        properties = _properties(spark, table)
+        if properties.get(_SOURCE_PROPERTY) == version and files.exists(spark, properties[_FOLDER_PROPERTY]):
+            return spark.read.schema(spark.table(table).schema).parquet(properties[_FOLDER_PROPERTY])
+    return load_table(spark, source, output, table).read("evaluations")
 
 
 def run_report_pack(evaluations: DataFrame, output: str, reports: Mapping[str, str] | None = None) -> Release:

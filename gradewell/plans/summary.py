@@ -41,7 +41,7 @@ def export_summary(raw: DataFrame, output: str) -> Release:
 
 
 def control_totals(release: Release) -> DataFrame:
-    """For each summary table as written: its rows, and its sums of `n_evaluations` and `avg_qa_score` if it has them."""
+    """For each summary table as written: its rows, and the sums of any `n_evaluations` and `avg_qa_score`."""
 
     def totals_of(name: str) -> DataFrame:
         table = release.read(name)

@@ -1,6 +1,6 @@
 """Keeping the reporting table current when late and changed evaluations arrive.
 
-`start_table` makes the stored copy once. `append_new` and `merge_changes` can then be run on each round of
+`start_table` makes the stored copy once. `append_new` and `merge_changes` can then be run on each portion of
 updates; they read and rewrite only the buckets of ids that the updates touch, and repeating one changes
 nothing. Beside the reporting columns, the table says which update each row is from.
 """
@@ -63,13 +63,13 @@ def merge_changes(updates: DataFrame, output: str) -> Release:
     """Replace or add each evaluation by its latest change, unless a later change is stored already.
 
     `merge_action` compares a row with the starting copy: 'kept', 'updated' or 'inserted'. So the table is
-    the same in whatever order and rounds the updates come.
+    the same in whatever order and portions the updates come.
     """
     is_new = F.coalesce(F.col(PREVIOUS)["merge_action"] == "inserted", F.lit(True))
     action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
     with publish(updates.sparkSession, output, keep_tables=True) as draft:
         changes = _TABLE.changes(draft, latest_changes(updates), is_later_than)
-        _TABLE.upsert(draft, changes.select(*STORED_COLUMNS, *VERSION, action))
+        _TABLE.upsert(draft, changes.select(*STORED_COLUMNS, *VERSION, action, PREVIOUS))
     return draft
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewell.operators.skew import lookup
 from gradewell.schema import EVALUATION_COLUMNS
+from gradewell.storage.scratch import checkpoint
 
 
 def _differs(column: str) -> Column:
@@ -14,18 +16,21 @@ def _differs(column: str) -> Column:
 def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
     """Ids with several rows: how many versions they have, which row is kept, and the columns that differ.
 
-    Pure copies have one version and no differing column. A column differs if its lowest and highest value
-    do, so an id with millions of rows is judged without comparing pairs or gathering its rows.
+    Pure copies have one version and no differing column. The repeated ids are found first, on that column
+    alone, so that only their few rows are compared. A column differs if its lowest and highest value do;
+    even an id with millions of rows is judged without comparing pairs or gathering them.
     """
-    versions = raw.groupBy(*EVALUATION_COLUMNS).agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first_seq"))
-    differing = [F.when(_differs(column), column) for column in EVALUATION_COLUMNS if column != "evaluation_id"]
-    return (
-        versions.groupBy("evaluation_id")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.min("first_seq").alias("kept_seq"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where(F.col("n_rows") > 1)
+    key = "evaluation_id"
+    repeated = checkpoint(raw.groupBy(key).count().where(F.col("count") > 1).select(key))
+    versions = (
+        lookup(raw, repeated, [key], "left_semi")
+        .groupBy(*EVALUATION_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first_seq"))
+    )
+    differing = [F.when(_differs(column), column) for column in EVALUATION_COLUMNS if column != key]
+    return versions.groupBy(key).agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.min("first_seq").alias("kept_seq"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )

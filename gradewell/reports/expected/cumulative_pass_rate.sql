@@ -1,5 +1,8 @@
 WITH months AS (
-    SELECT strftime(eval_date, '%Y-%m') AS period, count(*) AS n_evaluations, count(*) FILTER (status = 'Pass') AS n_passed
+    SELECT
+        strftime(eval_date, '%Y-%m') AS period,
+        count(*) AS n_evaluations,
+        count(*) FILTER (status = 'Pass') AS n_passed
     FROM evaluations
     WHERE data_valid
     GROUP BY 1

@@ -42,7 +42,7 @@ _PARAMETERS = {
     "list_length": policy.LIST_LENGTH,
 }
 
-_FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n']*+)*+\Z")
+_QUOTED_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--.*|/\*(?s:.*?)\*/"""
 _defining_functions = threading.Lock()
 
 
@@ -65,11 +65,12 @@ def run_sql(statement: str, evaluations: DataFrame) -> DataFrame:
     """
     spark = evaluations.sparkSession
     _define_functions(spark)
-    words = set(re.findall(r"\w+", statement.lower()))
+    words = set(re.findall(r"\w+", re.sub(_QUOTED_OR_COMMENT, " ", statement).lower()))
     tables = {"evaluations": evaluations}
     tables |= {name: view(valid_rows(evaluations)) for name, view in VIEWS.items() if name in words}
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = _FINAL_SEMICOLON.sub("", statement).replace("{", "{{").replace("}", "}}")
+    without_semicolon = re.sub(f"({_QUOTED_OR_COMMENT})|;", lambda match: match[1] or " ", statement)
+    query = without_semicolon.replace("{", "{{").replace("}", "}}")
     parameters = {name: value for name, value in _PARAMETERS.items() if name in words}
     return spark.sql(f"WITH {bindings} ({query}\n)", args=parameters, **tables)
 

@@ -48,5 +48,4 @@ SELECT
     qa_category,
     struct(-avg_qa_score AS score, agent, team, supervisor) <= (SELECT max(place) FROM top_20) AS in_top_20
 FROM eligible_agents
-JOIN team_ranks USING (team, avg_qa_score)
-JOIN overall_ranks USING (avg_qa_score)
+JOIN (team_ranks JOIN overall_ranks USING (avg_qa_score)) USING (team, avg_qa_score)

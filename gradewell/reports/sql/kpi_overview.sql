@@ -1,40 +1,20 @@
 -- Volume, indicators, coverage and reporting period in one row.
--- Totals per agent, team and process come first, so the three distinct counts do not each copy every evaluation.
-WITH cells AS (
-    SELECT
-        agent,
-        team,
-        process,
-        count(*) AS n_rows,
-        count_if(status = 'Pass') AS n_passed,
-        count_if(status = 'Fail') AS n_failed,
-        count_if(critical_error = 'Yes') AS n_critical,
-        sum(micros(evaluation_score)) AS score_micros,
-        count(evaluation_score) AS score_count,
-        sum(micros(customer_satisfaction)) AS csat_micros,
-        count(customer_satisfaction) AS csat_count,
-        sum(micros(resolution_time_min)) AS time_micros,
-        count(resolution_time_min) AS time_count,
-        sum(micros(errors)) AS errors_micros,
-        count(errors) AS errors_count,
-        min(eval_date) AS first_date,
-        max(eval_date) AS last_date
-    FROM evaluations
-    WHERE data_valid
-    GROUP BY agent, team, process
+-- The distinct counts are subqueries so that their shuffle carries names only, not every sum per agent.
+WITH valid AS (
+    SELECT * FROM evaluations WHERE data_valid
 )
 SELECT
-    coalesce(sum(n_rows), 0) AS n_evaluations,
-    rounded_mean(sum(score_micros), sum(score_count), 2) AS avg_qa_score,
-    rounded_percent(sum(n_passed), sum(n_rows), 2) AS pass_rate,
-    rounded_percent(sum(n_critical), sum(n_rows), 2) AS critical_error_rate,
-    rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat,
-    rounded_mean(sum(time_micros), sum(time_count), 2) AS avg_resolution_time,
-    rounded_percent(sum(n_failed), sum(n_rows), 2) AS fail_rate,
-    rounded_mean(sum(errors_micros), sum(errors_count), 2) AS avg_errors,
-    count(DISTINCT agent) AS n_agents,
-    count(DISTINCT team) AS n_teams,
-    count(DISTINCT process) AS n_processes,
-    min(first_date) AS period_start,
-    max(last_date) AS period_end
-FROM cells
+    count(*) AS n_evaluations,
+    rounded_mean(sum(micros(evaluation_score)), count(evaluation_score), 2) AS avg_qa_score,
+    rounded_percent(count_if(status = 'Pass'), count(*), 2) AS pass_rate,
+    rounded_percent(count_if(critical_error = 'Yes'), count(*), 2) AS critical_error_rate,
+    rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat,
+    rounded_mean(sum(micros(resolution_time_min)), count(resolution_time_min), 2) AS avg_resolution_time,
+    rounded_percent(count_if(status = 'Fail'), count(*), 2) AS fail_rate,
+    rounded_mean(sum(micros(errors)), count(errors), 2) AS avg_errors,
+    (SELECT count(DISTINCT agent) FROM valid) AS n_agents,
+    (SELECT count(DISTINCT team) FROM valid) AS n_teams,
+    (SELECT count(DISTINCT process) FROM valid) AS n_processes,
+    min(eval_date) AS period_start,
+    max(eval_date) AS period_end
+FROM valid

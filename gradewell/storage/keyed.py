@@ -1,19 +1,25 @@
 """Published tables with one row per key, which change a few buckets at a time."""
 
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewell.functions import sizing
 from gradewell.session import task_count
 from gradewell.storage.releases import BUCKET, Draft
 from gradewell.storage.scratch import stage
 
 PREVIOUS = "previous"
 
-# Runs of 2**22 consecutive ids share a bucket. Ids rise with time, so a day's changes touch few buckets.
-_ID_RUN_BITS = 22
+# This many consecutive ids, a few gigabytes of rows, share a bucket. Ids rise with time, so recent changes touch few.
+IDS_PER_RUN = 2**28
+
+# Each addition gives a bucket another folder. At this many, the next upsert rewrites them as one.
+MAX_FOLDERS_PER_BUCKET = 32
+
 _NULL_KEY_BUCKET = -1
 
 
@@ -21,8 +27,8 @@ _NULL_KEY_BUCKET = -1
 class KeyedTable:
     """A table of a release that is stored in buckets of its key: by runs of a numeric id, or by hash of a name.
 
-    A change rewrites the buckets it touches and takes over the others as they are. The number of
-    buckets is that of the session's tasks when the table is first written, and stays with the table.
+    New keys are added beside the stored files. Replacing a row rewrites its bucket, and the other buckets are
+    taken over as they are. There are as many buckets as the session that started the table had tasks.
     """
 
     name: str
@@ -30,22 +36,33 @@ class KeyedTable:
     hashed: bool = False
 
     def append(self, draft: Draft, rows: DataFrame) -> None:
-        """Add rows whose keys are not stored yet. Nothing is rewritten."""
-        self._write(draft, rows)
+        """Add rows whose keys are not stored yet, starting the table if there is none."""
+        draft.write_buckets(self.name, _gathered(self._bucketed(draft, rows)), self._bucket_count(draft))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Store rows in place of those with the same keys. `rows` is read more than once."""
+        """Store rows in place of any with the same keys. `rows` is read more than once.
+
+        If the rows come from `changes`, those that displace nothing cause no rewrite.
+        """
         if self.name not in draft.tables:
             self.append(draft, rows)
-        elif touched := self._buckets_of(draft, rows):
-            stored = draft.read(self.name, touched)
-            unchanged = stored.join(rows, stored[self.key].eqNullSafe(rows[self.key]), "left_anti")
-            self._write(draft, unchanged.unionByName(rows), replacing=touched)
+            return
+
+        displacing = rows.where(F.isnotnull(PREVIOUS)) if PREVIOUS in rows.columns else rows
+        touched, are_few = self._locate(draft, displacing)
+        folders = Counter(draft.tables[self.name].folders.values())
+        touched |= {bucket for bucket, count in folders.items() if count >= MAX_FOLDERS_PER_BUCKET}
+
+        kept = self._join_keys(draft.read(self.name, touched), displacing, are_few, "left_anti")
+        kept, new = self._bucketed(draft, kept), self._bucketed(draft, rows.drop(PREVIOUS))
+        # After a broadcast join the kept rows still lie bucket by bucket and need no shuffle.
+        written = kept.unionByName(_gathered(new)) if are_few else _gathered(kept.unionByName(new))
+        draft.write_buckets(self.name, written, self._bucket_count(draft), replacing=touched)
 
     def stored_matches(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of `rows`. Only their buckets are read."""
-        stored = draft.read(self.name, self._buckets_of(draft, rows))
-        return stored.join(rows, stored[self.key].eqNullSafe(rows[self.key]), "left_semi")
+        touched, are_few = self._locate(draft, rows)
+        return self._join_keys(draft.read(self.name, touched), rows, are_few, "left_semi")
 
     def changes(self, draft: Draft, incoming: DataFrame, wins_over: Callable[[Column], Column]) -> DataFrame:
         """Those `incoming` rows, one per key, that are new or win over the stored row.
@@ -65,20 +82,28 @@ class KeyedTable:
             added = draft.read(self.name)
             return added.withColumn(PREVIOUS, F.lit(None).cast(added.schema))
         changes = self.changes(draft, incoming, wins_over)
-        self.upsert(draft, changes.drop(PREVIOUS))
+        self.upsert(draft, changes)
         return changes
 
     def _bucket_count(self, draft: Draft) -> int:
         return draft.tables[self.name].bucket_count if self.name in draft.tables else task_count(draft.spark)
 
-    def _bucket(self, draft: Draft) -> Column:
-        spread = F.xxhash64(self.key) if self.hashed else F.shiftright(self.key, _ID_RUN_BITS)
-        return F.coalesce(F.pmod(spread, F.lit(self._bucket_count(draft))), F.lit(_NULL_KEY_BUCKET))
+    def _bucketed(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        spread = F.xxhash64(self.key) if self.hashed else F.call_function("div", self.key, F.lit(IDS_PER_RUN))
+        bucket = F.pmod(spread, F.lit(self._bucket_count(draft)))
+        return rows.withColumn(BUCKET, F.coalesce(bucket, F.lit(_NULL_KEY_BUCKET)))
+
+    def _locate(self, draft: Draft, rows: DataFrame) -> tuple[set[int], bool]:
+        """The buckets of the rows' keys, and whether the keys are few enough to be broadcast."""
+        keys = rows.select(self.key)
+        sizes = dict(self._bucketed(draft, keys).groupBy(BUCKET).agg(F.sum(sizing.row_bytes(keys))).collect())
+        return set(sizes), sizing.may_broadcast(sum(sizes.values()))
+
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, are_few: bool, how: str) -> DataFrame:
+        keys = rows.select(F.col(self.key).alias("_key")).hint("broadcast" if are_few else "merge")
+        return stored.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), how)
 
-    def _buckets_of(self, draft: Draft, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket(draft)).distinct().collect()}
 
-    def _write(self, draft: Draft, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        # Rebalancing gathers each bucket into few files and, unlike a repartition, splits an oversized one.
-        bucketed = rows.withColumn(BUCKET, self._bucket(draft)).hint("rebalance", BUCKET)
-        draft.write_buckets(self.name, bucketed, self._bucket_count(draft), replacing)
+def _gathered(bucketed: DataFrame) -> DataFrame:
+    """Gather each bucket into few files. Unlike a repartition, rebalancing splits an oversized bucket."""
+    return bucketed.hint("rebalance", BUCKET)

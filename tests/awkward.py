@@ -8,6 +8,7 @@ import random
 from datetime import date, timedelta
 
 from gradewell.schema import EVALUATION_COLUMNS
+from gradewell.storage.keyed import IDS_PER_RUN
 from tests.support import NOON
 
 HEADER = (
@@ -56,7 +57,7 @@ def tables():
 
 
 def _id(number):
-    return (number % 3 - 1) * 2**60 + (number % 5) * 2**22 + number
+    return (number % 3 - 1) * 2**60 + (number % 5) * IDS_PER_RUN + number
 
 
 def _or_null(rng, value):
@@ -102,11 +103,14 @@ def _raw(rng):
             if rng.random() < 0.04:
                 row[column] = rng.choice([None, *dirt])
         rows += [row] * rng.choices([1, 2, 3], [90, 7, 3])[0]
-    places = rng.sample(range(10**6), len(rows))
-    uploads = range(100)
     return [
-        row | {"ingest_seq": place, "batch_id": _skewed(rng, 0, uploads), "received_at": NOON + timedelta(seconds=place)}
-        for row, place in zip(rows, places)
+        {
+            **row,
+            "ingest_seq": place,
+            "batch_id": _skewed(rng, 0, range(100)),
+            "received_at": NOON + timedelta(seconds=place),
+        }
+        for row, place in zip(rows, rng.sample(range(10**6), len(rows)))
     ]
 
 
@@ -124,7 +128,7 @@ def _updates(rng):
 
 
 def _lines(rng, raw):
-    texts = [HEADER, f"\N{BYTE ORDER MARK}{HEADER}\r", "", "\r", " ", ",,,,,,,,,,,", ",,,,,,,,,,,,", "Evaluation_ID"] * 3
+    texts = [HEADER, f"\N{BYTE ORDER MARK}{HEADER}\r", "", "\r", " ", "," * 11, "," * 12, "Evaluation_ID"] * 3
     for row in raw:
         fields = [_csv_field(row[column]) for column in EVALUATION_COLUMNS]
         if rng.random() < 0.4:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from gradewell.functions import sizing
 from gradewell.operators import medians, skew
 from gradewell.session import build_session
 from tests import awkward
@@ -71,6 +72,6 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Send small tables down the paths meant for large ones: many ranges, salted joins, no broadcasts."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     monkeypatch.setattr(medians, "MAX_DISTINCT_VALUES", 0)

@@ -31,9 +31,10 @@ NOON = datetime(2026, 3, 5, 12, tzinfo=UTC)
 
 def _defaults(table, number):
     stored = {**_EVALUATION, "evaluation_id": number, "eval_date": date(2025, 3, 5), "data_valid": True}
+    delivery = {"ingest_seq": number, "batch_id": 1, "received_at": NOON}
     return {
         "evaluations": stored,
-        "evaluations_raw": {**stored, "eval_date": "2026-03-05", "ingest_seq": number, "batch_id": 1, "received_at": NOON},
+        "evaluations_raw": {**stored, **delivery, "eval_date": "2026-03-05"},
         "evaluation_updates": {**stored, "update_id": number, "changed_at": NOON},
         "export_lines": {"line_id": number, "file_name": "export.csv", "line_no": number},
         "dashboard_slicers": {"slicer_id": number},
