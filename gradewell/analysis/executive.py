@@ -39,13 +39,13 @@ def executive_facts(
     """
     score, rate = F.col("avg_qa_score"), F.col("critical_error_rate")
     team_ends = teams.agg(
-        F.min_by("team", F.struct(-score, "team")).alias("best_team"),
+        F.min(F.struct(-score, "team"))["team"].alias("best_team"),
         F.max(score).alias("best_team_score"),
-        F.min_by("team", F.struct(score, "team")).alias("worst_team"),
+        F.min(F.struct(score, "team"))["team"].alias("worst_team"),
         F.min(score).alias("worst_team_score"),
     )
     riskiest = processes.agg(
-        F.min_by("process", F.struct(-rate, "process")).alias("riskiest_process"),
+        F.min(F.struct(-rate, "process"))["process"].alias("riskiest_process"),
         F.max(rate).alias("riskiest_process_rate"),
     )
     score_and_csat = correlations.where(F.col("relationship") == SCORE_VS_CSAT).select(

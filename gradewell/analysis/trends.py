@@ -18,7 +18,8 @@ _SCORE_NOISE = 1e-10
 
 def daily_trend(evaluations: DataFrame) -> DataFrame:
     """The indicators of each day with evaluations."""
-    return having(evaluations, "eval_date").groupBy("eval_date").agg(*measures(*HEADLINE, decimals=2))
+    days = having(evaluations, "eval_date").groupBy("eval_date").agg(*measures(*HEADLINE, decimals=2))
+    return days.orderBy("eval_date")
 
 
 def weekly_trend(evaluations: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def weekly_trend(evaluations: DataFrame) -> DataFrame:
     week = [F.year("eval_date").alias("eval_year"), F.weekofyear("eval_date").alias("eval_week")]
     weeks = having(evaluations, "eval_date").groupBy(*week).agg(*measures(*HEADLINE, decimals=2))
     label = F.format_string("%d-W%02d", "eval_year", "eval_week").alias("week_label")
-    return weeks.select("eval_year", "eval_week", label, *HEADLINE)
+    return weeks.select("eval_year", "eval_week", label, *HEADLINE).orderBy("eval_year", "eval_week")
 
 
 def monthly_scores(evaluations: DataFrame, *keys: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from gradewell.functions import dates, rules
 from gradewell.functions.bands import qa_category
+from gradewell.functions.reuse import built_once
 from gradewell.functions.text import clean_label
 from gradewell.operators.dedup import keep_first
 from gradewell.operators.medians import medians
-from gradewell.operators.reshape import union_all
 from gradewell.operators.skew import lookup
 from gradewell.schema import EVALUATION_COLUMNS, LABEL_COLUMNS, STORED_COLUMNS
 from gradewell.sources.tables import having
@@ -39,14 +39,12 @@ def fill_satisfaction(kept: DataFrame) -> DataFrame:
     The rows are needed several times, so they are staged. Only those with a gap take part in a join.
     """
     kept = stage(kept)
-    in_groups = having(kept, *FILL_GROUP).select(*FILL_GROUP, CSAT)
-    # The group without an agent stands for all rows.
-    is_overall = F.isnull("agent")
-    wanted = (F.col("n_missing") > 0) & (is_overall | (F.col("n_values") >= MIN_VALUES_FOR_GROUP_MEDIAN))
-    fills = checkpoint(medians(union_all([in_groups, kept.select(CSAT)]), FILL_GROUP, CSAT).where(wanted))
+    is_overall = F.col("is_overall")
+    is_usable = is_overall | (F.col("n_values") >= MIN_VALUES_FOR_GROUP_MEDIAN)
+    fills = checkpoint(medians(kept, FILL_GROUP, CSAT).where(is_usable & (F.col("n_missing") > 0)))
     overall = fills.where(is_overall).select("median").scalar()
 
-    gaps = lookup(kept.where(F.isnull(CSAT)), fills.where(~is_overall).select(*FILL_GROUP, "median"), FILL_GROUP)
+    gaps = lookup(kept.where(F.isnull(CSAT)), having(fills, *FILL_GROUP).select(*FILL_GROUP, "median"), FILL_GROUP)
     source = F.when(F.isnotnull("median"), "group").when(F.isnotnull(CSAT), "global").otherwise("none")
     filled = gaps.withColumn(CSAT, F.coalesce("median", overall)).withColumn("fill_source", source).drop("median")
     return having(kept, CSAT).withColumn("fill_source", F.lit("observed")).unionByName(filled)
@@ -63,12 +61,13 @@ def normalise(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"eval_date": dates.parse_day("eval_date"), **labels})
 
 
-def derived_columns() -> list[Column]:
+@built_once
+def derived_columns() -> tuple[Column, ...]:
     """The calendar columns, score category and 0/1 flags of a normalised row.
 
     The week is the ISO week but the year is the calendar year, so 2025-12-30 is in week 1 of 2025.
     """
-    return [
+    return (
         F.weekofyear("eval_date").alias("eval_week"),
         F.month("eval_date").alias("eval_month"),
         dates.month_name("eval_date").alias("month_name"),
@@ -77,7 +76,7 @@ def derived_columns() -> list[Column]:
         qa_category(F.col("evaluation_score")).alias("qa_category"),
         F.col("critical_error").eqNullSafe("Yes").cast("int").alias("critical_error_flag"),
         F.col("status").eqNullSafe("Pass").cast("int").alias("pass_flag"),
-    ]
+    )
 
 
 def clean(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("gradewell").setLevel(logging.INFO)
     try:
         release = args.handler(build_session(), args)
-    except GradewellError as error:
+    except (GradewellError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if release:
@@ -103,9 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often: '5 minutes'")
     stream.add_argument("--max-files", type=int, help="files per batch, to work off a backlog in steps")
 
-    command("list", _list)
     query = command("query", _query, "input")
     query.add_argument("name", choices=QUERIES, metavar="name")
+    query.epilog = "queries:\n" + "\n".join(f"  {name:32}{_purpose(function)}" for name, function in QUERIES.items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     show = command("show", _show, "input")
     show.add_argument("name", nargs="?")
     for subparser in (sql, query, show):
@@ -164,12 +166,6 @@ def _stream(spark: SparkSession, args: Namespace) -> Release:
     return current_release(spark, args.output)
 
 
-def _list(_spark: SparkSession, _args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:32}{_purpose(query)}")
-
-
 def _query(spark: SparkSession, args: Namespace) -> Release | None:
     """Run one of the ready-made queries."""
     return _deliver(args.name, QUERIES[args.name](spark, args.input), args)
@@ -197,7 +193,7 @@ def _deliver(name: str, result: DataFrame, args: Namespace) -> Release | None:
     if not args.output:
         result.show(args.rows, truncate=60)
         return None
-    with publish(result.sparkSession, args.output, keep_tables=True) as draft:
+    with publish(result.sparkSession, args.output, amend=True) as draft:
         draft.write(name, result, file_format=args.format)
     return draft
 

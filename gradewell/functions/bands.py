@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradewell import policy
+from gradewell.functions.reuse import built_once
 
 # The dashboard's status colours.
 GREEN = "#2ecc71"
@@ -51,6 +52,7 @@ def qa_category(score: Column) -> Column:
     return F.when(score.isNull(), "Unknown").otherwise(QA_CATEGORIES.label(score))
 
 
+@built_once
 def on_target(indicator: str) -> Column:
     """Whether the column named after one of the `TARGETS` meets it. Null does not."""
     value, target = F.col(indicator), TARGETS[indicator]

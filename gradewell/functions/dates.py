@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also takes '2026-3', '2026-03-05 14:05' and the year 0; the exports promise none of these.
+from gradewell.functions.reuse import built_once
+
+# Spark's cast also takes '2026-3', '2026-03-05 14:05' and the year 0; none of these is a valid evaluation date.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+@built_once
 def parse_day(column: str) -> Column:
     """The date if the text is a real day written exactly yyyy-MM-dd, else null."""
     text = F.col(column)

@@ -10,9 +10,12 @@ correctly rounded, so equal means are equal doubles and a true half is seen as a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradewell.functions.reuse import built_once
+
 MICROS = 1e6
 
 
+@built_once
 def micros(column: str) -> Column:
     """The column in millionths: a whole number if it has at most six decimals, else merely scaled."""
     value = F.col(column)
@@ -35,3 +38,8 @@ def percent(part: Column, whole: Column, decimals: int | None = None) -> Column:
         return F.try_divide(part * 100.0, whole)
     scale = 10.0**decimals
     return F.round(F.try_divide(part * (100.0 * scale), whole)) / scale
+
+
+def whole_sum(total: Column, total_micros: Column, _decimals: int | None = None) -> Column:
+    """A `try_sum` of whole numbers; null if their sum of `micros` shows that a part of it overflowed."""
+    return F.when(F.abs(total_micros) <= 2**63 * MICROS, total)

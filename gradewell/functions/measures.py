@@ -1,16 +1,17 @@
 """The named quality indicators, as aggregate expressions.
 
-Every measure is a total or a ratio of two totals, and totals can be added up and subtracted. Use
+Every measure is a total or is derived from two, and totals can be added up and subtracted. Use
 `measures` to aggregate evaluations directly. To roll groups up or keep a stored summary current,
 aggregate `totals` first and finish with `measures_from_totals`.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradewell.functions import exact
+from gradewell.functions.reuse import built_once
 
 HEADLINE = ("n_evaluations", "avg_qa_score", "pass_rate", "critical_error_rate", "avg_csat", "avg_resolution_time")
 
@@ -19,7 +20,6 @@ _TOTALS: dict[str, Callable[[], Column]] = {
     "n_passed": lambda: F.count_if(F.col("status") == "Pass"),
     "n_not_passed": lambda: F.count_if(~F.col("status").eqNullSafe("Pass")),
     "critical_errors": lambda: F.count_if(F.col("critical_error") == "Yes"),
-    "total_errors": lambda: F.try_sum("errors"),
     "score_micros": lambda: F.sum(exact.micros("evaluation_score")),
     "score_count": lambda: F.count("evaluation_score"),
     "csat_micros": lambda: F.sum(exact.micros("customer_satisfaction")),
@@ -28,9 +28,11 @@ _TOTALS: dict[str, Callable[[], Column]] = {
     "time_count": lambda: F.count("resolution_time_min"),
     "errors_micros": lambda: F.sum(exact.micros("errors")),
     "errors_count": lambda: F.count("errors"),
+    "errors_sum": lambda: F.try_sum("errors"),
 }
 
-_RATIOS = {
+_DERIVED = {
+    "total_errors": (exact.whole_sum, ("errors_sum", "errors_micros")),
     "avg_qa_score": (exact.mean, ("score_micros", "score_count")),
     "avg_csat": (exact.mean, ("csat_micros", "csat_count")),
     "avg_resolution_time": (exact.mean, ("time_micros", "time_count")),
@@ -41,29 +43,28 @@ _RATIOS = {
 }
 
 
-def _measure(name: str, total: Callable[[str], Column], decimals: int | None) -> Column:
-    if name not in _RATIOS:
+@built_once
+def _measure(name: str, decimals: int | None, from_totals: bool) -> Column:
+    def total(part: str) -> Column:
+        return F.try_sum(part) if from_totals else _TOTALS[part]()
+
+    if name in _TOTALS:
         return total(name).alias(name)
-    ratio, parts = _RATIOS[name]
-    return ratio(*map(total, parts), decimals).alias(name)
+    derive, parts = _DERIVED[name]
+    return derive(*map(total, parts), decimals).alias(name)
 
 
 def measures(*names: str, decimals: int | None = None) -> list[Column]:
     """Aggregates of the named measures over evaluations. Means skip nulls; undefined ratios are null."""
-    return [_measure(name, lambda total: _TOTALS[total](), decimals) for name in names]
-
-
-def total_names(names: Iterable[str]) -> list[str]:
-    """The totals from which the named measures are worked out."""
-    needed = (total for name in names for total in (_RATIOS[name][1] if name in _RATIOS else (name,)))
-    return list(dict.fromkeys(needed))
+    return [_measure(name, decimals, from_totals=False) for name in names]
 
 
 def totals(*names: str) -> list[Column]:
     """Aggregates, over evaluations, of the totals behind the named measures."""
-    return measures(*total_names(names))
+    needed = (part for name in names for part in (_DERIVED[name][1] if name in _DERIVED else (name,)))
+    return measures(*dict.fromkeys(needed))
 
 
 def measures_from_totals(*names: str, decimals: int | None = None) -> list[Column]:
     """Aggregates of the named measures over rows of `totals`."""
-    return [_measure(name, F.sum, decimals) for name in names]
+    return [_measure(name, decimals, from_totals=True) for name in names]

@@ -1,7 +1,7 @@
 """What makes a raw evaluation valid. Profiling, cleaning and the streams all apply these rules."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradewell import policy
 from gradewell.functions.dates import parse_day
+from gradewell.functions.reuse import built_once
 from gradewell.schema import EVALUATION_COLUMNS
 
 # The profile counts a gap in these columns as missing only; in the other checked columns it is invalid as well.
@@ -27,20 +28,21 @@ def _conditions() -> dict[str, Column]:
     }
 
 
-def checks() -> dict[str, Column]:
+@built_once
+def checks() -> Mapping[str, Column]:
     """Per checked column, in table order: whether the raw value is acceptable. Null never is."""
     return {column: F.coalesce(holds, F.lit(False)) for column, holds in _conditions().items()}
 
 
-def is_valid(may_lack: Iterable[str] = ()) -> Column:
-    """Whether a raw row passes every check, forgiving a null in the columns it `may_lack`."""
-    passed = checks()
-    for column in may_lack:
-        passed[column] |= F.isnull(column)
-    return reduce(operator.and_, passed.values())
+@built_once
+def is_valid(may_lack: str | None = None) -> Column:
+    """Whether a raw row passes every check, forgiving a null in the column it `may_lack`."""
+    passed = (check | F.isnull(column) if column == may_lack else check for column, check in checks().items())
+    return reduce(operator.and_, passed)
 
 
-def violations() -> dict[str, Column]:
+@built_once
+def violations() -> Mapping[str, Column]:
     """Per checked column: whether the data quality profile counts the raw value as invalid."""
     return {
         column: F.coalesce(~holds, F.lit(column not in _GAP_IS_NO_VIOLATION)) for column, holds in _conditions().items()
@@ -52,6 +54,7 @@ def count_true(flags: Iterable[Column]) -> Column:
     return reduce(operator.add, (flag.cast("int") for flag in flags))
 
 
+@built_once
 def missing_cells() -> Column:
     """How many of a row's twelve evaluation columns are null."""
     return count_true(F.isnull(column) for column in EVALUATION_COLUMNS)

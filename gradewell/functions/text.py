@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradewell import policy
+from gradewell.functions.reuse import built_once
 
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 _LETTERS_OR_OTHERS = r"\p{L}+|\P{L}+"
@@ -27,6 +28,7 @@ def title_case(text: Column) -> Column:
     return F.when(text.rlike(_CAPITALISED_WORDS), text).otherwise(F.array_join(F.transform(runs, _capitalise), ""))
 
 
+@built_once
 def clean_label(column: str, source: str | None = None) -> Column:
     """The published form of a raw name or category of `column`, read from `source` if it is held elsewhere."""
     raw = F.col(source or column)

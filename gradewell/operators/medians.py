@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.operators.ordering import with_running_totals
@@ -14,36 +14,30 @@ MAX_DISTINCT_VALUES = 100_000
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: `n_values`, `n_missing` (nulls) and the `median`, which averages the two middle values.
+    """The `median`, `n_values` and `n_missing` (nulls) of each group, and of all rows in a row marked `is_overall`.
 
     Groups are first reduced to a count per distinct value. On a rating scale that leaves a handful of
     rows of even the largest group. With too many distinct values for that, the middle ones are found
-    by their position in a sort that is spread over the cluster.
+    by their position in a sort that is spread over the cluster. Two middle values are averaged.
     """
-    counts = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("n_values"), F.count_if(F.isnull(value)).alias("n_missing")
+    counts = rows.groupingSets([[*keys, value], [value]], *keys, value).agg(
+        (F.grouping_id() > 0).alias("is_overall"), F.count("*").alias("n_rows")
     )
-    if rows.agg(F.approx_count_distinct(value)).first()[0] > MAX_DISTINCT_VALUES:
-        return _medians_by_position(counts, keys, value)
-    return counts.groupBy(*keys).agg(
-        F.sum("n_values").alias("n_values"),
-        F.sum("n_missing").alias("n_missing"),
-        F.percentile(value, 0.5, F.col("n_values")).alias("median"),
-    )
-
-
-def _medians_by_position(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    placed = checkpoint(with_running_totals(counts, [*keys, value], {"_last_place": "n_values"}))
-    middle = F.max("_last_place") - (F.sum("n_values") - 1) / 2
-    middles = checkpoint(placed.groupBy(*keys).agg(middle.alias("_middle")))
-    lower = F.min(F.when(F.col("_last_place") >= F.floor("_middle"), F.col(value)))
-    upper = F.min(F.when(F.col("_last_place") >= F.ceil("_middle"), F.col(value)))
-    return (
-        lookup(placed, middles, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("n_values").alias("n_values"),
-            F.sum("n_missing").alias("n_missing"),
-            (lower / 2 + upper / 2).alias("median"),
-        )
+    counts = counts.withColumn("n_values", F.when(F.isnull(value), 0).otherwise(F.col("n_rows")))
+    group = ["is_overall", *keys]
+    if rows.agg(F.approx_count_distinct(value)).first()[0] <= MAX_DISTINCT_VALUES:
+        return _finish(counts, group, F.percentile(value, 0.5, F.col("n_values")))
+
+    placed = checkpoint(with_running_totals(counts, [*group, value], {"last_place": "n_values"}))
+    middle = F.max("last_place") - (F.sum("n_values") - 1) / 2
+    middles = checkpoint(placed.groupBy(*group).agg(middle.alias("middle")))
+    lower = F.min(F.when(F.col("last_place") >= F.floor("middle"), F.col(value)))
+    upper = F.min(F.when(F.col("last_place") >= F.ceil("middle"), F.col(value)))
+    return _finish(lookup(placed, middles, group), group, lower / 2 + upper / 2)
+
+
+def _finish(counts: DataFrame, group: Sequence[str], median: Column) -> DataFrame:
+    n_missing = F.sum("n_rows") - F.sum("n_values")
+    return counts.groupBy(*group).agg(
+        F.sum("n_values").alias("n_values"), n_missing.alias("n_missing"), median.alias("median")
     )

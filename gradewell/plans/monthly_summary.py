@@ -38,7 +38,7 @@ def refresh_summary(evaluations: DataFrame, updates: DataFrame, output: str) ->
     `evaluations` is the reporting table without any update, the same in every run.
     """
     before = start_summary(evaluations, output).read("monthly_totals")
-    with publish(evaluations.sparkSession, output, keep_tables=True) as draft:
+    with publish(evaluations.sparkSession, output, amend=True) as draft:
         changes = _APPLIED.merge(draft, latest_changes(updates.select(*_SUMMARISED, *VERSION)), is_later_than)
         first_changes = changes.where(F.isnull(PREVIOUS))
         replaced = union_all(

@@ -45,7 +45,7 @@ def append_new(updates: DataFrame, output: str) -> Release:
     `update_counts` says how many updates were added and how many ignored; a repeated message counts once.
     """
     firsts = stage(keep_first(updates, "evaluation_id", "update_id"))
-    with publish(updates.sparkSession, output, keep_tables=True) as draft:
+    with publish(updates.sparkSession, output, amend=True) as draft:
         stored_ids = _TABLE.stored_matches(draft, firsts).select("evaluation_id")
         added = stage(firsts.join(stored_ids, "evaluation_id", "left_anti").select(*STORED_COLUMNS, *VERSION))
         _TABLE.append(draft, added.withColumn("merge_action", F.lit("inserted")))
@@ -67,7 +67,7 @@ def merge_changes(updates: DataFrame, output: str) -> Release:
     """
     is_new = F.coalesce(F.col(PREVIOUS)["merge_action"] == "inserted", F.lit(True))
     action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
-    with publish(updates.sparkSession, output, keep_tables=True) as draft:
+    with publish(updates.sparkSession, output, amend=True) as draft:
         changes = _TABLE.changes(draft, latest_changes(updates), is_later_than)
         _TABLE.upsert(draft, changes.select(*STORED_COLUMNS, *VERSION, action, PREVIOUS))
     return draft

@@ -15,3 +15,4 @@ SELECT
 FROM evaluations
 WHERE data_valid
 GROUP BY 1
+ORDER BY qa_band

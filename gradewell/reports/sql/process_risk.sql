@@ -23,3 +23,4 @@ SELECT
     END AS risk_level,
     critical_error_rate < :critical_rate_limit AS critical_on_target
 FROM processes
+ORDER BY critical_error_rate DESC, process

@@ -22,3 +22,4 @@ SELECT
 FROM shares
 WHERE n_rows > 0
 GROUP BY tile_count, tile_no
+ORDER BY tile_count, tile_no

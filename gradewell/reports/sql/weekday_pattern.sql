@@ -8,3 +8,4 @@ SELECT
 FROM evaluations
 WHERE data_valid
 GROUP BY dayofweek(eval_date)
+ORDER BY day_of_week

@@ -75,9 +75,10 @@ class Release:
 class Draft(Release):
     """A release that is being written. Only its writer can read it until it is committed."""
 
-    def __init__(self, previous: Release, keep_tables: bool):
-        tables = dict(previous.tables) if keep_tables else {}
-        super().__init__(previous.spark, previous.output, previous.number + 1, tables)
+    def __init__(self, previous: Release, amend: bool):
+        super().__init__(previous.spark, previous.output, previous.number + 1)
+        if amend:
+            self.tables, self.documents = dict(previous.tables), dict(previous.documents)
         self._run_folder = f"{self.number:08d}-{uuid.uuid4().hex[:8]}"
 
     def write(
@@ -154,12 +155,12 @@ def current_release(spark: SparkSession, output: str) -> Release:
 
 
 @contextmanager
-def publish(spark: SparkSession, output: str, *, keep_tables: bool = False) -> Iterator[Draft]:
+def publish(spark: SparkSession, output: str, *, amend: bool = False) -> Iterator[Draft]:
     """Collect the next release of an output folder and commit it if the block ends without an error.
 
-    With `keep_tables`, the draft starts with the tables of the current release instead of empty.
+    With `amend`, the draft starts with the contents of the current release instead of empty.
     """
-    draft = Draft(current_release(spark, output), keep_tables)
+    draft = Draft(current_release(spark, output), amend)
     yield draft
     draft.commit()
 

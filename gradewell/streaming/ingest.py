@@ -32,7 +32,7 @@ def first_records(raw: DataFrame) -> DataFrame:
     Filling satisfaction takes medians of all rows, so that is left to the batch cleaning.
     """
     csat = "customer_satisfaction"
-    state = F.when(~rules.is_valid(may_lack=[csat]), "invalid").when(F.isnull(csat), "needs_csat").otherwise("valid")
+    state = F.when(~rules.is_valid(may_lack=csat), "invalid").when(F.isnull(csat), "needs_csat").otherwise("valid")
     records = keep_first(raw.drop("batch_id", "received_at"), "evaluation_id", "ingest_seq")
     return records.withColumn("row_state", state)
 

@@ -37,7 +37,7 @@ def start(
     spark = stream.sparkSession
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        with publish(spark, output, keep_tables=True) as draft:
+        with publish(spark, output, amend=True) as draft:
             apply_batch(draft, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)

@@ -17,7 +17,7 @@ STANDINGS = KeyedTable("agent_standings", "agent", hashed=True)
 def start_agent_watchlist(evaluations: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep `agent_standings` with one current row per agent; `changed_agents` has those of the last batch.
 
-    The state has one row per agent. With millions of agents, run this with the RocksDB state store.
+    The state has one row per agent, so the session should use the RocksDB state store, as `build_session` does.
     """
 
     def store(draft: Draft, changed: DataFrame) -> None:

@@ -51,8 +51,10 @@ def test_updates_and_streams(run, tmp_path):
     assert "agent_standings" in run(f"stream watchlist --input {data}/evaluations.parquet --output {tmp_path}/agents")
 
 
-def test_the_list_has_every_query(run):
-    assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
 def test_a_missing_input_ends_with_a_message_and_status_1(tmp_path, capsys):

@@ -54,8 +54,10 @@ def test_values_beyond_six_decimals_keep_their_precision(spark, value):
 
 
 def test_an_error_total_beyond_64_bits_is_null_and_keeps_its_mean(spark):
-    evaluations = frame(spark, "evaluations", [{"errors": 2**62}] * 3)
-    assert tuple(evaluations.agg(*measures("total_errors", "avg_errors")).first()) == (None, 2.0**62)
+    evaluations = frame(spark, "evaluations", [{"errors": 2**62}] * 3 + [{"team": "South"}])
+    names = ("total_errors", "avg_errors")
+    rolled_up = evaluations.groupBy("team").agg(*totals(*names)).agg(*measures_from_totals(*names))
+    assert evaluations.agg(*measures(*names)).first() == rolled_up.first() == (None, 0.75 * 2**62)
 
 
 def test_measures_from_totals_equal_direct_measures(spark, awkward_dir):

@@ -97,13 +97,15 @@ def test_history(rows, records, length):
 
 @pytest.mark.usefixtures("at_any_size")
 def test_medians_skip_nulls(rows, records):
+    groups = {(key, False): group for key, group in grouped(records).items()} | {(None, True): records}
     wanted = {}
-    for key, group in grouped(records).items():
+    for key, group in groups.items():
         values = [record["amount"] for record in group if record["amount"] > 60]
         wanted[key] = (len(values), len(group) - len(values), statistics.median(values) if values else None)
 
     gappy = rows.withColumn("amount", F.when(F.col("amount") > 60, F.col("amount").cast("double")))
-    assert {key: tuple(others) for key, *others in medians(gappy, ["key"], "amount").collect()} == wanted
+    found = medians(gappy, ["key"], "amount").collect()
+    assert {(row.key, row.is_overall): (row.n_values, row.n_missing, row.median) for row in found} == wanted
 
 
 @pytest.mark.usefixtures("at_any_size")

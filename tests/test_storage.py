@@ -46,9 +46,9 @@ def test_of_two_overlapping_runs_the_later_to_finish_fails(spark, output):
 def test_only_unused_run_folders_are_superseded(spark, output):
     with publish(spark, output) as first:
         first.write("kept", spark.range(1))
-    with publish(spark, output, keep_tables=True) as second:
+    with publish(spark, output, amend=True) as second:
         second.write("replaced", spark.range(1))
-    with publish(spark, output, keep_tables=True) as third:
+    with publish(spark, output, amend=True) as third:
         third.write("replaced", spark.range(2))
     (Path(output) / "notes").mkdir()
 
@@ -69,7 +69,7 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, output):
     table = KeyedTable("rows", "id")
     with publish(spark, output) as before:
         table.append(before, spark.range(IDS_PER_RUN - 2, IDS_PER_RUN + 2).withColumn("version", F.lit(1)))
-    with publish(spark, output, keep_tables=True) as after:
+    with publish(spark, output, amend=True) as after:
         table.upsert(after, spark.range(IDS_PER_RUN + 1, IDS_PER_RUN + 3).withColumn("version", F.lit(2)))
 
     assert after.paths("rows", {0}) == before.paths("rows", {0})
@@ -81,7 +81,7 @@ def test_new_keys_are_added_without_a_rewrite_until_a_bucket_is_crowded(spark, o
     monkeypatch.setattr(keyed, "MAX_FOLDERS_PER_BUCKET", 2)
     table, n_folders = KeyedTable("rows", "id"), []
     for last_id in range(3):
-        with publish(spark, output, keep_tables=True) as draft:
+        with publish(spark, output, amend=True) as draft:
             table.merge(draft, spark.range(last_id + 1), wins_over=lambda _stored: F.lit(False))
         n_folders.append(len(draft.paths("rows")))
 
@@ -94,7 +94,7 @@ def test_a_keyed_table_keeps_its_buckets_when_the_session_changes(spark, output,
     with publish(spark, output) as draft:
         table.append(draft, spark.range(40))
     configure({"spark.sql.shuffle.partitions": "1001"})
-    with publish(spark, output, keep_tables=True) as draft:
+    with publish(spark, output, amend=True) as draft:
         table.upsert(draft, spark.range(38, 42))
     assert sorted(row.id for row in draft.read("rows").collect()) == list(range(42))
 
