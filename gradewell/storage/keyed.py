@@ -28,12 +28,13 @@ class KeyedTable:
     """A table of a release that is stored in buckets of its key: by runs of a numeric id, or by hash of a name.
 
     New keys are added beside the stored files. Replacing a row rewrites its bucket, and the other buckets are
-    taken over as they are. There are as many buckets as the session that started the table had tasks.
+    taken over as they are. The number of `buckets`, by default that of the session's tasks, is fixed at the start.
     """
 
     name: str
     key: str
     hashed: bool = False
+    buckets: int | None = None
 
     def append(self, draft: Draft, rows: DataFrame) -> None:
         """Add rows whose keys are not stored yet, starting the table if there is none."""
@@ -86,7 +87,9 @@ class KeyedTable:
         return changes
 
     def _bucket_count(self, draft: Draft) -> int:
-        return draft.tables[self.name].bucket_count if self.name in draft.tables else task_count(draft.spark)
+        if self.name in draft.tables:
+            return draft.tables[self.name].bucket_count
+        return self.buckets or task_count(draft.spark)
 
     def _bucketed(self, draft: Draft, rows: DataFrame) -> DataFrame:
         spread = F.xxhash64(self.key) if self.hashed else F.call_function("div", self.key, F.lit(IDS_PER_RUN))

@@ -12,6 +12,9 @@ from gradewell.streaming import runner
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
+# Every state partition writes files in every batch, and a few thousand hours need very few of them.
+_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 _COUNTERS = {
     "invalid_scores": "evaluation_score",
     "invalid_csat": "customer_satisfaction",
@@ -27,9 +30,10 @@ def start_quality_monitor(raw: DataFrame, output: str, interval: str | None = No
     """Keep `hourly_quality`. Its state is one row per hour, under 9,000 a year, so each batch stores it whole."""
 
     def store(draft: Draft, hours: DataFrame) -> None:
-        draft.write("hourly_quality", hours.repartition(1))
+        draft.write("hourly_quality", hours)
 
-    return runner.start(hourly_quality(raw), output, store, output_mode="complete", interval=interval)
+    counts = hourly_quality(raw)
+    return runner.start(counts, output, store, output_mode="complete", interval=interval, settings=_SETTINGS)
 
 
 def hourly_quality(raw: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Reading arriving files as a stream, and running a job on it."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewell.errors import MissingInputError
 from gradewell.schema import TABLE_SCHEMAS
+from gradewell.session import overridden
 from gradewell.storage import files
 from gradewell.storage.releases import Draft, publish
 
+# Streams that start at the same moment must not pick up, or restore, each other's settings.
+_starting = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file, with the table's declared schema."""
@@ -28,11 +33,13 @@ def start(
     *,
     output_mode: str = "append",
     interval: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch to a draft of the output folder's tables and publish it.
 
     With an `interval` such as '5 minutes' the job runs until it is stopped. Without one it works off
     what has arrived and ends. Its progress is kept in the output folder, next to the tables it describes.
+    `settings` hold for this stream only, which takes a copy of the session when it starts.
     """
     spark = stream.sparkSession
 
@@ -42,4 +49,5 @@ def start(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output}/_stream").start()
+    with _starting, overridden(spark, settings or {}):
+        return writer.option("checkpointLocation", f"{output}/_stream").start()

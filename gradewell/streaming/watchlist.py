@@ -11,19 +11,31 @@ from gradewell.storage.keyed import KeyedTable
 from gradewell.storage.releases import Draft
 from gradewell.streaming import runner
 
-STANDINGS = KeyedTable("agent_standings", "agent", hashed=True)
-
-
-def start_agent_watchlist(evaluations: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+# The state has a row for every agent, which would outgrow the default store on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_agent_watchlist(
+    evaluations: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep `agent_standings` with one current row per agent; `changed_agents` has those of the last batch.
 
-    The state has one row per agent, so the session should use the RocksDB state store, as `build_session` does.
+    State and table are split into `partitions`, by default `spark.default.parallelism`. The first run fixes it.
     """
+    partitions = partitions or evaluations.sparkSession.sparkContext.defaultParallelism
+    table = KeyedTable("agent_standings", "agent", hashed=True, buckets=partitions)
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        STANDINGS.upsert(draft, draft.write("changed_agents", changed))
+        table.upsert(draft, draft.write("changed_agents", changed))
 
-    return runner.start(agent_standings(evaluations), output, store, output_mode="update", interval=interval)
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    standings = agent_standings(evaluations)
+    return runner.start(standings, output, store, output_mode="update", interval=interval, settings=settings)
 
 
 def agent_standings(evaluations: DataFrame) -> DataFrame:

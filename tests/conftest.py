@@ -1,13 +1,14 @@
 """The Spark session and the data folders of the tests."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from gradewell.functions import sizing
 from gradewell.operators import medians, skew
-from gradewell.session import build_session
+from gradewell.session import build_session, overridden
 from tests import awkward
 from tests.support import write_tables
 
@@ -58,16 +59,8 @@ def output(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

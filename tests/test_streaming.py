@@ -81,6 +81,18 @@ def test_an_agent_who_recovers_leaves_the_watchlist_of_a_running_stream(spark, i
         stream.stop()
 
 
+def test_a_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, inbox, output, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    deliver(inbox, "first.parquet", arrow_table("evaluations", [{"agent": f"Agent {n}"} for n in range(50)]))
+    stream = start_agent_watchlist(read_arrivals(spark, str(inbox), "evaluations"), output, partitions=2)
+    stream.awaitTermination()
+
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == len(current_release(spark, output).paths("agent_standings")) == 2
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_missing_inbox_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_arrivals(spark, str(tmp_path / "absent"), "evaluations")
