@@ -38,10 +38,13 @@ def executive_facts(
     They compare rounded values, as a reader of those tables would. Ties go to the first name.
     """
     score, rate = F.col("avg_qa_score"), F.col("critical_error_rate")
+    best, worst = (F.min(F.struct(key, "team", "n_evaluations")) for key in (-score, score))
     team_ends = teams.agg(
-        F.min(F.struct(-score, "team"))["team"].alias("best_team"),
+        best["team"].alias("best_team"),
+        best["n_evaluations"].alias("best_team_evaluations"),
         F.max(score).alias("best_team_score"),
-        F.min(F.struct(score, "team"))["team"].alias("worst_team"),
+        worst["team"].alias("worst_team"),
+        worst["n_evaluations"].alias("worst_team_evaluations"),
         F.min(score).alias("worst_team_score"),
     )
     riskiest = processes.agg(
@@ -90,8 +93,8 @@ def _finding_lines(facts: Row) -> list[str]:
             f"{facts.last_score:.2f} in {facts.last_period} ({facts.score_change:+.2f})."
         )
     return [
-        f"Best team: {facts.best_team} ({facts.best_team_score:.2f}).",
-        f"Weakest team: {facts.worst_team} ({facts.worst_team_score:.2f}).",
+        f"Best team: {facts.best_team} ({facts.best_team_score:.2f}, n = {facts.best_team_evaluations:,}).",
+        f"Weakest team: {facts.worst_team} ({facts.worst_team_score:.2f}, n = {facts.worst_team_evaluations:,}).",
         f"Riskiest process: {facts.riskiest_process} ({facts.riskiest_process_rate:.2f}% with a critical error).",
         f"{facts.agents_below_target:,} of the {facts.eligible_agents:,} agents with at least "
         f"{policy.MIN_EVALUATIONS} evaluations are under the score target.",

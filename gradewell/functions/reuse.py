@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import cache, wraps
 
 from pyspark import SparkContext
+from pyspark.sql.utils import get_active_spark_context
 
 
 def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
@@ -19,6 +20,6 @@ def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
 
     @wraps(build)
     def reuse(*args: P.args, **kwargs: P.kwargs) -> R:
-        return build_for(SparkContext.getOrCreate(), *args, **kwargs)
+        return build_for(get_active_spark_context(), *args, **kwargs)
 
     return reuse

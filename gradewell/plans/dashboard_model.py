@@ -11,6 +11,8 @@ from gradewell.dashboard.agents import agent_matrix
 from gradewell.errors import ReconciliationError
 from gradewell.operators.reshape import union_all
 from gradewell.schema import NAME_COLUMNS, STORED_COLUMNS, verify_schema
+from gradewell.session import concurrently
+from gradewell.sources.tables import having
 from gradewell.storage.releases import Release, publish
 from gradewell.storage.scratch import checkpoint
 
@@ -53,17 +55,24 @@ def build_star_schema(evaluations: DataFrame, output: str) -> Release:
                 **dimensions,
             }
         )
-        usage = checkpoint(star.key_usage(draft.read("fact_evaluations")))
-        written = union_all(
-            draft.read(f"dim_{name}").select(F.lit(name), "*").toDF(*star.MEMBER, "member_name")
-            for name in NAME_COLUMNS
+        days = having(draft.read("fact_evaluations"), "eval_date").select("eval_date")
+        concurrently(
+            draft.spark,
+            lambda: require_one_match(days, draft.read("dim_calendar").select("calendar_date"), "calendar"),
+            lambda: draft.write("member_usage", _checked_member_usage(draft)),
         )
-        require_one_match(usage.select(*star.MEMBER), written.select(*star.MEMBER), "dimensions")
-        named = written.join(usage, list(star.MEMBER))
-        draft.write("member_usage", named.select("dimension", "member_name", *usage.drop("dimension").columns))
     return draft
 
 
+def _checked_member_usage(release: Release) -> DataFrame:
+    usage = checkpoint(star.key_usage(release.read("fact_evaluations")))
+    members = union_all(
+        release.read(f"dim_{name}").select(F.lit(name), "*").toDF(*star.MEMBER, "member_name") for name in NAME_COLUMNS
+    )
+    require_one_match(usage.select(*star.MEMBER), members.select(*star.MEMBER), "dimensions")
+    return members.join(usage, list(star.MEMBER)).select("dimension", "member_name", *usage.drop("dimension").columns)
+
+
 def require_one_match(fact_keys: DataFrame, dimension_keys: DataFrame, dimension: str) -> None:
     """Raise `ReconciliationError` unless each key of the facts occurs exactly once among the dimension's keys."""
     tallies = fact_keys.withColumn("matches", F.lit(0)).union(dimension_keys.withColumn("matches", F.lit(1)))

@@ -14,6 +14,7 @@ from gradewell.operators.reshape import side_by_side
 from gradewell.plans import intake
 from gradewell.plans.summary import QUALITY_TABLE, SUMMARY_TABLES, write_executive_report
 from gradewell.quality.profile import SCORE_METRIC
+from gradewell.session import concurrently
 from gradewell.sources.csv_exports import read_export_lines
 from gradewell.sources.tables import valid_rows
 from gradewell.storage.releases import Release, publish
@@ -49,16 +50,21 @@ def run_full_analysis(spark: SparkSession, exports: str, output: str) -> Release
         raw = intake.write_intake(draft, lines)
 
         logger.info("profiling and cleaning")
-        quality = intake.write_quality_report(draft, raw)
-        valid = valid_rows(draft.write("evaluations", clean(raw)))
+        quality, evaluations = concurrently(
+            spark, lambda: intake.write_quality_report(draft, raw), lambda: draft.write("evaluations", clean(raw))
+        )
+        valid = valid_rows(evaluations)
 
-        logger.info("writing summary and chart tables")
+        logger.info("writing the summary tables")
         builders = {name: partial(build, valid) for name, build in (SUMMARY_TABLES | _DETAIL_TABLES).items()}
         draft.write_all({**builders, QUALITY_TABLE: lambda: quality})
-        draft.write_all(_summary_charts(draft))
 
-        logger.info("writing the executive report")
-        write_executive_report(draft, valid, draft.read)
+        logger.info("writing the chart tables and the executive report")
+        concurrently(
+            spark,
+            lambda: draft.write_all(_summary_charts(draft)),
+            lambda: write_executive_report(draft, valid, draft.read),
+        )
         draft.write("run_summary", _run_summary(draft))
     return draft
 

@@ -1,7 +1,6 @@
 """The catalog table for SQL users, and the report pack that runs against it."""
 
 import logging
-import re
 import threading
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -16,7 +15,7 @@ from gradewell.operators.reshape import union_all
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
 from gradewell.sources.tables import read_evaluations, table_paths, valid_rows
 from gradewell.storage import files
-from gradewell.storage.releases import Release, publish
+from gradewell.storage.releases import Release, current_release, publish
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +27,7 @@ _BLOOM_FILTER = {"parquet.bloom.filter.enabled#agent": "true", "parquet.bloom.fi
 
 _SOURCE_PROPERTY = "gradewell.source"
 _FOLDER_PROPERTY = "gradewell.folder"
+_SOURCE_DOCUMENT = "source_version.txt"
 
 # Replacing a table takes several statements, which jobs running in other threads must not come between.
 _using_catalog = threading.Lock()
@@ -39,8 +39,6 @@ def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAU
     The copy has a folder per month in the added column `period`. The name moves to it only after its
     `load_check` agrees with the source, so a failed load leaves the old table in place.
     """
-    if not re.fullmatch(r"\w+(\.\w+){0,2}", table):
-        raise ValueError(f"{table!r} is not a table name")
     evaluations = read_evaluations(spark, source)
     version = _source_version(spark, source)
     with _using_catalog:
@@ -55,6 +53,7 @@ def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAU
         n_loaded, n_expected = check.agg(F.sum("valid_rows")).first()[0] or 0, valid_rows(evaluations).count()
         if n_loaded != n_expected:
             raise ReconciliationError(f"{n_loaded} valid rows were loaded, but {source} has {n_expected}")
+        draft.write_document(_SOURCE_DOCUMENT, version)
     with _using_catalog:
         _register(draft, table, version)
     logger.info("loaded %s with %d valid rows", table, n_loaded)
@@ -82,6 +81,11 @@ def loaded_table(spark: SparkSession, source: str, output: str, table: str = DEF
         properties = _properties(spark, table)
         if properties.get(_SOURCE_PROPERTY) == version and files.exists(spark, properties[_FOLDER_PROPERTY]):
             return spark.read.schema(spark.table(table).schema).parquet(properties[_FOLDER_PROPERTY])
+        # Without a metastore a new session has forgotten the name, but the files of the last load are still good.
+        last_load = current_release(spark, output)
+        if _SOURCE_DOCUMENT in last_load.documents and last_load.read_document(_SOURCE_DOCUMENT) == version:
+            _register(last_load, table, version)
+            return last_load.read("evaluations")
     return load_table(spark, source, output, table).read("evaluations")
 
 
@@ -120,10 +124,11 @@ def _register(release: Release, table: str, version: str) -> None:
     spark = release.spark
     (folder,) = release.paths("evaluations")
     columns = release.read("evaluations").schema.toDDL()
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (period) LOCATION ?", [folder])
+    values = {"table": table, "folder": folder, "version": version}
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", values)
+    layout = f"({columns}) USING parquet PARTITIONED BY (period)"
+    spark.sql(f"CREATE TABLE IDENTIFIER(:table) {layout} LOCATION :folder", values)
     spark.catalog.recoverPartitions(table)
-    # Set last: a table without these was left half registered and is loaded again.
-    spark.sql(
-        f"ALTER TABLE {table} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}' = ?, '{_FOLDER_PROPERTY}' = ?)", [version, folder]
-    )
+    # Set last: a table without these was left half registered and does not count as loaded.
+    properties = f"'{_SOURCE_PROPERTY}' = :version, '{_FOLDER_PROPERTY}' = :folder"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({properties})", values)

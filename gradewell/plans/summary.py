@@ -13,6 +13,7 @@ from gradewell.operators.reshape import union_all
 from gradewell.quality.profile import quality_report, with_run_time
 from gradewell.reports.runner import run_report
 from gradewell.schema import STORED_COLUMNS
+from gradewell.session import concurrently
 from gradewell.sources.tables import valid_rows
 from gradewell.storage.releases import Draft, Release, publish
 from gradewell.storage.scratch import stage
@@ -33,10 +34,14 @@ SUMMARY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def export_summary(raw: DataFrame, output: str) -> Release:
     """Clean the raw evaluations and publish the eight tables of the summary workbook."""
-    valid = _staged_valid_rows(raw)
-    builders = {name: partial(build, valid) for name, build in SUMMARY_TABLES.items()}
-    with publish(raw.sparkSession, output) as draft:
-        draft.write_all({QUALITY_TABLE: lambda: with_run_time(quality_report(raw)), **builders})
+    spark = raw.sparkSession
+    with publish(spark, output) as draft:
+        valid, _ = concurrently(
+            spark,
+            lambda: _staged_valid_rows(raw),
+            lambda: draft.write(QUALITY_TABLE, with_run_time(quality_report(raw))),
+        )
+        draft.write_all({name: partial(build, valid) for name, build in SUMMARY_TABLES.items()})
     return draft
 
 
@@ -81,4 +86,4 @@ def report_to_executives(raw: DataFrame, output: str) -> Release:
 
 
 def _staged_valid_rows(raw: DataFrame) -> DataFrame:
-    return stage(valid_rows(clean(raw)).select(*STORED_COLUMNS))
+    return stage(valid_rows(clean(raw)).select(*STORED_COLUMNS).drop("evaluation_id"))

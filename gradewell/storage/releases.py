@@ -13,15 +13,15 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gradewell.errors import MissingInputError
+from gradewell.session import concurrently
 from gradewell.storage import files
 
 BUCKET = "bucket"
@@ -29,7 +29,6 @@ BUCKET = "bucket"
 _MANIFESTS = "_releases"
 _RUN_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}")
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
-_CONCURRENT_WRITES = 8
 
 
 @dataclass
@@ -98,16 +97,13 @@ class Draft(Release):
         return self.read(name)
 
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        """Build and write independent tables side by side, so that one's last tasks do not idle the cluster."""
+        """Build and write independent tables side by side."""
 
         def build_and_write(name: str) -> None:
+            self.spark.sparkContext.setJobDescription(name)
             self.write(name, builders[name]())
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            # Each write takes its own copy of the caller's job group and other thread-local Spark properties.
-            writes = [pool.submit(inheritable_thread_target(self.spark)(build_and_write), name) for name in builders]
-        for write in writes:
-            write.result()
+        concurrently(self.spark, *(partial(build_and_write, name) for name in builders))
 
     def write_split(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
         """Write several tables in one pass; `column` names the table that each row belongs to."""

@@ -6,11 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from gradewell.functions import sizing
-from gradewell.operators import medians, skew
 from gradewell.session import build_session, overridden
 from tests import awkward
-from tests.support import write_tables
+from tests.support import lowered_size_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,9 +62,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths meant for large ones: many ranges, salted joins, no broadcasts."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
-    monkeypatch.setattr(medians, "MAX_DISTINCT_VALUES", 0)
+def as_if_large(spark):
+    """Take the paths meant for large tables in one test."""
+    with lowered_size_limits(spark):
+        yield

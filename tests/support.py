@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with their DuckDB statements."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import zip_longest
 from pathlib import Path
@@ -8,10 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradewell import expected
+from gradewell.functions import sizing
+from gradewell.operators import medians, skew
 from gradewell.schema import TABLE_SCHEMAS
+from gradewell.session import overridden
 
 # All people and teams in the tests are made up.
 _EVALUATION = {
@@ -60,6 +65,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def lowered_size_limits(spark):
+    """Send small tables down the paths meant for large ones: many ranges, salted joins, no broadcasts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(skew, "MIN_PIECE_ROWS", 1)
+        patch.setattr(medians, "MAX_DISTINCT_VALUES", 0)
+        yield
+
+
 def duck(data_dir, statement):
     """The result of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:

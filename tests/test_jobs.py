@@ -82,7 +82,7 @@ def test_the_executive_report_marks_each_target(spark, output):
     assert "Pass rate: 100.00. MEETS" in report
     assert "Critical error rate: 0.00. MEETS the target of under 2." in report
     assert "Customer satisfaction: 4.00. MISSES the target of at least 4.2." in report
-    assert "Best team: Süd (96.00)." in report
+    assert "Best team: Süd (96.00, n = 1)." in report
     assert "declining: 96.00 in 2026-01, 88.00 in 2026-02 (-8.00)" in report
     assert release.read("executive_facts").first().main_risk == "csat"
 

@@ -36,7 +36,9 @@ def test_the_table_is_loaded_only_when_it_is_missing_or_stale(spark, tmp_path, o
     source = write_tables(tmp_path / "clean", evaluations=[{}])
     sql_table.loaded_table(spark, source, output, table)
     pinned = sql_table.loaded_table(spark, source, output, table)
-    assert current_release(spark, output).number == 1
+    spark.sql(f"DROP TABLE {table}")
+    sql_table.loaded_table(spark, source, output, table)
+    assert current_release(spark, output).number == spark.table(table).count() == 1
 
     write_tables(source, evaluations=[{}, {"eval_date": date(2025, 4, 1)}])
     assert sql_table.loaded_table(spark, source, output, table).count() == spark.table(table).count() == 2
