@@ -42,8 +42,7 @@ def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAU
     evaluations = read_evaluations(spark, source)
     version = _source_version(spark, source)
     with _using_catalog:
-        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ConflictError(f"{table} is a view or a managed table, which replacing would destroy; drop it first")
+        _require_replaceable(spark, table)
 
     dated = evaluations.withColumn("period", dates.period("eval_date"))
     arranged = dated.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
@@ -119,9 +118,15 @@ def _properties(spark: SparkSession, table: str) -> dict[str, str]:
     return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
 
 
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ConflictError(f"{table} is a view or a managed table, which replacing would destroy; drop it first")
+
+
 def _register(release: Release, table: str, version: str) -> None:
-    """Point the name at the release's files. The table is external, so dropping the old one deletes no file."""
+    """Point the name at the release's files. Only an external table is dropped for it, which deletes no file."""
     spark = release.spark
+    _require_replaceable(spark, table)
     (folder,) = release.paths("evaluations")
     columns = release.read("evaluations").schema.toDDL()
     values = {"table": table, "folder": folder, "version": version}

@@ -2,7 +2,9 @@
 
 import uuid
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
@@ -32,6 +34,15 @@ def test_a_month_is_read_from_its_own_folder(spark, awkward_dir, output, table):
     assert {(day.month, path.split("/")[-2]) for day, path in january} == {(1, "period=2025-01")}
 
 
+def test_the_files_are_sorted_for_selective_reads(spark, sample_dir, output, table):
+    sql_table.load_table(spark, sample_dir, output, table)
+    paths = list(Path(output).glob("*/evaluations/*/*.parquet"))
+    assert paths
+    for path in paths:
+        keys = pq.ParquetFile(path).read(["data_valid", "status", "process", "team", "agent"])
+        assert keys == keys.sort_by([(column, "ascending") for column in keys.column_names])
+
+
 def test_the_table_is_loaded_only_when_it_is_missing_or_stale(spark, tmp_path, output, table):
     source = write_tables(tmp_path / "clean", evaluations=[{}])
     sql_table.loaded_table(spark, source, output, table)
@@ -57,9 +68,11 @@ def test_a_load_that_loses_rows_leaves_the_old_table(spark, tmp_path, output, ta
 def test_a_load_needs_its_source_and_spares_a_managed_table(spark, awkward_dir, tmp_path, output, table):
     with pytest.raises(MissingInputError):
         sql_table.load_table(spark, str(tmp_path), output, table)
+    sql_table.load_table(spark, awkward_dir, output, f"{table}_other")
     spark.range(2).write.saveAsTable(table)
-    with pytest.raises(ConflictError):
-        sql_table.load_table(spark, awkward_dir, output, table)
+    for load in (sql_table.load_table, sql_table.loaded_table):
+        with pytest.raises(ConflictError):
+            load(spark, awkward_dir, output, table)
     assert spark.table(table).count() == 2
 
 
