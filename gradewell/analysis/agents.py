@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell import policy
+from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import exact
 from gradewell.functions.bands import SCORE_BANDS
-from gradewell.functions.measures import HEADLINE, measures, measures_from_totals, totals
+from gradewell.functions.measures import HEADLINE, measures
 from gradewell.operators.history import with_history
 from gradewell.operators.ordering import first_rows
-from gradewell.operators.skew import lookup
 from gradewell.schema import AGENT_GROUP
 from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
+# Standard errors on either side of a mean that make a 95% interval.
+_Z_95 = 1.96
+
 
 def agent_performance(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
     """The indicators of every agent under each team and supervisor, with eligibility and a below-target flag."""
@@ -60,21 +63,25 @@ def leaderboard_ends(eligible: DataFrame, length: int = policy.LIST_LENGTH) -> D
 
 
 def process_mix_adjusted_scores(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
-    """Compare each agent, across teams, with what everybody scores on the same mix of processes.
+    """Compare each agent who has enough evaluations, across teams, with what their mix of processes predicts."""
+    return scores_against_process_mix(evaluations, "agent").where(F.col("n_evaluations") >= min_evaluations)
+
+
+def score_confidence(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
+    """A 95% confidence interval for each eligible agent's mean score, and whether it settles the target.
 
-    `adjusted_score` is the overall mean plus the agent's lead over `expected_score`. Nothing is rounded.
+    The `standing` is 'below' or 'meets' only if the whole interval says so, else 'unclear'. The interval
+    uses the normal approximation, which needs about thirty evaluations. Nothing is rounded.
     """
-    names = ("n_evaluations", "avg_qa_score")
-    cells = checkpoint(having(evaluations, "evaluation_score").groupBy("agent", "process").agg(*totals(*names)))
-    n_evaluations, mean_score = measures_from_totals(*names)
-    process_means = checkpoint(cells.groupBy("process").agg(mean_score.alias("process_mean")))
-    expected = F.sum(F.col("n_evaluations") * F.col("process_mean")) / F.sum("n_evaluations")
+    score, margin, target = F.col("avg_qa_score"), F.col("margin"), policy.SCORE_TARGET
+    standard_error = F.stddev_samp("evaluation_score") / F.sqrt(F.count("*"))
+    standing = F.when(score + margin < target, "below").when(score - margin >= target, "meets")
     return (
-        lookup(cells, process_means, ["process"])
-        .groupBy("agent")
-        .agg(n_evaluations, F.count("*").alias("n_processes"), mean_score, expected.alias("expected_score"))
+        having(evaluations, "evaluation_score")
+        .groupBy(*AGENT_GROUP)
+        .agg(*measures("n_evaluations", "avg_qa_score"), (_Z_95 * standard_error).alias("margin"))
         .where(F.col("n_evaluations") >= min_evaluations)
-        .withColumn("adjusted_score", F.col("avg_qa_score") - F.col("expected_score") + cells.agg(mean_score).scalar())
+        .withColumn("standing", standing.otherwise("unclear"))
     )
 
 

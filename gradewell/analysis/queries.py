@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewell.analysis import agents, charts, coaching, correlation, kpis, resolution, teams, trends
+from gradewell.analysis import agents, calibration, charts, coaching, correlation, kpis, resolution, teams, trends
 from gradewell.sources.tables import read_valid
 
 
@@ -31,6 +31,16 @@ def calibration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.calibration_alerts(read_valid(spark, data_dir))
 
 
+def team_process_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each team is behind the best team on each process."""
+    return teams.team_process_gaps(read_valid(spark, data_dir))
+
+
+def verdict_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supervisors under whom equally graded contacts pass more or less often than elsewhere."""
+    return calibration.verdict_consistency(read_valid(spark, data_dir))
+
+
 def agent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent's indicators, with eligibility for ranking and a below-target flag."""
     return agents.agent_performance(read_valid(spark, data_dir))
@@ -51,6 +61,11 @@ def process_mix_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return agents.process_mix_adjusted_scores(read_valid(spark, data_dir))
 
 
+def agent_score_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an agent is under the score target beyond what chance explains."""
+    return agents.score_confidence(read_valid(spark, data_dir))
+
+
 def agent_rolling_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's form, evaluation by evaluation: their last thirty scores beside their mean so far."""
     return agents.rolling_scores(read_valid(spark, data_dir))
@@ -76,6 +91,11 @@ def overall_trend_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.first_to_last_month(trends.monthly_scores(read_valid(spark, data_dir)))
 
 
+def score_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in score is due to the mix of processes, and how much to performance."""
+    return trends.score_change_breakdown(read_valid(spark, data_dir))
+
+
 def problem_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a process's score fell far below its own recent level."""
     return trends.problem_days(read_valid(spark, data_dir))

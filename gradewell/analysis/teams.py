@@ -8,6 +8,7 @@ from gradewell.analysis.trends import first_to_last_month, monthly_scores
 from gradewell.functions import exact
 from gradewell.functions.bands import on_target
 from gradewell.functions.measures import HEADLINE, measures, measures_from_totals, totals
+from gradewell.operators.skew import lookup
 from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
@@ -59,3 +60,21 @@ def calibration_alerts(evaluations: DataFrame, min_weeks: int = LOW_WEEKS_FOR_RE
         .withColumn("ongoing", F.col("last_week") == weeks.agg(F.max("week")).scalar())
         .drop("run")
     )
+
+
+def team_process_gaps(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
+    """How far each team is behind the best team on the same process, to show who can learn what from whom.
+
+    A team takes part in a process with at least `min_evaluations` scores. Ties for best go to the first name.
+    """
+    score = F.col("avg_qa_score")
+    cells = checkpoint(
+        having(evaluations, "evaluation_score")
+        .groupBy("team", "process")
+        .agg(*measures("n_evaluations", "avg_qa_score", decimals=2))
+        .where(F.col("n_evaluations") >= min_evaluations)
+    )
+    best = cells.groupBy("process").agg(
+        F.min(F.struct(-score, "team"))["team"].alias("best_team"), F.max(score).alias("best_score")
+    )
+    return lookup(cells, checkpoint(best), ["process"]).withColumn("gap", F.round(F.col("best_score") - score, 2))

@@ -1,8 +1,9 @@
 """The indicators over time. Windows here run over one row per day or month, never over evaluations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import dates
 from gradewell.functions.bands import direction
 from gradewell.functions.measures import HEADLINE, measures
@@ -80,3 +81,25 @@ def problem_days(evaluations: DataFrame) -> DataFrame:
     has_baseline = (F.col("baseline_days") >= MIN_BASELINE_DAYS) & F.col("baseline_varies")
     limit = F.col("baseline_mean") - PROBLEM_DEVIATIONS * F.col("baseline_stddev")
     return compared.where(has_baseline & (score < limit - _SCORE_NOISE)).drop("baseline_varies")
+
+
+def score_change_breakdown(evaluations: DataFrame) -> DataFrame:
+    """Split each month's change in mean score into what the mix of processes explains and what performance does.
+
+    `mix_score` is the month's mean had every contact got its process's all-time mean score. Its change since
+    the nearest earlier month is the `mix_effect`; the rest is the `performance_effect`. Nothing is rounded.
+    """
+    month = dates.month_start("eval_date")
+    months = scores_against_process_mix(having(evaluations, "eval_date").withColumn("month", month), "month")
+
+    def change(column: str) -> Column:
+        return F.col(column) - F.lag(column).over(Window.orderBy("month"))
+
+    return months.select(
+        dates.period("month").alias("period"),
+        "n_evaluations",
+        "avg_qa_score",
+        F.col("expected_score").alias("mix_score"),
+        change("avg_qa_score").alias("score_change"),
+        change("expected_score").alias("mix_effect"),
+    ).withColumn("performance_effect", F.col("score_change") - F.col("mix_effect"))

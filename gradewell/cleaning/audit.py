@@ -1,4 +1,4 @@
-"""What the cleaning removes, fills, flags and renames, and how much that moves the indicators."""
+"""What the cleaning removes, fills and flags, and how much that moves the indicators."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from gradewell.cleaning.steps import CSAT, screen
 from gradewell.functions import rules
 from gradewell.functions.measures import HEADLINE, measures
-from gradewell.functions.text import clean_label
 from gradewell.operators.reshape import side_by_side, union_all
-from gradewell.operators.skew import lookup
-from gradewell.schema import EVALUATION_COLUMNS, LABEL_COLUMNS
+from gradewell.schema import EVALUATION_COLUMNS
 from gradewell.sources.tables import valid_rows
-from gradewell.storage.scratch import checkpoint
 
 # No check reads these, so jobs that only count verdicts leave them out of the shuffle.
 _UNCHECKED = ("batch_id", "received_at", "team", "supervisor")
@@ -58,18 +55,3 @@ def cleaning_impact(raw: DataFrame) -> DataFrame:
     stages = {"raw": raw, "deduplicated": _unfilled(screened), "valid": valid_rows(screened)}
     indicators = measures(*HEADLINE, "avg_errors")
     return union_all(rows.agg(F.lit(stage).alias("stage"), *indicators) for stage, rows in stages.items())
-
-
-def label_spellings(raw: DataFrame) -> DataFrame:
-    """Every raw spelling of a name or category with its rows, its normal form, and how many spellings share that."""
-    normal = F.when(F.col("column_name") == "supervisor", clean_label("supervisor", "raw_value")).otherwise(
-        clean_label("agent", "raw_value")
-    )
-    spellings = checkpoint(
-        raw.unpivot([], LABEL_COLUMNS, "column_name", "raw_value")
-        .groupBy("column_name", "raw_value")
-        .agg(normal.alias("clean_value"), F.count("*").alias("n_rows"))
-    )
-    label = ["column_name", "clean_value"]
-    fragmented = spellings.groupBy(*label).agg(F.count("*").alias("n_spellings")).where(F.col("n_spellings") > 1)
-    return lookup(spellings, checkpoint(fragmented), label).fillna({"n_spellings": 1})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewell.cleaning import audit, steps
+from gradewell.cleaning import audit, labels, steps
 from gradewell.schema import EVALUATION_COLUMNS
 from gradewell.sources.tables import read_raw
 
@@ -25,7 +25,12 @@ def derive_calendar_and_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw spelling of a name or category with its normal form."""
-    return audit.label_spellings(read_raw(spark, data_dir))
+    return labels.label_spellings(read_raw(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the cleaning leaves apart although they differ only in spacing or punctuation."""
+    return labels.name_variants(read_raw(spark, data_dir))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be read as a record, as delivered, with the reason."""
-    rejected = classify_lines(lines).where(F.col("kind").isin(*REJECTED))
+    text = F.col("line_text")
+    # Only a line with a quote or a twelfth comma can be broken, and looking for those is far cheaper than splitting.
+    suspect = text.contains('"') | (F.substring_index(text, ",", len(CSV_SCHEMA)) != text)
+    rejected = classify_lines(lines.where(suspect)).where(F.col("kind").isin(*REJECTED))
     return rejected.select("line_id", "file_name", "line_no", F.col("kind").alias("reason"), "line_text")
 
 

@@ -28,7 +28,12 @@ BUCKET = "bucket"
 
 _MANIFESTS = "_releases"
 _RUN_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}")
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
+
+# CSV is written with RFC 4180 quoting and without trimming, as an exported raw value must show its dirt.
+# Left with its default word for null, the reader would take a quoted empty string for one.
+_CSV_DIALECT = {"header": "true", "escape": '"'}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\0"}}
 
 
 @dataclass
@@ -63,7 +68,7 @@ class Release:
         paths = self.paths(name, buckets)
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        rows = self.spark.read.load(paths, table.file_format, schema, **_FORMAT_OPTIONS[table.file_format])
+        rows = self.spark.read.load(paths, table.file_format, schema, **_READ_OPTIONS.get(table.file_format, {}))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def read_document(self, name: str) -> str:
@@ -91,7 +96,7 @@ class Draft(Release):
     ) -> DataFrame:
         """Write a table and return it as read back from its files."""
         folder = self._folder(name)
-        writer = rows.write.options(**_FORMAT_OPTIONS[file_format], **(options or {}))
+        writer = rows.write.options(**_WRITE_OPTIONS.get(file_format, {}), **(options or {}))
         writer.save(f"{self.output}/{folder}", file_format, partitionBy=list(partition_by) or None)
         self.tables[name] = Table(rows.schema.jsonValue(), {folder: None}, file_format)
         return self.read(name)

@@ -8,21 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradewell.errors import MissingInputError
 from gradewell.schema import TABLE_SCHEMAS
-from gradewell.session import overridden
+from gradewell.session import overridden, task_count
 from gradewell.storage import files
 from gradewell.storage.releases import Draft, publish
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 # Streams that start at the same moment must not pick up, or restore, each other's settings.
 _starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of a single file, with the table's declared schema."""
+    """A stream of the Parquet files that arrive in a folder, or of a single file, with the table's declared schema.
+
+    A backlog is worked off in batches of a size that suits the cluster, or of `max_files_per_batch` files.
+    """
     if not files.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
     # The file source insists on a folder unless the path is a pattern.
     parent, name = files.qualified(spark, path).rsplit("/", 1)
-    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    if max_files_per_batch:
+        limit = {"maxFilesPerTrigger": max_files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": task_count(spark) * _BATCH_BYTES_PER_TASK}
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(f"{parent}/{{{name}}}")
 
 

@@ -26,7 +26,7 @@ _RAW_DIRT = {
     "agent": ["  ADA vell\t", "\xa0ada vell ", "d'ORVA 2nd-line", " ", "ÉVA  MAY", "mcDonald ⅷ"],
     "team": ["NORTH ", "　süd\x85"],
     "supervisor": ["", "unknown"],
-    "process": ["billing", "Billing\n"],
+    "process": ["billing", "Billing\n", "2nd  line", "Gold Line", "?"],
     "evaluation_score": [-0.25, 0.0, 100.25],
     "errors": [-1, 2**40],
     "critical_error": ["YES", " yes\xa0", "Y", ""],

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gradewell.analysis import charts, coaching, correlation, kpis, resolution, teams, trends
+from gradewell.analysis import agents, calibration, charts, coaching, correlation, kpis, resolution, teams, trends
 from gradewell.reports.runner import run_report
 from gradewell.sources.tables import having, read_valid
 from tests.support import by, frame
@@ -60,6 +60,29 @@ def test_nobody_is_their_own_mentor(spark):
     assert coached.select("agent", "mentor").collect() == [("Ada", "Bo"), ("Cy", "Ada"), ("Di", None)]
 
 
+def test_a_supervisor_who_passes_every_borderline_contact_is_lenient(spark):
+    verdicts = {"Soft": ["Pass", "Pass"], "Even": ["Pass", "Fail"], "Hard": ["Fail", "Fail"]}
+    rows = [{"supervisor": name, "status": s, "evaluation_score": 78.0} for name in verdicts for s in verdicts[name]]
+    result = calibration.verdict_consistency(frame(spark, "evaluations", [*rows * 10, {"supervisor": "Untested"}]))
+    wanted = {"Soft": "lenient", "Even": "consistent", "Hard": "strict", "Untested": "consistent"}
+    assert by(result, "supervisor", "leaning") == wanted
+
+
+def test_a_shift_to_harder_work_is_not_a_fall_in_performance(spark):
+    easy, hard = {"process": "Easy", "evaluation_score": 90.0}, {"process": "Hard", "evaluation_score": 70.0}
+    months = {1: [easy, easy, easy, hard], 2: [easy, hard, hard, hard]}
+    rows = [row | {"eval_date": date(2025, month, 1)} for month, contacts in months.items() for row in contacts]
+    february = trends.score_change_breakdown(frame(spark, "evaluations", rows)).where("period = '2025-02'").first()
+    assert (february.score_change, february.mix_effect, february.performance_effect) == (-10, -10, 0)
+
+
+def test_the_same_mean_is_below_target_only_if_the_scores_agree(spark):
+    scores = {"Steady": (83.0, 85.0), "Erratic": (68.0, 100.0), "Good": (89.0, 91.0)}
+    rows = [{"agent": agent, "evaluation_score": score} for agent in scores for score in scores[agent]] * 15
+    standings = by(agents.score_confidence(frame(spark, "evaluations", rows)), "agent", "standing")
+    assert standings == {"Steady": "below", "Erratic": "unclear", "Good": "meets"}
+
+
 def test_constant_and_unrelated_variables_have_no_direction(spark):
     points = [(80.1, 3.3), (80.2, 4.7), (80.3, 3.3)] * 7
     rows = [{"evaluation_score": x, "customer_satisfaction": y, "resolution_time_min": 0.1} for x, y in points]

@@ -1,6 +1,6 @@
 """The cleaning rules, case by case."""
 
-from gradewell.cleaning import audit, steps
+from gradewell.cleaning import audit, labels, steps
 from tests.support import by, frame
 
 
@@ -49,3 +49,9 @@ def test_the_audit_shows_raw_values_and_reasons_in_table_order(spark):
     (row,) = audit.invalid_rows(frame(spark, "evaluations_raw", [{}, broken])).collect()
     assert (row.n_failed, row.failed_checks) == (2, "eval_date,status")
     assert {column: row[column] for column in broken} == broken
+
+
+def test_variants_are_the_names_that_normalising_leaves_apart(spark):
+    teams = ["North Desk", " NORTH DESK", "North  Desk", "north-desk", "North Dusk"]
+    variants = labels.name_variants(frame(spark, "evaluations_raw", [{"team": team} for team in teams]))
+    assert by(variants, "clean_value", "likely_name") == {"North  Desk": "North Desk", "North-Desk": "North Desk"}

@@ -10,6 +10,7 @@ from gradewell.errors import ConfigurationError, ConflictError, MissingInputErro
 from gradewell.storage import keyed, scratch
 from gradewell.storage.keyed import IDS_PER_RUN, KeyedTable
 from gradewell.storage.releases import current_release, publish, superseded_folders
+from tests.support import frame
 
 
 def test_a_release_replaces_the_last_one_without_disturbing_its_readers(spark, output):
@@ -57,6 +58,13 @@ def test_only_unused_run_folders_are_superseded(spark, output):
         assert superseded_folders(spark, output) == [second.paths("replaced")[0].removesuffix("/replaced")]
 
 
+def test_a_csv_table_keeps_its_text_exactly(spark, output):
+    names = [" padded\t", 'with "quotes", commas', "two\nlines", "back\\slash", "", None]
+    with publish(spark, output) as draft:
+        rows = frame(spark, "evaluations_raw", [{"agent": name} for name in names])
+        assert sorted(draft.write("rows", rows, file_format="csv").collect()) == sorted(rows.collect())
+
+
 def test_a_split_table_without_rows_keeps_its_columns(spark, output):
     with publish(spark, output) as draft:
         draft.write_split(spark.range(4).withColumn("table", F.lit("full")), "table", ["full", "empty"])
