@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.operators.ordering import with_row_numbers
-from gradewell.operators.reshape import stack_rows
+from gradewell.operators.reshape import grouping_label
 from gradewell.session import task_count
 from gradewell.sources.tables import having
 
@@ -37,17 +37,18 @@ def tile_labels(evaluations: DataFrame) -> DataFrame:
 
 
 def approximate_percentiles(evaluations: DataFrame) -> DataFrame:
-    """Estimates of the `PERCENTILES`, overall and for each process and team, from mergeable sketches in one pass."""
-    context = ["context_type", "context_value"]
-    contexts = stack_rows(context, [("all", "all"), ("process", F.col("process")), ("team", F.col("team"))])
+    """Estimates of the `PERCENTILES`, overall and for each process and team, from mergeable sketches."""
+    # One task merges all sketches of a group, so make one sketch per task rather than one per file split.
+    timed = having(evaluations, "resolution_time_min").coalesce(task_count(evaluations.sparkSession))
     estimates = F.percentile_approx("resolution_time_min", [p / 100 for p in PERCENTILES], _SKETCH_ACCURACY)
-    return (
-        having(evaluations, "resolution_time_min")
-        .select(contexts, "resolution_time_min")
-        # One task merges all sketches of a group, so make one sketch per task rather than one per file split.
-        .coalesce(task_count(evaluations.sparkSession))
-        .groupBy(*context)
-        .agg(F.count("*").alias("n_evaluations"), estimates.alias("estimates"))
-        .select(*context, "n_evaluations", F.posexplode("estimates").alias("index", "minutes"))
-        .select(*context, F.lit(list(PERCENTILES))[F.col("index")].alias("percentile"), "n_evaluations", "minutes")
-    )
+    figures = (F.count("*").alias("n_evaluations"), estimates.alias("estimates"))
+
+    # Spark sorts a task's rows when it meets over 128 groups with sketches. Apart from the teams, it need not.
+    by_process = timed.rollup("process").agg(grouping_label(["process"]).alias("context_type"), *figures)
+    by_team = timed.groupBy(F.col("team").alias("context_value")).agg(F.lit("team").alias("context_type"), *figures)
+    groups = by_process.withColumn("context_value", F.coalesce("process", "context_type")).drop("process")
+
+    context = ("context_type", "context_value")
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")).alias("percentile", "minutes")
+    rows = groups.unionByName(by_team).select(*context, "n_evaluations", by_percentile)
+    return rows.select(*context, "percentile", "n_evaluations", "minutes")

@@ -56,6 +56,18 @@ def tables():
     }
 
 
+def blank_tables():
+    """Tables whose rows have a value only where they must."""
+    blank = dict.fromkeys(["eval_date", "evaluation_score", "errors", "customer_satisfaction", "resolution_time_min"])
+    return {
+        "evaluations": [blank | {"evaluation_id": None}, *[blank] * 40],
+        "evaluations_raw": [dict.fromkeys(EVALUATION_COLUMNS)] * 3,
+        "evaluation_updates": [blank] * 5,
+        "export_lines": [{"line_text": ","}],
+        "dashboard_slicers": [{}, {"date_to": date(2025, 1, 1)}],
+    }
+
+
 def _id(number):
     return (number % 3 - 1) * 2**60 + (number % 5) * IDS_PER_RUN + number
 

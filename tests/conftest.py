@@ -42,6 +42,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory):
+    """A folder in which every column that may be null is null in all rows."""
+    return write_tables(tmp_path_factory.mktemp("blank"), **awkward.blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """A folder in which every table has its columns and no row."""
