@@ -11,10 +11,10 @@ from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import exact
 from gradewell.functions.bands import SCORE_BANDS
 from gradewell.functions.measures import HEADLINE, measures
+from gradewell.operators.filters import non_null
 from gradewell.operators.history import with_history
 from gradewell.operators.ordering import first_rows
 from gradewell.schema import AGENT_GROUP
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 # Standard errors on either side of a mean that make a 95% interval.
@@ -42,7 +42,7 @@ def eligibility_summary(agents: DataFrame) -> DataFrame:
 
 def eligible_agents(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
     """The indicators, over scored evaluations, of the agents who have enough of those to be ranked."""
-    agents = having(evaluations, "evaluation_score").groupBy(*AGENT_GROUP).agg(*measures(*HEADLINE, decimals=2))
+    agents = non_null(evaluations, "evaluation_score").groupBy(*AGENT_GROUP).agg(*measures(*HEADLINE, decimals=2))
     return agents.where(F.col("n_evaluations") >= min_evaluations)
 
 
@@ -77,7 +77,7 @@ def score_confidence(evaluations: DataFrame, min_evaluations: int = policy.MIN_E
     standard_error = F.stddev_samp("evaluation_score") / F.sqrt(F.count("*"))
     standing = F.when(score + margin < target, "below").when(score - margin >= target, "meets")
     return (
-        having(evaluations, "evaluation_score")
+        non_null(evaluations, "evaluation_score")
         .groupBy(*AGENT_GROUP)
         .agg(*measures("n_evaluations", "avg_qa_score"), (_Z_95 * standard_error).alias("margin"))
         .where(F.col("n_evaluations") >= min_evaluations)
@@ -91,7 +91,7 @@ def rolling_scores(evaluations: DataFrame, length: int = policy.MIN_EVALUATIONS)
     An agent's evaluations, across teams, are ordered by date and then id. Nothing is rounded.
     """
     identity = ["evaluation_id", "agent", "eval_date"]
-    scored = having(evaluations, "evaluation_id", "evaluation_score", "eval_date")
+    scored = non_null(evaluations, "evaluation_id", "evaluation_score", "eval_date")
     scores = scored.select(*identity, exact.micros("evaluation_score").alias("score_micros"))
     place = F.col("place")
     return with_history(scores, "agent", ["eval_date", "evaluation_id"], "score_micros", length).select(

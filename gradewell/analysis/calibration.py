@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gradewell import policy
 from gradewell.functions.measures import measures, measures_from_totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 SUSPECT_DEVIATIONS = 3
@@ -20,7 +20,7 @@ def verdict_consistency(evaluations: DataFrame) -> DataFrame:
     null if none of the contacts was open to doubt. Beyond three, the `leaning` is 'lenient' or 'strict'.
     """
     grade = ["points", "critical_error"]
-    scored = having(evaluations, "evaluation_score").withColumn("points", F.floor("evaluation_score"))
+    scored = non_null(evaluations, "evaluation_score").withColumn("points", F.floor("evaluation_score"))
     cells = checkpoint(scored.groupBy("supervisor", *grade).agg(*measures("n_evaluations", "n_passed")))
     chances = checkpoint(cells.groupBy(*grade).agg((F.sum("n_passed") / F.sum("n_evaluations")).alias("chance")))
 

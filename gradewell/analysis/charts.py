@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.bands import TARGETS, on_target
-from gradewell.sources.tables import having
+from gradewell.operators.filters import non_null
 
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
@@ -21,7 +21,7 @@ def error_histogram(evaluations: DataFrame) -> DataFrame:
     """Evaluations by their number of errors: green for none, yellow for up to two, red for more."""
     errors = F.col("errors")
     band = F.when(errors == 0, "green").when(errors <= TOLERABLE_ERRORS, "yellow").otherwise("red")
-    return having(evaluations, "errors").groupBy(errors).agg(F.count("*").alias("n_evaluations"), band.alias("band"))
+    return non_null(evaluations, "errors").groupBy(errors).agg(F.count("*").alias("n_evaluations"), band.alias("band"))
 
 
 def scatter_sample(evaluations: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -31,7 +31,7 @@ def scatter_sample(evaluations: DataFrame, size: int = SAMPLE_SIZE, seed: int =
     are stored, and most points stay the same when new evaluations arrive.
     """
     return (
-        having(evaluations, "evaluation_id")
+        non_null(evaluations, "evaluation_id")
         .select("evaluation_id", "evaluation_score", "customer_satisfaction")
         .orderBy(F.xxhash64(F.lit(seed), "evaluation_id"), "evaluation_id")
         .limit(size)

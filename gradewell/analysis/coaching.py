@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from gradewell import policy
 from gradewell.functions import exact
 from gradewell.functions.measures import measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import first_rows_per_group, with_row_numbers
 from gradewell.operators.skew import lookup
 from gradewell.schema import AGENT_GROUP
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 
@@ -35,7 +35,7 @@ def coaching_priorities(evaluations: DataFrame, min_evaluations: int = policy.MI
 
 def _agents_with_focus(evaluations: DataFrame) -> DataFrame:
     names = ("n_evaluations", "avg_qa_score")
-    by_process = having(evaluations, "evaluation_score").groupBy(*AGENT_GROUP, "process").agg(*totals(*names))
+    by_process = non_null(evaluations, "evaluation_score").groupBy(*AGENT_GROUP, "process").agg(*totals(*names))
     surplus = F.col("score_micros") - F.col("score_count") * (policy.SCORE_TARGET * exact.MICROS)
     focus = F.min(F.struct(surplus, "process"))["process"]
     return by_process.groupBy(*AGENT_GROUP).agg(*measures_from_totals(*names, decimals=2), focus.alias("focus_process"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.measures import measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 
@@ -15,7 +15,7 @@ def scores_against_process_mix(evaluations: DataFrame, key: str) -> DataFrame:
     `adjusted_score` is the overall mean plus the group's lead over that expectation. Nothing is rounded.
     """
     names = ("n_evaluations", "avg_qa_score")
-    cells = checkpoint(having(evaluations, "evaluation_score").groupBy(key, "process").agg(*totals(*names)))
+    cells = checkpoint(non_null(evaluations, "evaluation_score").groupBy(key, "process").agg(*totals(*names)))
     n_evaluations, mean_score = measures_from_totals(*names)
     process_means = checkpoint(cells.groupBy("process").agg(mean_score.alias("process_mean")))
     expected = F.sum(F.col("n_evaluations") * F.col("process_mean")) / F.sum("n_evaluations")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import with_row_numbers
 from gradewell.operators.reshape import grouping_label
 from gradewell.session import task_count
-from gradewell.sources.tables import having
 
 PERCENTILES = (25, 50, 75, 90, 95, 99)
 
@@ -25,7 +25,7 @@ def tile(rank: Column, n_rows: Column, tiles: int) -> Column:
 def tile_labels(evaluations: DataFrame) -> DataFrame:
     """Each evaluation's exact rank, quartile and decile by resolution time, with ties in order of id."""
     order = ["resolution_time_min", "evaluation_id"]
-    ranked = with_row_numbers(having(evaluations, *order).select(*order), order, "time_rank", total_as="n_rows")
+    ranked = with_row_numbers(non_null(evaluations, *order).select(*order), order, "time_rank", total_as="n_rows")
     rank, n_rows = F.col("time_rank"), F.col("n_rows")
     return ranked.select(
         "evaluation_id",
@@ -39,7 +39,7 @@ def tile_labels(evaluations: DataFrame) -> DataFrame:
 def approximate_percentiles(evaluations: DataFrame) -> DataFrame:
     """Estimates of the `PERCENTILES`, overall and for each process and team, from mergeable sketches."""
     # One task merges all sketches of a group, so make one sketch per task rather than one per file split.
-    timed = having(evaluations, "resolution_time_min").coalesce(task_count(evaluations.sparkSession))
+    timed = non_null(evaluations, "resolution_time_min").coalesce(task_count(evaluations.sparkSession))
     estimates = F.percentile_approx("resolution_time_min", [p / 100 for p in PERCENTILES], _SKETCH_ACCURACY)
     figures = (F.count("*").alias("n_evaluations"), estimates.alias("estimates"))
 

@@ -8,8 +8,8 @@ from gradewell.analysis.trends import first_to_last_month, monthly_scores
 from gradewell.functions import exact
 from gradewell.functions.bands import on_target
 from gradewell.functions.measures import HEADLINE, measures, measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 LOW_WEEKS_FOR_REVIEW = 3
@@ -41,7 +41,7 @@ def calibration_alerts(evaluations: DataFrame, min_weeks: int = LOW_WEEKS_FOR_RE
     """
     names = ("n_evaluations", "avg_qa_score")
     monday = F.date_sub("eval_date", F.weekday("eval_date")).alias("week")
-    scored = having(evaluations, "evaluation_score", "eval_date")
+    scored = non_null(evaluations, "evaluation_score", "eval_date")
     weeks = checkpoint(scored.groupBy("team", monday).agg(*totals(*names)))
     low_weeks = weeks.where(exact.mean(F.col("score_micros"), F.col("score_count"), 2) < policy.SCORE_TARGET)
 
@@ -69,7 +69,7 @@ def team_process_gaps(evaluations: DataFrame, min_evaluations: int = policy.MIN_
     """
     score = F.col("avg_qa_score")
     cells = checkpoint(
-        having(evaluations, "evaluation_score")
+        non_null(evaluations, "evaluation_score")
         .groupBy("team", "process")
         .agg(*measures("n_evaluations", "avg_qa_score", decimals=2))
         .where(F.col("n_evaluations") >= min_evaluations)

@@ -7,7 +7,7 @@ from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import dates
 from gradewell.functions.bands import direction
 from gradewell.functions.measures import HEADLINE, measures
-from gradewell.sources.tables import having
+from gradewell.operators.filters import non_null
 
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 7
@@ -19,14 +19,14 @@ _SCORE_NOISE = 1e-10
 
 def daily_trend(evaluations: DataFrame) -> DataFrame:
     """The indicators of each day with evaluations."""
-    days = having(evaluations, "eval_date").groupBy("eval_date").agg(*measures(*HEADLINE, decimals=2))
+    days = non_null(evaluations, "eval_date").groupBy("eval_date").agg(*measures(*HEADLINE, decimals=2))
     return days.orderBy("eval_date")
 
 
 def weekly_trend(evaluations: DataFrame) -> DataFrame:
     """The indicators by calendar year and ISO week, as in the clean table: 2024-12-30 counts towards 2024-W01."""
     week = [F.year("eval_date").alias("eval_year"), F.weekofyear("eval_date").alias("eval_week")]
-    weeks = having(evaluations, "eval_date").groupBy(*week).agg(*measures(*HEADLINE, decimals=2))
+    weeks = non_null(evaluations, "eval_date").groupBy(*week).agg(*measures(*HEADLINE, decimals=2))
     label = F.format_string("%d-W%02d", "eval_year", "eval_week").alias("week_label")
     return weeks.select("eval_year", "eval_week", label, *HEADLINE).orderBy("eval_year", "eval_week")
 
@@ -34,7 +34,7 @@ def weekly_trend(evaluations: DataFrame) -> DataFrame:
 def monthly_scores(evaluations: DataFrame, *keys: str) -> DataFrame:
     """The number of scored evaluations and their rounded mean, by the keys and `period` (yyyy-MM)."""
     return (
-        having(evaluations, "evaluation_score", "eval_date")
+        non_null(evaluations, "evaluation_score", "eval_date")
         .groupBy(*keys, dates.month_start("eval_date").alias("period"))
         .agg(*measures("n_evaluations", "avg_qa_score", decimals=2))
         .withColumn("period", dates.period("period"))
@@ -64,7 +64,7 @@ def problem_days(evaluations: DataFrame) -> DataFrame:
     Nothing is rounded.
     """
     days = (
-        having(evaluations, "evaluation_score", "eval_date")
+        non_null(evaluations, "evaluation_score", "eval_date")
         .groupBy("process", "eval_date")
         .agg(*measures("n_evaluations", "avg_qa_score"))
     )
@@ -90,7 +90,7 @@ def score_change_breakdown(evaluations: DataFrame) -> DataFrame:
     the nearest earlier month is the `mix_effect`; the rest is the `performance_effect`. Nothing is rounded.
     """
     month = dates.month_start("eval_date")
-    months = scores_against_process_mix(having(evaluations, "eval_date").withColumn("month", month), "month")
+    months = scores_against_process_mix(non_null(evaluations, "eval_date").withColumn("month", month), "month")
 
     def change(column: str) -> Column:
         return F.col(column) - F.lag(column).over(Window.orderBy("month"))

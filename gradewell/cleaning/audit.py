@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gradewell.cleaning.steps import CSAT, screen
 from gradewell.functions import rules
 from gradewell.functions.measures import HEADLINE, measures
+from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import side_by_side, union_all
 from gradewell.schema import EVALUATION_COLUMNS
-from gradewell.sources.tables import valid_rows
 
 # No check reads these, so jobs that only count verdicts leave them out of the shuffle.
 _UNCHECKED = ("batch_id", "received_at", "team", "supervisor")

@@ -13,10 +13,10 @@ from gradewell.functions.bands import qa_category
 from gradewell.functions.reuse import built_once
 from gradewell.functions.text import clean_label
 from gradewell.operators.dedup import keep_first
+from gradewell.operators.filters import non_null
 from gradewell.operators.medians import medians
 from gradewell.operators.skew import lookup
 from gradewell.schema import EVALUATION_COLUMNS, LABEL_COLUMNS, STORED_COLUMNS
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint, stage
 
 CSAT = "customer_satisfaction"
@@ -44,10 +44,10 @@ def fill_satisfaction(kept: DataFrame) -> DataFrame:
     fills = checkpoint(medians(kept, FILL_GROUP, CSAT).where(is_usable & (F.col("n_missing") > 0)))
     overall = fills.where(is_overall).select("median").scalar()
 
-    gaps = lookup(kept.where(F.isnull(CSAT)), having(fills, *FILL_GROUP).select(*FILL_GROUP, "median"), FILL_GROUP)
+    gaps = lookup(kept.where(F.isnull(CSAT)), non_null(fills, *FILL_GROUP).select(*FILL_GROUP, "median"), FILL_GROUP)
     source = F.when(F.isnotnull("median"), "group").when(F.isnotnull(CSAT), "global").otherwise("none")
     filled = gaps.withColumn(CSAT, F.coalesce("median", overall)).withColumn("fill_source", source).drop("median")
-    return having(kept, CSAT).withColumn("fill_source", F.lit("observed")).unionByName(filled)
+    return non_null(kept, CSAT).withColumn("fill_source", F.lit("observed")).unionByName(filled)
 
 
 def screen(raw: DataFrame) -> DataFrame:

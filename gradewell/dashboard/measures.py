@@ -15,8 +15,8 @@ from gradewell import policy
 from gradewell.functions import dates
 from gradewell.functions.bands import GREEN, RED, YELLOW, Bands, on_target, qa_category
 from gradewell.functions.measures import measures, measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.reshape import grouping_label, union_all
-from gradewell.sources.tables import having
 
 MEASURES = (
     "n_evaluations", "agents_evaluated", "avg_qa_score", "qa_vs_target", "pass_rate", "fail_rate",
@@ -115,7 +115,7 @@ def estimate_agents_evaluated(evaluations: DataFrame) -> DataFrame:
     # The sketch would ignore an empty name, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("agent"), _SKETCH_BITS)
     return (
-        having(evaluations, "eval_date")
+        non_null(evaluations, "eval_date")
         .groupBy(dates.month_start("eval_date").alias("period"), "process")
         .agg(F.count("*").alias("n_evaluations"), sketch.alias("sketch"))
         .withColumn("period", dates.period("period"))

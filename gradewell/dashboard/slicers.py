@@ -6,21 +6,20 @@ becomes one filter per wanted team, with null for "any", and an evaluation looks
 which a filter could name it. That is an equality join, and only the date range is left to test.
 """
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell import policy
 from gradewell.dashboard.measures import CARDS, with_status_colors
 from gradewell.functions.measures import measures, measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import first_rows_per_group
 from gradewell.operators.reshape import stack_rows, union_all
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 
-_NAMES = ("team", "supervisor", "process")
-_FILTER_KEY = ("shape", *_NAMES)
+# A filter's `shape` has a bit for each name that it sets, so that a missing name is not mistaken for "any".
+_NAME_BITS = {"team": 1, "supervisor": 2, "process": 4}
+_FILTER_KEY = ("shape", *_NAME_BITS)
 
 
 def sliced_cards(evaluations: DataFrame, slicers: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def sliced_cards(evaluations: DataFrame, slicers: DataFrame) -> DataFrame:
 
 def sliced_top_and_bottom(evaluations: DataFrame, slicers: DataFrame, length: int = policy.LIST_LENGTH) -> DataFrame:
     """The agents with the highest ('top') and lowest ('bottom') mean score under every slicer; ties go by name."""
-    matches = _matches(_candidates(having(evaluations, "evaluation_score")), _filters(slicers))
+    matches = _matches(_candidates(non_null(evaluations, "evaluation_score")), _filters(slicers))
     agents = matches.groupBy("slicer_id", "agent").agg(*measures("n_evaluations", "avg_qa_score"))
     score = F.col("avg_qa_score")
     listed = agents.select("*", stack_rows(["list_name", "sort_key"], [("top", -score), ("bottom", score)]))
@@ -50,21 +49,16 @@ def _filters(slicers: DataFrame) -> DataFrame:
     teams = F.array_distinct(F.array_compact("teams"))
     can_match = F.isnull("teams") | (F.size("teams") == 0) | (F.size(teams) > 0)
     filters = slicers.where(can_match).withColumn("team", F.explode_outer(teams)).drop("teams")
-    return filters.withColumn("shape", _shape([F.isnotnull(name).cast("int") for name in _NAMES]))
+    return filters.withColumn("shape", sum(F.isnotnull(name).cast("int") * bit for name, bit in _NAME_BITS.items()))
 
 
 def _candidates(evaluations: DataFrame) -> DataFrame:
-    """Each evaluation once per subset of its three names, with the other names nulled."""
+    """Each evaluation once per shape, with the names that the shape leaves out nulled."""
     keys = [
-        (_shape(used), *(F.col(name) if is_used else None for name, is_used in zip(_NAMES, used)))
-        for used in product((1, 0), repeat=len(_NAMES))
+        (shape, *(F.col(name) if shape & bit else None for name, bit in _NAME_BITS.items()))
+        for shape in range(2 ** len(_NAME_BITS))
     ]
-    return evaluations.select(*evaluations.drop(*_NAMES).columns, stack_rows(_FILTER_KEY, keys))
-
-
-def _shape(used: list[Column] | tuple[int, ...]) -> Column | int:
-    """A number for which names a filter sets, so that a missing name is not mistaken for "any"."""
-    return sum(is_used * 2**bit for bit, is_used in enumerate(used))
+    return evaluations.select(*evaluations.drop(*_NAME_BITS).columns, stack_rows(_FILTER_KEY, keys))
 
 
 def _matches(candidates: DataFrame, filters: DataFrame) -> DataFrame:

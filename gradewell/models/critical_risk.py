@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions import dates
+from gradewell.operators.filters import non_null
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 SCORED_MONTHS = 3
@@ -28,7 +28,7 @@ _FACTORS = ("team", "contact_kind")
 
 def split_by_time(evaluations: DataFrame, scored_months: int = SCORED_MONTHS) -> tuple[DataFrame, DataFrame]:
     """The evaluations to learn from, and those of the latest calendar months, which are held out."""
-    dated = having(evaluations, "evaluation_id", "eval_date")
+    dated = non_null(evaluations, "evaluation_id", "eval_date")
     cutoff = dated.agg(F.add_months(dates.month_start(F.max("eval_date")), 1 - scored_months)).first()[0]
     return dated.where(F.col("eval_date") < cutoff), dated.where(F.col("eval_date") >= cutoff)
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from gradewell.errors import ConvergenceError
 from gradewell.functions import exact
 from gradewell.functions.measures import measures_from_totals, totals
+from gradewell.operators.filters import non_null
 from gradewell.operators.reshape import stack_rows, union_all
 from gradewell.operators.skew import lookup
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 PENALTY = 30.0
@@ -38,7 +38,7 @@ _MAX_ITERATIONS = 1000
 
 def agent_and_process_effects(evaluations: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Every agent and process with its `adjusted_score`: the overall mean plus its effect."""
-    scored = having(evaluations, "evaluation_score")
+    scored = non_null(evaluations, "evaluation_score")
     sums = checkpoint(scored.groupBy("agent", "process").agg(*totals("n_evaluations", "avg_qa_score")))
     mean, n_processes = sums.agg(*measures_from_totals("avg_qa_score"), F.count_distinct("process")).first()
     excess = F.col("score_micros") / exact.MICROS - F.col("n_evaluations") * mean

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.analysis.correlation import numeric_variables, pearson, varies
+from gradewell.operators.filters import non_null
 from gradewell.operators.reshape import stack_rows
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 PREDICTORS = ("evaluation_score", "errors", "resolution_time_min", "critical_error_flag")
@@ -21,7 +21,7 @@ def trend_line(evaluations: DataFrame) -> DataFrame:
     """One row with the straight line of satisfaction over score, its correlation and its two end points."""
     score, csat = F.col("evaluation_score"), F.col(_CSAT)
     slope = F.when(varies(score), F.when(varies(csat), F.regr_slope(csat, score)).otherwise(0.0))
-    line = having(evaluations, "evaluation_score", _CSAT).agg(
+    line = non_null(evaluations, "evaluation_score", _CSAT).agg(
         F.count("*").alias("n_evaluations"),
         slope.alias("slope"),
         (F.avg(csat) - slope * F.avg(score)).alias("intercept"),
@@ -39,7 +39,7 @@ def satisfaction_model(evaluations: DataFrame) -> DataFrame:
     The slopes depend only on the covariances within processes, so whatever the number of processes the
     system to solve is four by four. Each intercept then follows from its process's means.
     """
-    rows = having(numeric_variables(evaluations, "process"), *_VARIABLES)
+    rows = non_null(numeric_variables(evaluations, "process"), *_VARIABLES)
     pairs = combinations_with_replacement(_VARIABLES, 2)
     scatter = {
         f"{a}_by_{b}": F.when(varies(F.col(a)) & varies(F.col(b)), F.count("*") * F.covar_pop(a, b)).otherwise(0.0)
@@ -57,7 +57,7 @@ def satisfaction_model(evaluations: DataFrame) -> DataFrame:
 
     intercept = F.col(_CSAT) - sum(F.col(predictor) * slope for predictor, slope in slopes.items())
     intercepts = processes.select(F.lit("intercept"), "process", intercept, "n_evaluations")
-    overall = having(processes.agg(F.sum("n_evaluations").alias("n_evaluations")), "n_evaluations")
+    overall = non_null(processes.agg(F.sum("n_evaluations").alias("n_evaluations")), "n_evaluations")
     slope_rows = stack_rows(["term_type", "term", "coefficient"], [("slope", *term) for term in slopes.items()])
     return overall.select(slope_rows, "n_evaluations").union(intercepts)
 

@@ -9,10 +9,10 @@ from gradewell.cleaning.steps import derived_columns
 from gradewell.dashboard import calendar, measures, star
 from gradewell.dashboard.agents import agent_matrix
 from gradewell.errors import ReconciliationError
+from gradewell.operators.filters import non_null
 from gradewell.operators.reshape import union_all
 from gradewell.schema import NAME_COLUMNS, STORED_COLUMNS, verify_schema
 from gradewell.session import concurrently
-from gradewell.sources.tables import having
 from gradewell.storage.releases import Release, publish
 from gradewell.storage.scratch import checkpoint
 
@@ -55,7 +55,7 @@ def build_star_schema(evaluations: DataFrame, output: str) -> Release:
                 **dimensions,
             }
         )
-        days = having(draft.read("fact_evaluations"), "eval_date").select("eval_date")
+        days = non_null(draft.read("fact_evaluations"), "eval_date").select("eval_date")
         concurrently(
             draft.spark,
             lambda: require_one_match(days, draft.read("dim_calendar").select("calendar_date"), "calendar"),

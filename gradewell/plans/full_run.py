@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from gradewell.analysis import agents, charts, trends
 from gradewell.cleaning.steps import clean
 from gradewell.models.satisfaction import trend_line
+from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import side_by_side
 from gradewell.plans import intake
 from gradewell.plans.summary import QUALITY_TABLE, SUMMARY_TABLES, write_executive_report
 from gradewell.quality.profile import SCORE_METRIC
 from gradewell.session import concurrently
 from gradewell.sources.csv_exports import read_export_lines
-from gradewell.sources.tables import valid_rows
 from gradewell.storage.releases import Release, publish
 
 logger = logging.getLogger(__name__)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from gradewell.functions import dates
 from gradewell.functions.measures import measures_from_totals, totals
+from gradewell.operators.filters import non_null, valid_rows
 from gradewell.operators.reshape import restate, union_all
 from gradewell.plans.updates import VERSION, is_later_than, latest_changes
-from gradewell.sources.tables import having, valid_rows
 from gradewell.storage.keyed import PREVIOUS, KeyedTable
 from gradewell.storage.releases import Release, current_release, publish
 
@@ -52,7 +52,7 @@ def refresh_summary(evaluations: DataFrame, updates: DataFrame, output: str) ->
 
 def _monthly_totals(evaluations: DataFrame) -> DataFrame:
     return (
-        having(valid_rows(evaluations), "eval_date")
+        non_null(valid_rows(evaluations), "eval_date")
         .groupBy(dates.month_start("eval_date").alias("period"), "team")
         .agg(*totals(*_MEASURES))
         .withColumn("period", dates.period("period"))

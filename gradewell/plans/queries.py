@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.analysis.executive import KEY_FACTS
+from gradewell.operators.filters import non_null
 from gradewell.plans import dashboard_model, full_run, intake, monthly_summary, risk_model, sql_table, summary, updates
 from gradewell.plans.workbook import export_workbook
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
 from gradewell.schema import EVALUATION_COLUMNS, STORED_COLUMNS
 from gradewell.sources.csv_exports import read_export_lines
-from gradewell.sources.tables import having, read_as_written, read_evaluations, read_raw, read_updates, read_valid
+from gradewell.sources.tables import read_as_written, read_evaluations, read_raw, read_updates, read_valid
 from gradewell.storage.scratch import new_folder
 
 
@@ -100,14 +101,14 @@ def append_new_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add late evaluations to a copy of the reporting table; returns its rows that have an id."""
     output = updates.start_table(read_evaluations(spark, data_dir), new_folder(spark, "appended")).output
     table = updates.append_new(read_updates(spark, data_dir), output).read("evaluations")
-    return having(table, "evaluation_id").select(*STORED_COLUMNS, "update_id")
+    return non_null(table, "evaluation_id").select(*STORED_COLUMNS, "update_id")
 
 
 def upsert_regraded_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest changes into a copy of the reporting table; returns its rows that have an id."""
     output = updates.start_table(read_evaluations(spark, data_dir), new_folder(spark, "merged")).output
     table = updates.merge_changes(read_updates(spark, data_dir), output).read("evaluations")
-    return having(table, "evaluation_id").select(*STORED_COLUMNS, "update_id", "merge_action")
+    return non_null(table, "evaluation_id").select(*STORED_COLUMNS, "update_id", "merge_action")
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

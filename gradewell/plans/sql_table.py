@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from gradewell.errors import ConflictError, ReconciliationError
 from gradewell.functions import dates
+from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import union_all
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
-from gradewell.sources.tables import read_evaluations, table_paths, valid_rows
+from gradewell.sources.tables import read_evaluations, table_paths
 from gradewell.storage import files
 from gradewell.storage.releases import Release, current_release, publish
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from gradewell.analysis import agents, correlation, executive, kpis, teams
 from gradewell.cleaning.steps import clean
 from gradewell.functions import exact
+from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import union_all
 from gradewell.quality.profile import quality_report, with_run_time
 from gradewell.reports.runner import run_report
 from gradewell.schema import STORED_COLUMNS
 from gradewell.session import concurrently
-from gradewell.sources.tables import valid_rows
 from gradewell.storage.releases import Draft, Release, publish
 from gradewell.storage.scratch import stage
 

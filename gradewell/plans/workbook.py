@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gradewell.analysis import agents, kpis
+from gradewell.operators.filters import valid_rows
 from gradewell.reports.runner import run_report
-from gradewell.sources.tables import valid_rows
 from gradewell.storage.releases import Release, publish
 
 

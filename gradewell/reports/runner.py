@@ -14,8 +14,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewell import policy
+from gradewell.operators.filters import valid_rows
 from gradewell.reports.views import VIEWS
-from gradewell.sources.tables import valid_rows
 
 STANDARD_REPORTS = (
     "kpi_overview",

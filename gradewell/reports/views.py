@@ -14,8 +14,8 @@ from gradewell.analysis import agents
 from gradewell.analysis.trends import monthly_scores
 from gradewell.functions.bands import SCORE_BANDS, qa_category
 from gradewell.functions.measures import HEADLINE, measures
+from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import with_previous_row, with_row_numbers, with_running_totals
-from gradewell.sources.tables import having
 from gradewell.storage.scratch import checkpoint
 
 
@@ -43,7 +43,7 @@ def agent_months(valid: DataFrame) -> DataFrame:
 def time_ranks(valid: DataFrame) -> DataFrame:
     """Each distinct resolution time with its `n_evaluations`, the `last_rank` they take, and `n_total` of all times."""
     time = "resolution_time_min"
-    times = having(valid, time).groupBy(time).agg(*measures("n_evaluations"))
+    times = non_null(valid, time).groupBy(time).agg(*measures("n_evaluations"))
     return with_running_totals(times, [time], {"last_rank": "n_evaluations"}, overall={"n_total": "n_evaluations"})
 
 

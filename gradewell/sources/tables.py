@@ -8,9 +8,9 @@ A location is one of three things, so that jobs can be chained:
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradewell.errors import MissingInputError
+from gradewell.operators.filters import valid_rows
 from gradewell.schema import TABLE_SCHEMAS
 from gradewell.storage import files
 from gradewell.storage.releases import current_release
@@ -64,15 +64,3 @@ def read_updates(spark: SparkSession, location: str) -> DataFrame:
 def read_slicers(spark: SparkSession, location: str) -> DataFrame:
     """The saved filter settings of the dashboard."""
     return read_table(spark, location, "dashboard_slicers")
-
-
-def valid_rows(evaluations: DataFrame) -> DataFrame:
-    """The rows that passed validation."""
-    return evaluations.where("data_valid")
-
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in each of the columns. Unlike `dropna`, this filter reaches the Parquet scan."""
-    for column in columns:
-        rows = rows.where(F.isnotnull(column))
-    return rows

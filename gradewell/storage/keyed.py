@@ -20,6 +20,7 @@ IDS_PER_RUN = 2**28
 # Each addition gives a bucket another folder. At this many, the next upsert rewrites them as one.
 MAX_FOLDERS_PER_BUCKET = 32
 
+_PIECES_PER_BUCKET = 16
 _NULL_KEY_BUCKET = -1
 
 
@@ -38,7 +39,7 @@ class KeyedTable:
 
     def append(self, draft: Draft, rows: DataFrame) -> None:
         """Add rows whose keys are not stored yet, starting the table if there is none."""
-        draft.write_buckets(self.name, _gathered(self._bucketed(draft, rows)), self._bucket_count(draft))
+        draft.write_buckets(self.name, self._gathered(self._bucketed(draft, rows)), self._bucket_count(draft))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Store rows in place of any with the same keys. `rows` is read more than once.
@@ -57,7 +58,7 @@ class KeyedTable:
         kept = self._join_keys(draft.read(self.name, touched), displacing, are_few, "left_anti")
         kept, new = self._bucketed(draft, kept), self._bucketed(draft, rows.drop(PREVIOUS))
         # After a broadcast join the kept rows still lie bucket by bucket and need no shuffle.
-        written = kept.unionByName(_gathered(new)) if are_few else _gathered(kept.unionByName(new))
+        written = kept.unionByName(self._gathered(new)) if are_few else self._gathered(kept.unionByName(new))
         draft.write_buckets(self.name, written, self._bucket_count(draft), replacing=touched)
 
     def stored_matches(self, draft: Draft, rows: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ class KeyedTable:
         keys = rows.select(F.col(self.key).alias("_key")).hint("broadcast" if are_few else "merge")
         return stored.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), how)
 
-
-def _gathered(bucketed: DataFrame) -> DataFrame:
-    """Gather each bucket into few files. Unlike a repartition, rebalancing splits an oversized bucket."""
-    return bucketed.hint("rebalance", BUCKET)
+    def _gathered(self, bucketed: DataFrame) -> DataFrame:
+        """Gather each bucket into a few files. Rebalancing merges small pieces and splits oversized ones further."""
+        piece = F.pmod(F.hash(self.key), F.lit(_PIECES_PER_BUCKET))
+        return bucketed.withColumn("_piece", piece).hint("rebalance", BUCKET, "_piece").drop("_piece")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradewell import policy
 from gradewell.functions.measures import measures
-from gradewell.sources.tables import having, valid_rows
+from gradewell.operators.filters import non_null, valid_rows
 from gradewell.storage.keyed import KeyedTable
 from gradewell.storage.releases import Draft
 from gradewell.streaming import runner
@@ -43,7 +43,7 @@ def agent_standings(evaluations: DataFrame) -> DataFrame:
     first_team_of_last_day = F.min(F.struct(-F.unix_date("eval_date"), "team"))["team"]
     needs_watching = (F.col("n_evaluations") >= policy.MIN_EVALUATIONS) & (F.col("avg_qa_score") < policy.SCORE_TARGET)
     return (
-        having(valid_rows(evaluations), "evaluation_score", "eval_date")
+        non_null(valid_rows(evaluations), "evaluation_score", "eval_date")
         .groupBy("agent")
         .agg(
             first_team_of_last_day.alias("current_team"),

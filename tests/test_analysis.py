@@ -10,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gradewell.analysis import agents, calibration, charts, coaching, correlation, kpis, resolution, teams, trends
+from gradewell.operators.filters import non_null
 from gradewell.reports.runner import run_report
-from gradewell.sources.tables import having, read_valid
+from gradewell.sources.tables import read_valid
 from tests.support import by, frame
 
 MONDAY = date(2024, 12, 16)
@@ -103,7 +104,7 @@ def test_tiles_equal_ntile_for_every_small_table(spark, tiles):
 def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, request, folder):
     valid = read_valid(spark, request.getfixturevalue(folder))
     times = defaultdict(list)
-    for row in having(valid, "resolution_time_min").sort("resolution_time_min").collect():
+    for row in non_null(valid, "resolution_time_min").sort("resolution_time_min").collect():
         for context in [("all", "all"), ("process", row.process), ("team", row.team)]:
             times[context].append(row.resolution_time_min)
 
