@@ -44,7 +44,7 @@ def run_full_analysis(spark: SparkSession, exports: str, output: str) -> Release
     summary tables, the daily and weekly trend, the `chart_*` tables, the executive report and `run_summary`.
     Each step reads what the one before it wrote, so nothing is computed twice.
     """
-    lines = read_export_lines(spark, exports)
+    lines = read_export_lines(spark, exports, own_output=output)
     with publish(spark, output) as draft:
         logger.info("reading %s", exports)
         raw = intake.write_intake(draft, lines)

@@ -15,6 +15,7 @@ from gradewell.operators.skew import lookup
 from gradewell.schema import CSV_SCHEMA
 from gradewell.sources.tables import read_table
 from gradewell.storage import files
+from gradewell.storage.releases import RUN_FOLDER
 from gradewell.storage.scratch import checkpoint, stage
 
 # Words that spreadsheets and statistics tools write for a missing value.
@@ -38,17 +39,18 @@ _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, location: str, own_output: str | None = None) -> DataFrame:
     """The lines of a delivery, from the table `export_lines` or else from a CSV file or a folder of them."""
     try:
         return read_table(spark, location, "export_lines")
     except MissingInputError:
-        return read_csv_files(spark, str(location))
+        return read_csv_files(spark, str(location), own_output)
 
 
-def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, location: str, own_output: str | None = None) -> DataFrame:
     """Number the lines of CSV files: `line_no` within a file and `line_id` over all files in name order.
 
+    Subfolders are read too, but not what a job that writes CSV itself has published in its `own_output`.
     Large files are read in splits by many tasks. Only the line count of each split is put in order.
     """
     if not files.exists(spark, location):
@@ -56,6 +58,9 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.text(location, lineSep="\n", pathGlobFilter="*.{csv,CSV}{,.gz,.bz2}", recursiveFileLookup=True)
     if not text.inputFiles():
         raise MissingInputError(f"there are no CSV exports at {location}")
+    if own_output:
+        published = rf"\A\Q{files.qualified(spark, own_output)}/\E{RUN_FOLDER.pattern}/"
+        text = text.where(~_plain_path("_metadata.file_path").rlike(published))
 
     split = ["file_path", "file_block_start"]
     serial = F.monotonically_increasing_id().alias("serial")
@@ -75,9 +80,13 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _plain_path(column: str) -> Column:
+    """A file's path without the escapes of the URL that Spark reports for it."""
+    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
+
+
 def _name_within(folder: str) -> Column:
-    """A file's path below the folder, from the URL that Spark reports for it."""
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    path = _plain_path("file_path")
     is_below = path.startswith(f"{folder}/")
     return F.when(is_below, F.substr(path, F.lit(len(folder) + 2))).otherwise(F.substring_index(path, "/", -1))
 

@@ -25,9 +25,9 @@ from gradewell.session import concurrently
 from gradewell.storage import files
 
 BUCKET = "bucket"
+RUN_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}")
 
 _MANIFESTS = "_releases"
-_RUN_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}")
 
 # CSV is written with RFC 4180 quoting and without trimming, as an exported raw value must show its dirt.
 # Left with its default word for null, the reader would take a quoted empty string for one.
@@ -171,5 +171,5 @@ def superseded_folders(spark: SparkSession, output: str) -> list[str]:
     release = current_release(spark, output)
     used = [*release.documents.values(), *(folder for table in release.tables.values() for folder in table.folders)]
     in_use = {path.split("/")[0] for path in used}
-    runs = filter(None, map(_RUN_FOLDER.fullmatch, files.list_names(spark, release.output)))
+    runs = filter(None, map(RUN_FOLDER.fullmatch, files.list_names(spark, release.output)))
     return [f"{release.output}/{run[0]}" for run in runs if int(run[1]) <= release.number and run[0] not in in_use]

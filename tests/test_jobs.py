@@ -33,6 +33,14 @@ def test_the_full_run_publishes_every_output(spark, sample_dir, output):
     assert f"Based on {figures.valid_rows:,} valid evaluations" in release.read_document("executive_report.txt")
 
 
+def test_a_second_run_gives_the_same_figures_even_with_its_output_among_the_exports(spark, tmp_path):
+    # A made-up export.
+    (tmp_path / "export.csv").write_text("1,2026-03-05,Ada Vell,North,Sam Orr,Billing,91,0,No,4.5,6,Pass\n")
+    first, second = (run_full_analysis(spark, str(tmp_path), str(tmp_path)) for _ in range(2))
+    assert (second.number, second.read("evaluations_raw").count()) == (2, 1)
+    assert second.read("run_summary").collect() == first.read("run_summary").collect()
+
+
 def test_a_missing_input_stops_a_job_before_it_writes(spark, tmp_path, output):
     with pytest.raises(MissingInputError):
         run_full_analysis(spark, str(tmp_path / "absent"), output)
