@@ -10,14 +10,27 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
+_BYTES_PER_ELEMENT = 8
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """Roughly what a row of strings and fixed-width values takes in the hash table of a broadcast join."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    """Roughly what a row of strings, numbers and arrays of numbers takes in the hash table of a broadcast join."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [F.array_size(name) * _BYTES_PER_ELEMENT for name, kind in table.dtypes if kind.startswith("array")]
+    lengths = [F.coalesce(length, F.lit(0)) for length in texts + arrays]
     return reduce(operator.add, lengths, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)))
 
 
 def may_broadcast(total_bytes: int) -> bool:
     """Whether a table with this sum of `row_bytes` is small enough to be sent to every executor."""
     return total_bytes <= MAX_BROADCAST_BYTES
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measure a stored or checkpointed table and tell whether it may be broadcast."""
+    return may_broadcast(table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored or checkpointed table for a broadcast join if its size allows, else for a shuffled one."""
+    return table.hint("broadcast" if is_small(table) else "merge")

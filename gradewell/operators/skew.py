@@ -45,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     as its size calls for and its entries copied to each. The salt is a hash of the whole row, which
     keeps retried tasks repeatable; include an id column so that the rows of a key differ.
     """
-    if sizing.may_broadcast(table.agg(F.sum(sizing.row_bytes(table))).first()[0] or 0):
+    if sizing.is_small(table):
         return _join(rows, F.broadcast(table), on, how)
 
     hot = hot_keys(rows, on)

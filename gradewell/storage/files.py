@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def signature(spark: SparkSession, location: str) -> str:
     """A text that changes when the file, or the set of files in the folder, is replaced."""
     file_system, path = _resolve(spark, location)
