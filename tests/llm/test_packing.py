@@ -64,9 +64,10 @@ def assert_packed(spark, rows, capacity):
     pieces = pack_documents(documents(spark, rows), tokenizer_file(TOKENIZER), 2, capacity)
     wanted = Counter()
     for (doc_id, _), ids in zip(rows, plain_ids(TOKENIZER, [text for _, text in rows])):
+        with_end = np.array([*ids, 2], "<u4")
         ends = range(len(ids) % capacity + 1, len(ids) + 2, capacity)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            wanted[doc_id, piece, start, end - start, np.array([*ids[start:end], 2][: end - start], "<u4").tobytes()] += 1
+            wanted[doc_id, piece, start, end - start, with_end[start:end].tobytes()] += 1
     found = pieces.collect()
     assert Counter((row.doc_id, row.piece, row.start, row.length, bytes(row.ids)) for row in found) == wanted
 

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from gradewell.llm.personal_data import find_personal_data, redact_personal_data
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, bag, documents
 
 CARD = "4111 1111 1111 1111"
 SNIPPETS = [*"@.+- ()é😀\n", " ", "a", "b.c", "x@y.z", "1", "007", "255.", "256.", "1.2.3", "+49 30 ", "5550100", CARD]
@@ -35,7 +36,8 @@ def spans_of(spark, texts):
 
 def test_definite_kinds_equal_those_of_plain_expressions(spark):
     choose = random.Random(0)
-    texts = ["a@b.c_d@e.f", "0000000000000000000001.2.3.4", *("".join(choose.choices(SNIPPETS, k=25)) for _ in range(2000))]
+    texts = ["a@b.c_d@e.f", "0000000000000000000001.2.3.4"]
+    texts += ["".join(choose.choices(SNIPPETS, k=25)) for _ in range(2000)]
     kinds = set()
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
         wanted = {
@@ -84,8 +86,8 @@ def test_redaction_changes_only_the_spans_and_the_length(spark):
     given = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     redacted = redact_personal_data(given)
     assert redacted.dtypes == given.dtypes
-    wanted = [*((*row, None) for row in ODD_ROWS), *((doc_id, text, len(text)) for doc_id, (_, text) in changed.items())]
-    assert sorted(map(tuple, redacted.select("doc_id", "text", "n_chars").collect()), key=str) == sorted(wanted, key=str)
+    wanted = [(*row, None) for row in ODD_ROWS] + [(doc_id, new, len(new)) for doc_id, (_, new) in changed.items()]
+    assert bag(redacted, "doc_id", "text", "n_chars") == Counter(wanted)
 
 
 def test_an_empty_table_stays_empty(spark):
