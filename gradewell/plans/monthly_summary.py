@@ -23,30 +23,32 @@ _APPLIED = KeyedTable("applied_updates", "evaluation_id")
 
 
 def start_summary(evaluations: DataFrame, output: str) -> Release:
-    """Store `monthly_totals` of the reporting table, unless the output folder has them already."""
+    """Store `monthly_totals` of the reporting table, also as `starting_totals`, unless they are there already."""
     release = current_release(evaluations.sparkSession, output)
     if "monthly_totals" in release.tables:
         return release
     with publish(evaluations.sparkSession, output) as draft:
         draft.write("monthly_totals", _monthly_totals(evaluations))
+        draft.keep_as("monthly_totals", "starting_totals")
     return draft
 
 
 def refresh_summary(evaluations: DataFrame, updates: DataFrame, output: str) -> Release:
-    """Bring `monthly_totals` up to date, and publish each group before and after this run as `restatement`.
+    """Bring `monthly_totals` up to date, and publish each group before and after all updates as `restatement`.
 
-    `evaluations` is the reporting table without any update, the same in every run.
+    `evaluations` is the reporting table without any update, the same in every run. So a repeated run
+    publishes the same restatement.
     """
-    before = start_summary(evaluations, output).read("monthly_totals")
+    stored = start_summary(evaluations, output).read("monthly_totals")
     with publish(evaluations.sparkSession, output, amend=True) as draft:
         changes = _APPLIED.merge(draft, latest_changes(updates.select(*_SUMMARISED, *VERSION)), is_later_than)
         first_changes = changes.where(F.isnull(PREVIOUS))
         replaced = union_all(
             [evaluations.join(first_changes, "evaluation_id", "left_semi"), changes.select(f"{PREVIOUS}.*")]
         )
-        restated = restate(before, _GROUP, added=_monthly_totals(changes), removed=_monthly_totals(replaced))
+        restated = restate(stored, _GROUP, added=_monthly_totals(changes), removed=_monthly_totals(replaced))
         after = draft.write("monthly_totals", restated.where(F.col("n_evaluations") > 0))
-        draft.write("restatement", _compare(before, after))
+        draft.write("restatement", _compare(draft.read("starting_totals"), after))
     return draft
 
 

@@ -1,20 +1,20 @@
 """Keeping the reporting table current when late and changed evaluations arrive.
 
 `start_table` makes the stored copy once. `append_new` and `merge_changes` can then be run on each portion of
-updates; they read and rewrite only the buckets of ids that the updates touch, and repeating one changes
-nothing. Beside the reporting columns, the table says which update each row is from.
+updates; they read only the buckets of ids that the updates touch and write only the rows that change, and
+repeating one changes nothing. Beside the reporting columns, the table says which update each row is from.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.operators.dedup import keep_first, keep_latest
 from gradewell.operators.reshape import side_by_side
 from gradewell.schema import STORED_COLUMNS
 from gradewell.storage.keyed import PREVIOUS, KeyedTable
-from gradewell.storage.releases import Release, current_release, publish
+from gradewell.storage.releases import DELTA, Release, current_release, publish
 from gradewell.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -73,6 +73,15 @@ def merge_changes(updates: DataFrame, output: str) -> Release:
     return draft
 
 
+def compact_tables(spark: SparkSession, output: str) -> Release:
+    """Work the deltas of a job's or a stopped stream's tables into their buckets, so that reading needs no join."""
+    with publish(spark, output, amend=True) as draft:
+        for name, table in list(draft.tables.items()):
+            if draft.paths(name, {DELTA}):
+                KeyedTable(name, table.key).compact(draft)
+    return draft
+
+
 def latest_changes(updates: DataFrame) -> DataFrame:
     """Per evaluation, the update that was made last; of simultaneous ones, the last sent."""
     return keep_latest(updates, "evaluation_id", VERSION)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job with many tables generates more than the hundred classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -35,8 +37,8 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        # Each step takes its own copy of the caller's job group and other thread-local Spark properties.
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Each step takes its own copy of the caller's context variables, job group and other Spark properties.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

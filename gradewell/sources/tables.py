@@ -9,36 +9,46 @@ A location is one of three things, so that jobs can be chained:
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewell.errors import MissingInputError
+from gradewell.errors import ConflictError, MissingInputError
 from gradewell.operators.filters import valid_rows
 from gradewell.schema import TABLE_SCHEMAS
 from gradewell.storage import files
-from gradewell.storage.releases import current_release
+from gradewell.storage.releases import DELTA, Release, current_release
 
 
-def table_paths(spark: SparkSession, location: str, name: str) -> list[str]:
-    """The Parquet files or folders of a table. Raises `MissingInputError` if the location does not hold it."""
+def _find(spark: SparkSession, location: str, name: str) -> str | Release:
+    """The table's own path, or the release that holds it. Raises `MissingInputError` if there is neither."""
     location = str(location).rstrip("/")
     path = location if location.endswith(".parquet") else f"{location}/{name}.parquet"
     if files.exists(spark, path):
-        return [path]
+        return path
     release = current_release(spark, location)
     if name not in release.tables:
         raise MissingInputError(f"the table {name} was not found at {location}")
-    return release.paths(name)
+    return release
+
+
+def table_paths(spark: SparkSession, location: str, name: str, with_deltas: bool = False) -> list[str]:
+    """The Parquet files or folders of a table. Those of one with deltas also hold replaced rows, so it is refused."""
+    found = _find(spark, location, name)
+    if isinstance(found, str):
+        return [found]
+    if found.paths(name, {DELTA}) and not with_deltas:
+        raise ConflictError(f"the files of {name} at {location} hold replaced rows; compact it first")
+    return found.paths(name)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The declared columns of an input table."""
-    schema = TABLE_SCHEMAS[name]
-    rows = spark.read.schema(schema).parquet(*table_paths(spark, location, name))
+    schema, found = TABLE_SCHEMAS[name], _find(spark, location, name)
+    rows = spark.read.schema(schema).parquet(found) if isinstance(found, str) else found.read(name)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_as_written(spark: SparkSession, location: str, name: str) -> DataFrame:
     """An input table with the columns and types found in its files, for jobs that verify them."""
-    paths = table_paths(spark, location, name)
-    return spark.read.parquet(*paths) if paths else read_table(spark, location, name)
+    found = _find(spark, location, name)
+    return spark.read.parquet(found) if isinstance(found, str) else found.read(name)
 
 
 def read_raw(spark: SparkSession, location: str) -> DataFrame:

@@ -37,6 +37,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str) -> dict[str, int]:
+    """The bytes of every file at or below a location, hidden ones too, by its qualified path."""
+    file_system, path = _resolve(spark, location)
+    sizes = {}
+    for status in file_system.listStatus(path):
+        child = status.getPath().toString()
+        sizes |= list_files(spark, child) if status.isDirectory() else {child: status.getLen()}
+    return sizes
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes of a file, or of all files in a folder."""
     file_system, path = _resolve(spark, location)

@@ -1,19 +1,24 @@
-"""Published tables with one row per key, which change a few buckets at a time."""
+"""Published tables with one row per key, in which a change costs what it changes."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions import sizing
-from gradewell.session import task_count
-from gradewell.storage.releases import BUCKET, Draft
+from gradewell.operators.dedup import keep_latest
+from gradewell.operators.reshape import union_all
+from gradewell.storage.releases import BUCKET, DELTA, LAYER, Draft
 from gradewell.storage.scratch import stage
 
 PREVIOUS = "previous"
 
+# The number of buckets of a new table, unless its job names one. A table keeps the number that it was started with.
+BUCKETS_SETTING = "spark.gradewell.table.buckets"
+DEFAULT_BUCKETS = 256
+
 # This many consecutive ids, a few gigabytes of rows, share a bucket. Ids rise with time, so recent changes touch few.
 IDS_PER_RUN = 2**28
 
@@ -28,43 +33,48 @@ _NULL_KEY_BUCKET = -1
 class KeyedTable:
     """A table of a release that is stored in buckets of its key: by runs of a numeric id, or by hash of a name.
 
-    New keys are added beside the stored files. Replacing a row rewrites its bucket, and the other buckets are
-    taken over as they are. The number of `buckets`, by default that of the session's tasks, is fixed at the start.
+    New keys are added beside the stored files. A row that replaces another is written to a delta, which readers
+    lay over the buckets, until `compact` works the deltas in.
     """
 
     name: str
     key: str
-    hashed: bool = False
     buckets: int | None = None
 
     def append(self, draft: Draft, rows: DataFrame) -> None:
         """Add rows whose keys are not stored yet, starting the table if there is none."""
-        draft.write_buckets(self.name, self._gathered(self._bucketed(draft, rows)), self._bucket_count(draft))
+        self._write(draft, self._bucketed(draft, rows))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Store rows in place of any with the same keys. `rows` is read more than once.
-
-        If the rows come from `changes`, those that displace nothing cause no rewrite.
-        """
+        """Store rows in place of any with the same keys. Of `changes`, only those that displace a row are deltas."""
         if self.name not in draft.tables:
             self.append(draft, rows)
             return
 
-        displacing = rows.where(F.isnotnull(PREVIOUS)) if PREVIOUS in rows.columns else rows
-        touched, are_few = self._locate(draft, displacing)
+        is_new = F.isnull(PREVIOUS) if PREVIOUS in rows.columns else F.lit(False)
+        bucket = F.when(is_new, F.col(BUCKET)).otherwise(DELTA)
+        written = [self._bucketed(draft, rows).withColumn(BUCKET, bucket).drop(PREVIOUS)]
         folders = Counter(draft.tables[self.name].folders.values())
-        touched |= {bucket for bucket, count in folders.items() if count >= MAX_FOLDERS_PER_BUCKET}
-
-        kept = self._join_keys(draft.read(self.name, touched), displacing, are_few, "left_anti")
-        kept, new = self._bucketed(draft, kept), self._bucketed(draft, rows.drop(PREVIOUS))
-        # After a broadcast join the kept rows still lie bucket by bucket and need no shuffle.
-        written = kept.unionByName(self._gathered(new)) if are_few else self._gathered(kept.unionByName(new))
-        draft.write_buckets(self.name, written, self._bucket_count(draft), replacing=touched)
+        crowded = {bucket for bucket, count in folders.items() if count >= MAX_FOLDERS_PER_BUCKET}
+        if crowded - {DELTA}:
+            written.append(self._bucketed(draft, draft.read_versions(self.name, crowded - {DELTA})))
+        if DELTA in crowded:
+            deltas = keep_latest(draft.read_versions(self.name, {DELTA}), self.key, [LAYER])
+            written.append(self._join_keys(deltas, rows, False, "left_anti").withColumn(BUCKET, F.lit(DELTA)))
+        self._write(draft, union_all(written).drop(LAYER), replacing=crowded)
+
+    def compact(self, draft: Draft) -> None:
+        """Work the deltas into the buckets that they concern. The other buckets are taken over as they are."""
+        deltas = keep_latest(draft.read_versions(self.name, {DELTA}), self.key, [LAYER])
+        touched, are_few = self._locate(draft, deltas)
+        kept = self._join_keys(draft.read_versions(self.name, touched), deltas, are_few, "left_anti")
+        self._write(draft, self._bucketed(draft, kept.unionByName(deltas).drop(LAYER)), replacing={DELTA, *touched})
 
     def stored_matches(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of `rows`. Only their buckets are read."""
+        """The stored rows with the keys of `rows`. Only their buckets and the deltas are read."""
         touched, are_few = self._locate(draft, rows)
-        return self._join_keys(draft.read(self.name, touched), rows, are_few, "left_semi")
+        found = self._join_keys(draft.read_versions(self.name, {DELTA, *touched}), rows, are_few, "left_semi")
+        return (keep_latest(found, self.key, [LAYER]) if draft.paths(self.name, {DELTA}) else found).drop(LAYER)
 
     def changes(self, draft: Draft, incoming: DataFrame, wins_over: Callable[[Column], Column]) -> DataFrame:
         """Those `incoming` rows, one per key, that are new or win over the stored row.
@@ -90,10 +100,11 @@ class KeyedTable:
     def _bucket_count(self, draft: Draft) -> int:
         if self.name in draft.tables:
             return draft.tables[self.name].bucket_count
-        return self.buckets or task_count(draft.spark)
+        return self.buckets or int(draft.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def _bucketed(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        spread = F.xxhash64(self.key) if self.hashed else F.call_function("div", self.key, F.lit(IDS_PER_RUN))
+        is_name = dict(rows.dtypes)[self.key] == "string"
+        spread = F.xxhash64(self.key) if is_name else F.call_function("div", self.key, F.lit(IDS_PER_RUN))
         bucket = F.pmod(spread, F.lit(self._bucket_count(draft)))
         return rows.withColumn(BUCKET, F.coalesce(bucket, F.lit(_NULL_KEY_BUCKET)))
 
@@ -107,7 +118,8 @@ class KeyedTable:
         keys = rows.select(F.col(self.key).alias("_key")).hint("broadcast" if are_few else "merge")
         return stored.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), how)
 
-    def _gathered(self, bucketed: DataFrame) -> DataFrame:
+    def _write(self, draft: Draft, bucketed: DataFrame, replacing: Collection[int] = ()) -> None:
         """Gather each bucket into a few files. Rebalancing merges small pieces and splits oversized ones further."""
         piece = F.pmod(F.hash(self.key), F.lit(_PIECES_PER_BUCKET))
-        return bucketed.withColumn("_piece", piece).hint("rebalance", BUCKET, "_piece").drop("_piece")
+        gathered = bucketed.withColumn("_piece", piece).hint("rebalance", BUCKET, "_piece").drop("_piece")
+        draft.write_buckets(self.name, gathered, self.key, self._bucket_count(draft), replacing)

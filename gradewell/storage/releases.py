@@ -12,28 +12,37 @@ run changes nothing that they can see, and no job has to delete or overwrite a f
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradewell.errors import MissingInputError
+from gradewell.operators.dedup import keep_latest
+from gradewell.operators.reshape import union_all
 from gradewell.session import concurrently
 from gradewell.storage import files
 
 BUCKET = "bucket"
+
+# The bucket of a keyed table whose rows take the place of stored ones with the same key. Its later folders win.
+DELTA = -2
+LAYER = "_layer"
+
 RUN_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{8}")
 
-_MANIFESTS = "_releases"
+MANIFESTS = "_releases"
 
 # CSV is written with RFC 4180 quoting and without trimming, as an exported raw value must show its dirt.
 # Left with its default word for null, the reader would take a quoted empty string for one.
-_CSV_DIALECT = {"header": "true", "escape": '"'}
+_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
-_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\0"}}
+_READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": "true", "nullValue": "\0null\0"}}
 
 
 @dataclass
@@ -44,6 +53,7 @@ class Table:
     folders: dict[str, int | None]
     file_format: str = "parquet"
     bucket_count: int | None = None
+    key: str | None = None
 
 
 @dataclass
@@ -63,9 +73,23 @@ class Release:
         folders = self.tables[name].folders
         return [f"{self.output}/{folder}" for folder, bucket in folders.items() if buckets is None or bucket in buckets]
 
-    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """A table, or some of its buckets. Later releases do not affect the result."""
-        paths = self.paths(name, buckets)
+    def read(self, name: str) -> DataFrame:
+        """A table. Later releases do not affect the result."""
+        if not self.paths(name, {DELTA}):
+            return self._load(name, self.paths(name))
+        key, versions = self.tables[name].key, self.read_versions(name)
+        base, deltas = versions.where(F.col(LAYER) == 0), versions.where(F.col(LAYER) > 0)
+        replaced = deltas.select(F.col(key).alias("_replaced"))
+        untouched = base.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti")
+        return untouched.unionByName(keep_latest(deltas, key, [LAYER])).drop(LAYER)
+
+    def read_versions(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of a keyed table or of some buckets, replaced ones too. Per key, the highest `LAYER` wins."""
+        paths, deltas = self.paths(name, buckets), self.paths(name, {DELTA})
+        layers = [[path for path in paths if path not in deltas], *([path] for path in paths if path in deltas)]
+        return union_all(self._load(name, layer).withColumn(LAYER, F.lit(at)) for at, layer in enumerate(layers))
+
+    def _load(self, name: str, paths: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         rows = self.spark.read.load(paths, table.file_format, schema, **_READ_OPTIONS.get(table.file_format, {}))
@@ -117,12 +141,16 @@ class Draft(Release):
         for name in names:
             self.tables[name] = Table(schema, {written[name]: None} if name in written else {})
 
-    def write_buckets(self, name: str, rows: DataFrame, bucket_count: int, replacing: Collection[int] = ()) -> None:
+    def write_buckets(self, name: str, rows: DataFrame, key: str, count: int, replacing: Collection[int] = ()) -> None:
         """Add rows to a table by their `BUCKET` column, dropping what it held in the buckets they are `replacing`."""
         stored = self.tables[name].folders if name in self.tables else {}
         folders = {folder: bucket for folder, bucket in stored.items() if bucket not in replacing}
         folders |= {folder: int(bucket) for bucket, folder in self._write_partitions(name, rows, BUCKET).items()}
-        self.tables[name] = Table(rows.drop(BUCKET).schema.jsonValue(), folders, bucket_count=bucket_count)
+        self.tables[name] = Table(rows.drop(BUCKET).schema.jsonValue(), folders, bucket_count=count, key=key)
+
+    def keep_as(self, name: str, snapshot: str) -> None:
+        """Publish the present state of a table under a second name too, without copying a file."""
+        self.tables[snapshot] = self.tables[name]
 
     def write_document(self, name: str, text: str) -> None:
         """Write a UTF-8 text file."""
@@ -132,7 +160,7 @@ class Draft(Release):
     def commit(self) -> None:
         """Make this the current release. Fails if another run has published since this one began."""
         manifest = {"tables": {name: asdict(table) for name, table in self.tables.items()}, "documents": self.documents}
-        files.create_text(self.spark, f"{self.output}/{_MANIFESTS}/{self.number:08d}.json", json.dumps(manifest))
+        files.create_text(self.spark, _manifest(self.output, self.number), json.dumps(manifest))
 
     def _folder(self, name: str) -> str:
         return self._run_folder + "/" + re.sub(r"\W+", "_", name).strip("_").lower()
@@ -147,12 +175,28 @@ class Draft(Release):
 def current_release(spark: SparkSession, output: str) -> Release:
     """The last complete release in an output folder; an empty one, numbered 0, if there is none."""
     output = files.qualified(spark, output)
-    manifests = [name for name in files.list_names(spark, f"{output}/{_MANIFESTS}") if name.endswith(".json")]
-    if not manifests:
+    number = _latest_number(spark, output)
+    if not number:
         return Release(spark, output)
-    manifest = json.loads(files.read_text(spark, f"{output}/{_MANIFESTS}/{manifests[-1]}"))
+    manifest = json.loads(files.read_text(spark, _manifest(output, number)))
     tables = {name: Table(**table) for name, table in manifest["tables"].items()}
-    return Release(spark, output, int(manifests[-1].removesuffix(".json")), tables, manifest["documents"])
+    return Release(spark, output, number, tables, manifest["documents"])
+
+
+def _manifest(output: str, number: int) -> str:
+    return f"{output}/{MANIFESTS}/{number:08d}.json"
+
+
+def _latest_number(spark: SparkSession, output: str) -> int:
+    """Manifests are numbered without gaps, so a stream that has written a million finds the last in forty looks."""
+
+    def is_absent(number: int) -> bool:
+        return not files.exists(spark, _manifest(output, number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
 
 @contextmanager

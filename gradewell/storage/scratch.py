@@ -1,14 +1,24 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+    <shared folder>/scratch/<application>/   staged tables, which are of no use once that application has ended
+    <shared folder>/outputs/                 what one-off runs have published
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewell.errors import ConfigurationError
+from gradewell.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -24,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location for the output of a one-off run."""
+    return f"{shared_folder(spark)}/outputs/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -37,6 +47,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it as Parquet. Meant for wide rows of which later steps read a few columns."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "staged")
+    folder = f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    _staged_in_block.get([]).append(folder)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def freeing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `stage` makes within a block when it ends. What is built on them must be used by then."""
+    folders = []
+    outside = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outside)
+        for folder in folders:
+            files.remove(spark, folder)

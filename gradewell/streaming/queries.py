@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gradewell.errors import MissingInputError
+from gradewell.operators.reshape import union_all
+from gradewell.sources.tables import table_paths
 from gradewell.storage.releases import Release, current_release
 from gradewell.storage.scratch import new_folder
 from gradewell.streaming.daily import start_daily_kpis
@@ -41,6 +44,9 @@ def stream_agent_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catch_up(
     spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, str], StreamingQuery]
 ) -> Release:
+    paths = table_paths(spark, data_dir, table)
+    if not paths:
+        raise MissingInputError(f"the table {table} at {data_dir} has no files to stream")
     output = new_folder(spark, "stream")
-    start(read_arrivals(spark, f"{data_dir}/{table}.parquet", table), output).awaitTermination()
+    start(union_all(read_arrivals(spark, path, table) for path in paths), output).awaitTermination()
     return current_release(spark, output)

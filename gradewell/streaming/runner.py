@@ -11,9 +11,13 @@ from gradewell.schema import TABLE_SCHEMAS
 from gradewell.session import overridden, task_count
 from gradewell.storage import files
 from gradewell.storage.releases import Draft, publish
+from gradewell.storage.scratch import freeing_staged
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
+# By default Spark ignores a file that is dated over a week before the newest one seen, as any backfill may be.
+_NEVER_TOO_OLD = {"maxFileAge": "365000d"}
+
 # Streams that start at the same moment must not pick up, or restore, each other's settings.
 _starting = threading.Lock()
 
@@ -21,7 +25,8 @@ _starting = threading.Lock()
 def read_arrivals(spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file, with the table's declared schema.
 
-    A backlog is worked off in batches of a size that suits the cluster, or of `max_files_per_batch` files.
+    A backlog is worked off in batches of a size that suits the cluster, or of `max_files_per_batch` files. A file
+    is read whatever its modification time, so the stream remembers the path of every file that it has seen.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
@@ -31,7 +36,9 @@ def read_arrivals(spark: SparkSession, path: str, table: str, max_files_per_batc
         limit = {"maxFilesPerTrigger": max_files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": task_count(spark) * _BATCH_BYTES_PER_TASK}
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(f"{parent}/{{{name}}}")
+    schema = TABLE_SCHEMAS[table]
+    arrivals = spark.readStream.schema(schema).options(**limit, **_NEVER_TOO_OLD).parquet(f"{parent}/{{{name}}}")
+    return arrivals.select(*schema.names)
 
 
 def start(
@@ -52,7 +59,7 @@ def start(
     spark = stream.sparkSession
 
     def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        with publish(spark, output, amend=True) as draft:
+        with freeing_staged(spark), publish(spark, output, amend=True) as draft:
             apply_batch(draft, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_batch)

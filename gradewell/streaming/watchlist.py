@@ -25,10 +25,10 @@ def start_agent_watchlist(
 ) -> StreamingQuery:
     """Keep `agent_standings` with one current row per agent; `changed_agents` has those of the last batch.
 
-    State and table are split into `partitions`, by default `spark.default.parallelism`. The first run fixes it.
+    State and table are split into `partitions`, by default `spark.sql.shuffle.partitions`. The first run fixes it.
     """
-    partitions = partitions or evaluations.sparkSession.sparkContext.defaultParallelism
-    table = KeyedTable("agent_standings", "agent", hashed=True, buckets=partitions)
+    partitions = partitions or int(evaluations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = KeyedTable("agent_standings", "agent", buckets=partitions)
 
     def store(draft: Draft, changed: DataFrame) -> None:
         table.upsert(draft, draft.write("changed_agents", changed))

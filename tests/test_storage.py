@@ -1,5 +1,6 @@
 """Releases, keyed tables and the shared folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewell.errors import ConfigurationError, ConflictError, MissingInputError
-from gradewell.storage import keyed, scratch
+from gradewell.session import concurrently
+from gradewell.storage import files, keyed, scratch
 from gradewell.storage.keyed import IDS_PER_RUN, KeyedTable
-from gradewell.storage.releases import current_release, publish, superseded_folders
+from gradewell.storage.releases import DELTA, current_release, publish, superseded_folders
 from tests.support import frame
 
 
@@ -73,16 +75,57 @@ def test_a_split_table_without_rows_keeps_its_columns(spark, output):
     assert release.read("empty").columns == ["id"]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, output):
+def versions(spark, ids, version):
+    return spark.createDataFrame([(key, version) for key in ids], "id long, version int")
+
+
+def test_one_change_to_a_large_table_writes_one_row(spark, output):
+    table = KeyedTable("rows", "id")
+    with publish(spark, output) as before:
+        table.append(before, spark.range(200_000).withColumn("version", F.lit(1)))
+    with publish(spark, output, amend=True) as after:
+        table.merge(after, versions(spark, [7], 2), wins_over=lambda stored: F.col("version") > stored["version"])
+
+    written = set(after.paths("rows")) - set(before.paths("rows"))
+    assert spark.read.parquet(*written).collect() == [(7, 2)]
+    assert dict(current_release(spark, output).read("rows").groupBy("version").count().collect()) == {1: 199_999, 2: 1}
+
+
+def test_compacting_rewrites_only_the_buckets_that_have_changed(spark, output):
     table = KeyedTable("rows", "id")
     with publish(spark, output) as before:
-        table.append(before, spark.range(IDS_PER_RUN - 2, IDS_PER_RUN + 2).withColumn("version", F.lit(1)))
+        table.append(before, versions(spark, range(IDS_PER_RUN - 2, IDS_PER_RUN + 2), 1))
+    with publish(spark, output, amend=True) as changed:
+        table.upsert(changed, versions(spark, [IDS_PER_RUN + 1, IDS_PER_RUN + 2], 2))
     with publish(spark, output, amend=True) as after:
-        table.upsert(after, spark.range(IDS_PER_RUN + 1, IDS_PER_RUN + 3).withColumn("version", F.lit(2)))
+        table.compact(after)
 
-    assert after.paths("rows", {0}) == before.paths("rows", {0})
-    assert after.paths("rows", {1}) != before.paths("rows", {1})
-    assert [row.version for row in current_release(spark, output).read("rows").sort("id").collect()] == [1, 1, 1, 2, 2]
+    assert after.paths("rows", {0, DELTA}) == before.paths("rows", {0})
+    assert after.paths("rows", {1}) != before.paths("rows", {1}) == changed.paths("rows", {1})
+    for release in (changed, after):
+        assert [row.version for row in release.read("rows").sort("id").collect()] == [1, 1, 1, 2, 2]
+
+
+def test_the_latest_delta_wins_also_after_crowded_ones_are_folded(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_FOLDERS_PER_BUCKET", 2)
+    table, wanted, n_deltas = KeyedTable("rows", "id"), {}, []
+    for version, ids in enumerate([[None, 1, 2, 3, 4], [None, 1, 2], [None, 2, 3], [3, 5]]):
+        with publish(spark, output, amend=True) as draft:
+            table.upsert(draft, versions(spark, ids, version))
+        wanted |= dict.fromkeys(ids, version)
+        n_deltas.append(len(draft.paths("rows", {DELTA})))
+        assert Counter(map(tuple, draft.read("rows").collect())) == Counter(wanted.items())
+    assert n_deltas == [0, 1, 2, 1]
+
+
+def test_the_latest_of_many_releases_is_found_in_a_few_looks(spark, output, monkeypatch):
+    for number in range(1, 71):
+        with publish(spark, output) as draft:
+            assert draft.number == number
+    looks, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: looks.append(place) or exists(*place))
+    assert current_release(spark, output).number == 70
+    assert len(looks) <= 14
 
 
 def test_new_keys_are_added_without_a_rewrite_until_a_bucket_is_crowded(spark, output, monkeypatch):
@@ -98,15 +141,26 @@ def test_new_keys_are_added_without_a_rewrite_until_a_bucket_is_crowded(spark, o
 
 
 def test_a_keyed_table_keeps_its_buckets_when_the_session_changes(spark, output, configure):
-    table = KeyedTable("rows", "id", hashed=True)
-    with publish(spark, output) as draft:
-        table.append(draft, spark.range(40))
-    configure({"spark.sql.shuffle.partitions": "1001"})
-    with publish(spark, output, amend=True) as draft:
-        table.upsert(draft, spark.range(38, 42))
+    table = KeyedTable("rows", "name")
+    for buckets, numbers in [("3", spark.range(40)), ("1001", spark.range(38, 42))]:
+        configure({keyed.BUCKETS_SETTING: buckets})
+        with publish(spark, output, amend=True) as draft:
+            table.merge(draft, numbers.selectExpr("id", "string(id) AS name"), wins_over=lambda _stored: F.lit(True))
+    assert set(draft.tables["rows"].folders.values()) == {0, 1, 2, DELTA}
     assert sorted(row.id for row in draft.read("rows").collect()) == list(range(42))
 
 
+def test_only_what_a_block_has_staged_is_freed(spark):
+    def staged_file():
+        return scratch.stage(spark.range(2)).inputFiles()[0]
+
+    earlier = staged_file()
+    with scratch.freeing_staged(spark):
+        inside = [staged_file(), *concurrently(spark, staged_file)]
+    assert [files.exists(spark, path) for path in (earlier, *inside)] == [True, False, False]
+    assert "/scratch/" in earlier and "/scratch/" not in scratch.new_folder(spark, "report")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert all(configured in path for path in scratch.stage(spark.range(2)).inputFiles())

@@ -1,17 +1,22 @@
 """The streams, fed in portions and stopped at the worst moment."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gradewell.errors import MissingInputError
+from gradewell.errors import ConflictError, MissingInputError
+from gradewell.plans import updates
 from gradewell.storage.releases import Draft, current_release
 from gradewell.streaming.daily import start_daily_kpis
 from gradewell.streaming.ingest import start_validated_ingest
 from gradewell.streaming.monitor import start_quality_monitor
+from gradewell.streaming.queries import stream_agent_watchlist
 from gradewell.streaming.runner import read_arrivals
 from gradewell.streaming.watchlist import start_agent_watchlist
-from tests.support import arrow_table, assert_as_stated, by
+from tests.support import arrow_table, assert_as_stated, by, frame
 
 STREAMS = {
     "stream_validated_ingest": (start_validated_ingest, "evaluations_raw", "validated_records"),
@@ -28,9 +33,10 @@ def inbox(tmp_path):
     return folder
 
 
-def deliver(inbox, name, rows):
+def deliver(inbox, name, rows, days_old=0):
     """Let a file appear whole, as an upload does."""
     pq.write_table(rows, inbox.parent / name)
+    os.utime(inbox.parent / name, (time.time() - days_old * 86_400,) * 2)
     (inbox.parent / name).rename(inbox / name)
 
 
@@ -61,6 +67,25 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, i
     assert_as_stated(release.read(result), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_file_that_is_dated_two_months_back_is_read_after_a_restart(spark, awkward_dir, inbox, output, name):
+    start, table, result = STREAMS[name]
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+    for days_old, portion in [(0, rows[700:]), (60, rows[:700])]:
+        deliver(inbox, f"{days_old}.parquet", portion, days_old)
+        start(read_arrivals(spark, str(inbox), table), output).awaitTermination()
+    assert_as_stated(current_release(spark, output).read(result), name, awkward_dir)
+
+
+def test_the_output_of_a_job_can_be_streamed_once_it_holds_no_replaced_row(spark, output):
+    updates.start_table(frame(spark, "evaluations", [{}, {"evaluation_id": None}]), output)
+    updates.merge_changes(frame(spark, "evaluation_updates", [{"agent": "Bo"}]), output)
+    with pytest.raises(ConflictError, match="compact"):
+        stream_agent_watchlist(spark, output)
+    updates.compact_tables(spark, output)
+    assert by(stream_agent_watchlist(spark, output), "agent", "n_evaluations") == {"Ada Vell": 1, "Bo": 1}
+
+
 def test_an_earlier_record_that_arrives_late_restates_both_days(spark, inbox, output):
     for number, day in [(9, "2026-03-05"), (1, "2026-01-01")]:
         deliver(inbox, f"{number}.parquet", arrow_table("evaluations_raw", [{"ingest_seq": number, "eval_date": day}]))
