@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell import policy
+from gradewell.analysis import rollups
 from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import exact
 from gradewell.functions.bands import SCORE_BANDS
-from gradewell.functions.measures import HEADLINE, measures
+from gradewell.functions.measures import HEADLINE, measures, measures_of
 from gradewell.operators.filters import non_null
 from gradewell.operators.history import with_history
 from gradewell.operators.ordering import first_rows
@@ -23,7 +24,7 @@ _Z_95 = 1.96
 
 def agent_performance(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
     """The indicators of every agent under each team and supervisor, with eligibility and a below-target flag."""
-    indicators = measures(*HEADLINE, "total_errors", "avg_errors", "critical_errors", decimals=2)
+    indicators = measures_of(evaluations, *HEADLINE, "total_errors", "avg_errors", "critical_errors", decimals=2)
     flags = {
         "eligible_for_ranking": F.col("n_evaluations") >= min_evaluations,
         "qa_below_target": F.coalesce(F.col("avg_qa_score") < policy.SCORE_TARGET, F.lit(False)),
@@ -42,7 +43,7 @@ def eligibility_summary(agents: DataFrame) -> DataFrame:
 
 def eligible_agents(evaluations: DataFrame, min_evaluations: int = policy.MIN_EVALUATIONS) -> DataFrame:
     """The indicators, over scored evaluations, of the agents who have enough of those to be ranked."""
-    agents = non_null(evaluations, "evaluation_score").groupBy(*AGENT_GROUP).agg(*measures(*HEADLINE, decimals=2))
+    agents = rollups.scored(evaluations).groupBy(*AGENT_GROUP).agg(*measures_of(evaluations, *HEADLINE, decimals=2))
     return agents.where(F.col("n_evaluations") >= min_evaluations)
 
 

@@ -1,20 +1,64 @@
 """The tables behind the standard charts. Drawing them is left to the reader's plotting or BI tool."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewell.functions import dates
 from gradewell.functions.bands import TARGETS, on_target
+from gradewell.functions.measures import measures_from_totals, totals
 from gradewell.operators.filters import non_null
+from gradewell.operators.ordering import with_row_numbers
+from gradewell.storage.scratch import checkpoint
 
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
 TOLERABLE_ERRORS = 2
 
 
-def against_target(table: DataFrame, indicator: str, *labels: str) -> DataFrame:
-    """The points of a line or bar chart: one indicator of a summary table with its target and a green or red band."""
-    band = F.when(on_target(indicator), "green").otherwise("red")
-    return table.select(*labels, indicator, F.lit(TARGETS[indicator]).alias("target"), band.alias("band"))
+@dataclass(frozen=True)
+class Chart:
+    """One indicator against its target: a line of one colour over the months, or bars that are green or red."""
+
+    name: str
+    label: str
+    indicator: str
+    line_color: str | None = None
+
+    def rows(self, indicators: DataFrame) -> DataFrame:
+        """The chart's points, from a table with one row per label. Months are in order, and the worst bar is first."""
+        value, is_met = F.col(self.indicator), on_target(self.indicator)
+        if self.line_color:
+            ordered = indicators.withColumn("sort_order", F.row_number().over(Window.orderBy(self.label)))
+        else:
+            worst = value.desc_nulls_last() if self.indicator == "critical_error_rate" else value.asc_nulls_last()
+            ordered = with_row_numbers(indicators.select(self.label, value), [worst, self.label], "sort_order")
+        return ordered.select(
+            F.lit(self.name).alias("chart"),
+            F.col(self.label).alias("label"),
+            F.col("sort_order").cast("int"),
+            value.alias("chart_value"),
+            F.lit(TARGETS[self.indicator]).alias("target"),
+            is_met.alias("on_target"),
+            F.coalesce(F.lit(self.line_color), F.when(is_met, "green").otherwise("red")).alias("band"),
+        )
+
+
+SCORE_TREND = Chart("qa_trend", "period", "avg_qa_score", "blue")
+CSAT_TREND = Chart("csat_trend", "period", "avg_csat", "yellow")
+SCORE_BY_TEAM = Chart("qa_by_team", "team", "avg_qa_score")
+ERRORS_BY_PROCESS = Chart("errors_by_process", "process", "critical_error_rate")
+CHARTS = (SCORE_TREND, CSAT_TREND, SCORE_BY_TEAM, ERRORS_BY_PROCESS)
+
+
+def chart_indicators(evaluations: DataFrame) -> dict[str, DataFrame]:
+    """The rounded indicators of the `CHARTS` by `period`, by `team` and by `process`, from one scan."""
+    names, labels = list(dict.fromkeys(chart.indicator for chart in CHARTS)), ["period", "team", "process"]
+    finest = evaluations.groupBy(dates.month_start("eval_date").alias("period"), "team", "process").agg(*totals(*names))
+    by_label = finest.groupingSets([[label] for label in labels], *labels)
+    groups = checkpoint(by_label.agg(*measures_from_totals(*names, decimals=2)))
+    return {label: non_null(groups, label).withColumn("period", dates.period("period")) for label in labels}
 
 
 def error_histogram(evaluations: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """How score, satisfaction, time and errors move together. A correlation does not say what causes what."""
 
 from collections.abc import Iterable
-from itertools import batched, combinations_with_replacement, product, starmap
+from itertools import combinations_with_replacement, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.bands import Bands
-from gradewell.operators.reshape import side_by_side, stack_rows
+from gradewell.operators.reshape import stack_rows
 
 VARIABLES = ("evaluation_score", "customer_satisfaction", "resolution_time_min", "errors", "critical_error_flag")
 
@@ -25,9 +25,6 @@ STRENGTHS = Bands({"Strong": 0.7, "Moderate": 0.4, "Weak": 0.2}, "Negligible")
 # Digits beyond these are floating-point noise, which must not give an exact 0 a sign or push 0.7 under 0.7.
 _RELIABLE_DECIMALS = 12
 
-# With more pairs an aggregation is too wide for whole-stage code generation, which costs more than another pass.
-_PAIRS_PER_PASS = 5
-
 
 def numeric_variables(evaluations: DataFrame, *others: str) -> DataFrame:
     """The five `VARIABLES` as doubles, after any other columns to keep."""
@@ -51,10 +48,10 @@ def _correlate(evaluations: DataFrame, pairs: Iterable[tuple[str, str]]) -> Data
 
     def result(a: str, b: str) -> Column:
         x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
-        return F.struct(F.count(x).alias("n_pairs"), pearson(x, y).alias("r")).alias(_result_of(a, b))
+        r = F.when(varies(x), 1.0) if a == b else pearson(x, y)
+        return F.struct(F.count(x).alias("n_pairs"), r.alias("r")).alias(_result_of(a, b))
 
-    values = numeric_variables(evaluations)
-    return side_by_side(*(values.agg(*starmap(result, some)) for some in batched(pairs, _PAIRS_PER_PASS)))
+    return numeric_variables(evaluations).agg(*starmap(result, pairs))
 
 
 def _result_of(a: str, b: str) -> str:
@@ -65,17 +62,10 @@ def correlation_matrix(evaluations: DataFrame) -> DataFrame:
     """Pearson's r for all 25 ordered pairs of the variables, each over the rows that have both values."""
     pairs = combinations_with_replacement(VARIABLES, 2)
     cells = [(a, b, F.col(_result_of(a, b))) for a, b in product(VARIABLES, repeat=2)]
-    r = F.col("result.r")
-    on_diagonal = (F.col("variable_a") == F.col("variable_b")) & r.isNotNull()
     return (
         _correlate(evaluations, pairs)
         .select(stack_rows(["variable_a", "variable_b", "result"], cells))
-        .select(
-            "variable_a",
-            "variable_b",
-            F.coalesce("result.n_pairs", F.lit(0)).alias("n_pairs"),
-            F.when(on_diagonal, 1.0).otherwise(r).alias("pearson_r"),
-        )
+        .select("variable_a", "variable_b", "result.n_pairs", F.col("result.r").alias("pearson_r"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradewell import policy
 from gradewell.functions import exact
 from gradewell.functions.bands import QA_CATEGORIES, on_target, qa_category
-from gradewell.functions.measures import HEADLINE, measures
+from gradewell.functions.measures import HEADLINE, holds_totals, measures, measures_of
 from gradewell.operators.reshape import stack_rows
 
 _TABLE_COLUMNS = ("kpi", "kpi_value", "target", "kpi_status", "unit")
@@ -24,7 +24,7 @@ def _status(indicator: str, missed: str) -> Column:
 
 def headline(evaluations: DataFrame) -> DataFrame:
     """One row with the headline indicators. Without evaluations the two rates are 0."""
-    indicators = evaluations.agg(*measures(*HEADLINE, "avg_errors", decimals=2))
+    indicators = evaluations.agg(*measures_of(evaluations, *HEADLINE, "avg_errors", decimals=2))
     return indicators.fillna(0.0, ["pass_rate", "critical_error_rate"])
 
 
@@ -81,9 +81,14 @@ def category_distribution(evaluations: DataFrame) -> DataFrame:
 
     An evaluation without a score is in no category but counts towards the whole.
     """
-    category = qa_category(F.col("evaluation_score"))
+    score, size = ("score_floor", F.col("n_evaluations")) if holds_totals(evaluations) else ("evaluation_score", 1)
+
+    def count(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, size)), F.lit(0))
+
+    category = qa_category(F.col(score))
     counts = evaluations.agg(
-        F.count("*").alias("n_all"), *(F.count_if(category == label).alias(label) for label in QA_CATEGORIES.labels)
+        count(F.lit(True)).alias("n_all"), *(count(category == label).alias(label) for label in QA_CATEGORIES.labels)
     )
     rows = [(label, place, F.col(label)) for place, label in enumerate(QA_CATEGORIES.labels, start=1)]
     return (

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import with_row_numbers
 from gradewell.operators.reshape import grouping_label
-from gradewell.session import task_count
 
 PERCENTILES = (25, 50, 75, 90, 95, 99)
 
-# An estimated percentile is off by at most one part in this many of its group's rows.
-_SKETCH_ACCURACY = 4000
+# KLL sketches of this size put a percentile within 0.02% of its group's rows, 99 times in 100.
+_SKETCH_SIZE = 16_384
+_SPLITS_PER_MERGE = 512
 
 
 def tile(rank: Column, n_rows: Column, tiles: int) -> Column:
@@ -38,17 +38,19 @@ def tile_labels(evaluations: DataFrame) -> DataFrame:
 
 def approximate_percentiles(evaluations: DataFrame) -> DataFrame:
     """Estimates of the `PERCENTILES`, overall and for each process and team, from mergeable sketches."""
-    # One task merges all sketches of a group, so make one sketch per task rather than one per file split.
-    timed = non_null(evaluations, "resolution_time_min").coalesce(task_count(evaluations.sparkSession))
-    estimates = F.percentile_approx("resolution_time_min", [p / 100 for p in PERCENTILES], _SKETCH_ACCURACY)
-    figures = (F.count("*").alias("n_evaluations"), estimates.alias("estimates"))
-
-    # Spark sorts a task's rows when it meets over 128 groups with sketches. Apart from the teams, it need not.
-    by_process = timed.rollup("process").agg(grouping_label(["process"]).alias("context_type"), *figures)
-    by_team = timed.groupBy(F.col("team").alias("context_value")).agg(F.lit("team").alias("context_type"), *figures)
-    groups = by_process.withColumn("context_value", F.coalesce("process", "context_type")).drop("process")
-
-    context = ("context_type", "context_value")
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")).alias("percentile", "minutes")
-    rows = groups.unionByName(by_team).select(*context, "n_evaluations", by_percentile)
-    return rows.select(*context, "percentile", "n_evaluations", "minutes")
+    # Evaluations are sketched once, by team and process. Each stretch of the scan is merged on its own first, so
+    # that no task has to merge the sketches of a large group from all file splits.
+    stretch = (F.spark_partition_id() / _SPLITS_PER_MERGE).cast("int")
+    timed = non_null(evaluations, "resolution_time_min").withColumn("stretch", stretch)
+    sketch = F.kll_sketch_agg_double("resolution_time_min", _SKETCH_SIZE).alias("sketch")
+    finest = timed.groupBy("team", "process", "stretch").agg(F.count("*").alias("n_evaluations"), sketch)
+    groups = finest.groupingSets([["process"], ["team"], []], "process", "team").agg(
+        grouping_label(["process", "team"]).alias("context_type"),
+        F.sum("n_evaluations").alias("n_evaluations"),
+        F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+    )
+
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in PERCENTILES]))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)).alias("percentile", "minutes")
+    rows = groups.select("*", F.coalesce("process", "team", "context_type").alias("context_value"), by_percentile)
+    return rows.select("context_type", "context_value", "percentile", "n_evaluations", "minutes")

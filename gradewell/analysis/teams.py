@@ -7,7 +7,7 @@ from gradewell import policy
 from gradewell.analysis.trends import first_to_last_month, monthly_scores
 from gradewell.functions import exact
 from gradewell.functions.bands import on_target
-from gradewell.functions.measures import HEADLINE, measures, measures_from_totals, totals
+from gradewell.functions.measures import HEADLINE, measures, measures_from_totals, measures_of, totals
 from gradewell.operators.filters import non_null
 from gradewell.operators.skew import lookup
 from gradewell.storage.scratch import checkpoint
@@ -24,7 +24,7 @@ _TARGET_FLAGS = {
 
 def team_performance(evaluations: DataFrame) -> DataFrame:
     """Each team's indicators, and which of the four targets their rounded values meet."""
-    teams = evaluations.groupBy("team").agg(*measures(*HEADLINE, decimals=2))
+    teams = evaluations.groupBy("team").agg(*measures_of(evaluations, *HEADLINE, decimals=2))
     return teams.withColumns({flag: on_target(indicator) for flag, indicator in _TARGET_FLAGS.items()})
 
 

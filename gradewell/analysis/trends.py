@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewell.analysis import rollups
 from gradewell.analysis.process_mix import scores_against_process_mix
 from gradewell.functions import dates
 from gradewell.functions.bands import direction
-from gradewell.functions.measures import HEADLINE, measures
+from gradewell.functions.measures import HEADLINE, measures, measures_of
 from gradewell.operators.filters import non_null
 
 BASELINE_DAYS = 28
@@ -19,14 +20,14 @@ _SCORE_NOISE = 1e-10
 
 def daily_trend(evaluations: DataFrame) -> DataFrame:
     """The indicators of each day with evaluations."""
-    days = non_null(evaluations, "eval_date").groupBy("eval_date").agg(*measures(*HEADLINE, decimals=2))
+    days = non_null(evaluations, "eval_date").groupBy("eval_date").agg(*measures_of(evaluations, *HEADLINE, decimals=2))
     return days.orderBy("eval_date")
 
 
 def weekly_trend(evaluations: DataFrame) -> DataFrame:
     """The indicators by calendar year and ISO week, as in the clean table: 2024-12-30 counts towards 2024-W01."""
     week = [F.year("eval_date").alias("eval_year"), F.weekofyear("eval_date").alias("eval_week")]
-    weeks = non_null(evaluations, "eval_date").groupBy(*week).agg(*measures(*HEADLINE, decimals=2))
+    weeks = non_null(evaluations, "eval_date").groupBy(*week).agg(*measures_of(evaluations, *HEADLINE, decimals=2))
     label = F.format_string("%d-W%02d", "eval_year", "eval_week").alias("week_label")
     return weeks.select("eval_year", "eval_week", label, *HEADLINE).orderBy("eval_year", "eval_week")
 
@@ -34,9 +35,9 @@ def weekly_trend(evaluations: DataFrame) -> DataFrame:
 def monthly_scores(evaluations: DataFrame, *keys: str) -> DataFrame:
     """The number of scored evaluations and their rounded mean, by the keys and `period` (yyyy-MM)."""
     return (
-        non_null(evaluations, "evaluation_score", "eval_date")
+        non_null(rollups.scored(evaluations), "eval_date")
         .groupBy(*keys, dates.month_start("eval_date").alias("period"))
-        .agg(*measures("n_evaluations", "avg_qa_score", decimals=2))
+        .agg(*measures_of(evaluations, "n_evaluations", "avg_qa_score", decimals=2))
         .withColumn("period", dates.period("period"))
     )
 

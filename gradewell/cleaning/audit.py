@@ -8,7 +8,7 @@ from gradewell.functions import rules
 from gradewell.functions.measures import HEADLINE, measures
 from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import side_by_side, union_all
-from gradewell.schema import EVALUATION_COLUMNS
+from gradewell.quality.duplicates import duplicate_counts
 
 # No check reads these, so jobs that only count verdicts leave them out of the shuffle.
 _UNCHECKED = ("batch_id", "received_at", "team", "supervisor")
@@ -31,7 +31,6 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
 
 def cleaning_summary(raw: DataFrame) -> DataFrame:
     """One row that reconciles raw and clean row counts, with what each step removed, filled or flagged."""
-    versions = raw.select(*EVALUATION_COLUMNS).distinct().agg(F.count("*").alias("n_versions"))
     kept = screen(raw.withColumn("lacks_supervisor", F.isnull("supervisor")).drop(*_UNCHECKED)).agg(
         F.coalesce(F.sum(F.col("rows_dropped") + 1), F.lit(0)).alias("raw_rows"),
         F.count("*").alias("clean_rows"),
@@ -41,10 +40,10 @@ def cleaning_summary(raw: DataFrame) -> DataFrame:
         F.count_if("data_valid").alias("valid_rows"),
         F.count_if(~F.col("data_valid")).alias("invalid_rows"),
     )
-    return side_by_side(kept, versions).select(
+    return side_by_side(kept, duplicate_counts(raw)).select(
         "raw_rows",
-        (F.col("raw_rows") - F.col("n_versions")).alias("full_duplicates"),
-        (F.col("n_versions") - F.col("clean_rows")).alias("id_duplicates"),
+        "full_duplicates",
+        (F.col("duplicate_ids") - F.col("full_duplicates")).alias("id_duplicates"),
         *kept.drop("raw_rows").columns,
     )
 

@@ -39,11 +39,18 @@ def fill_satisfaction(kept: DataFrame) -> DataFrame:
     The rows are needed several times, so they are staged. Only those with a gap take part in a join.
     """
     kept = stage(kept)
-    is_overall = F.col("is_overall")
-    is_usable = is_overall | (F.col("n_values") >= MIN_VALUES_FOR_GROUP_MEDIAN)
-    fills = checkpoint(medians(kept, FILL_GROUP, CSAT).where(is_usable & (F.col("n_missing") > 0)))
-    overall = fills.where(is_overall).select("median").scalar()
+    return fill_gaps(kept, fill_values(kept))
 
+
+def fill_values(kept: DataFrame) -> DataFrame:
+    """The medians that the gaps in a stored table of kept rows are filled with."""
+    is_usable = F.col("is_overall") | (F.col("n_values") >= MIN_VALUES_FOR_GROUP_MEDIAN)
+    return checkpoint(medians(kept, FILL_GROUP, CSAT).where(is_usable & (F.col("n_missing") > 0)))
+
+
+def fill_gaps(kept: DataFrame, fills: DataFrame) -> DataFrame:
+    """`fill_satisfaction` for all or some of the rows that the `fill_values` were taken from."""
+    overall = fills.where("is_overall").select("median").scalar()
     gaps = lookup(kept.where(F.isnull(CSAT)), non_null(fills, *FILL_GROUP).select(*FILL_GROUP, "median"), FILL_GROUP)
     source = F.when(F.isnotnull("median"), "group").when(F.isnotnull(CSAT), "global").otherwise("none")
     filled = gaps.withColumn(CSAT, F.coalesce("median", overall)).withColumn("fill_source", source).drop("median")

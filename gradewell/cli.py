@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 
 from gradewell.catalog import QUERIES
 from gradewell.errors import GradewellError
-from gradewell.plans import dashboard_model, full_run, intake, monthly_summary, risk_model, sql_table, summary, updates
+from gradewell.plans import (
+    clean_refresh,
+    dashboard_model,
+    exports,
+    full_run,
+    intake,
+    monthly_summary,
+    risk_model,
+    sql_table,
+    summary,
+    updates,
+)
 from gradewell.plans.workbook import export_workbook
 from gradewell.reports.runner import run_sql
 from gradewell.session import build_session
-from gradewell.sources.csv_exports import read_export_lines
 from gradewell.sources.tables import read_as_written, read_evaluations, read_raw, read_updates, read_valid
 from gradewell.storage.releases import Release, current_release, publish, superseded_folders
+from gradewell.storage.scratch import freeing_staged
 from gradewell.streaming import daily, ingest, monitor, watchlist
 from gradewell.streaming.runner import read_arrivals
 
@@ -33,7 +44,6 @@ def _read_unverified(spark: SparkSession, location: str) -> DataFrame:
 
 # Jobs that turn one input into one release: how to read the input, and the job.
 _SIMPLE_JOBS = {
-    "ingest": (read_export_lines, intake.ingest_exports),
     "quality": (read_raw, intake.report_quality),
     "gate": (read_raw, intake.gate_uploads),
     "clean": (read_raw, intake.publish_clean),
@@ -41,6 +51,8 @@ _SIMPLE_JOBS = {
     "summary": (read_raw, summary.export_summary),
     "executive": (read_raw, summary.report_to_executives),
     "workbook": (read_evaluations, export_workbook),
+    "charts": (read_valid, exports.export_charts),
+    "export-csv": (read_evaluations, exports.export_csv),
     "dashboard": (_read_unverified, dashboard_model.refresh_dashboard),
     "star-schema": (read_evaluations, dashboard_model.build_star_schema),
     "train-risk": (read_valid, risk_model.train_risk_model),
@@ -61,8 +73,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gradewell").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        release = args.handler(build_session(), args)
+        with freeing_staged(spark):
+            release = args.handler(spark, args)
     except (GradewellError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -84,11 +98,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("run", _run, "input", "output", about=full_run.run_full_analysis)
+    delivery = command("ingest", _ingest, "input", "output", about=intake.ingest_exports)
+    delivery.add_argument("--seq-offset", type=int, help="number the rows on from here instead of from the clock")
     for name, (_, job) in _SIMPLE_JOBS.items():
         command(name, _simple_job, "input", "output", about=job)
     for name, job in _UPDATE_JOBS.items():
         command(name, _update_job, "input", "updates", "output", about=job)
     command("monthly-summary", _monthly_summary, "input", "updates", "output", about=monthly_summary.refresh_summary)
+    command("refresh-clean", _refresh_clean, "input", "output")
+    command("compact", _compact, "output", about=updates.compact_tables)
     command("score-risk", _score_risk, "input", "model", "output", about=risk_model.score_contacts)
 
     load = command("load", _load, "input", "output", about=sql_table.load_table)
@@ -98,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for subparser in (load, pack, sql):
         subparser.add_argument("--table", default=sql_table.DEFAULT_TABLE, help="name in the catalog")
+    history = command("history", _history, "input", "raw", "output", about=sql_table.load_history)
+    history.add_argument("--table", default=sql_table.HISTORY_TABLE, help="name in the catalog")
 
     stream = command("stream", _stream, "input", "output")
     stream.add_argument("job", choices=_STREAMS)
@@ -123,6 +143,10 @@ def _run(spark: SparkSession, args: Namespace) -> Release:
     return full_run.run_full_analysis(spark, args.input, args.output)
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> Release:
+    return intake.ingest_exports(spark, args.input, args.output, args.seq_offset)
+
+
 def _simple_job(spark: SparkSession, args: Namespace) -> Release:
     read, job = _SIMPLE_JOBS[args.command]
     return job(read(spark, args.input), args.output)
@@ -139,6 +163,17 @@ def _monthly_summary(spark: SparkSession, args: Namespace) -> Release:
     return monthly_summary.refresh_summary(evaluations, pending, args.output)
 
 
+def _refresh_clean(spark: SparkSession, args: Namespace) -> Release:
+    """Start a clean table from raw evaluations, or bring it up to date from more of them."""
+    is_started = current_release(spark, args.output).number > 0
+    job = clean_refresh.refresh_clean_table if is_started else clean_refresh.start_clean_table
+    return job(read_raw(spark, args.input), args.output)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> Release:
+    return updates.compact_tables(spark, args.output)
+
+
 def _score_risk(spark: SparkSession, args: Namespace) -> Release:
     return risk_model.score_contacts(read_evaluations(spark, args.input), args.model, args.output)
 
@@ -147,6 +182,10 @@ def _load(spark: SparkSession, args: Namespace) -> Release:
     return sql_table.load_table(spark, args.input, args.output, args.table)
 
 
+def _history(spark: SparkSession, args: Namespace) -> Release:
+    return sql_table.load_history(spark, args.input, args.raw, args.output, args.table)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> Release:
     reports = {path.stem: path.read_text(encoding="utf-8") for path in args.sql} if args.sql else None
     table = sql_table.loaded_table(spark, args.input, args.table_folder, args.table)

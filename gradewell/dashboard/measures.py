@@ -2,7 +2,7 @@
 
     evaluate(evaluations, ["avg_qa_score", "pass_rate"], by=["period", "team"], where="process = 'Onboarding'")
 
-Besides the table's own columns, one can group by `period` (yyyy-MM) and `qa_category`.
+Besides the table's own columns, one can group and filter by `period` (yyyy-MM) and `qa_category`.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,7 +29,7 @@ _GAPS = {"qa_vs_target": ("avg_qa_score", policy.SCORE_TARGET), "csat_vs_target"
 _EXTREMES: dict[str, Callable[[str], Column]] = {"min_resolution_time": F.min, "max_resolution_time": F.max}
 _ADDITIVE = tuple(name for name in MEASURES if name not in ("agents_evaluated", *_GAPS, *_EXTREMES))
 
-_SCORE_COLORS = Bands({GREEN: 90, YELLOW: policy.SCORE_TARGET}, RED)
+SCORE_COLORS = Bands({GREEN: 90, YELLOW: policy.SCORE_TARGET}, RED)
 _CSAT_COLORS = Bands({GREEN: policy.CSAT_TARGET, YELLOW: 3.8}, RED)
 
 # 2**14 registers give a standard error of 0.8%.
@@ -40,7 +40,8 @@ def evaluate(
     evaluations: DataFrame, names: Sequence[str] = MEASURES, by: Sequence[str] = (), where: Column | str | None = None
 ) -> DataFrame:
     """The named measures for each non-empty group of the evaluations that pass the filter."""
-    rows = evaluations if where is None else evaluations.where(where)
+    labels = {"period": dates.period("eval_date"), "qa_category": qa_category(F.col("evaluation_score"))}
+    rows = evaluations if where is None else evaluations.withColumns(labels).where(where)
     return evaluate_groupings(rows, [by], names).drop("grouped_by")
 
 
@@ -50,7 +51,7 @@ def evaluate_groupings(
     """The named measures for several groupings at once; `grouped_by` tells them apart.
 
     Evaluations are reduced to totals of the finest groups before these are copied into each grouping.
-    Distinct agents cannot be added up, so they are counted apart, on rows that carry nothing else.
+    Distinct agents cannot be added up, so they are counted apart, from one narrow row per finest group and agent.
     """
     if unknown := sorted(set(names) - set(MEASURES)):
         raise ValueError(f"unknown measures {unknown}; choose from {MEASURES}")
@@ -70,7 +71,8 @@ def evaluate_groupings(
         label, *measures_from_totals(*_ADDITIVE), *(extreme(name).alias(name) for name, extreme in _EXTREMES.items())
     )
     if "agents_evaluated" in names:
-        agents = grouped(rows).agg(label, F.count_distinct(rows["agent"]).alias("agents_evaluated"))
+        members = rows.select(*columns, F.col("agent").alias("member")).distinct()
+        agents = grouped(members).agg(label, F.count_distinct("member").alias("agents_evaluated"))
         values = [F.max(name).alias(name) for name in (*_ADDITIVE, *_EXTREMES, "agents_evaluated")]
         results = union_all([results, agents]).groupBy("grouped_by", *columns).agg(*values)
 
@@ -98,7 +100,7 @@ def cards(evaluations: DataFrame) -> DataFrame:
 def with_status_colors(indicators: DataFrame) -> DataFrame:
     """Finish rows of the `CARDS`: without evaluations the count and the rates are 0, and each card gets its colour."""
     colors = {
-        "qa_color": _SCORE_COLORS.label(F.col("avg_qa_score")),
+        "qa_color": SCORE_COLORS.label(F.col("avg_qa_score")),
         "pass_color": F.when(on_target("pass_rate"), GREEN).otherwise(RED),
         "critical_color": F.when(on_target("critical_error_rate"), GREEN).otherwise(RED),
         "csat_color": _CSAT_COLORS.label(F.col("avg_csat")),

@@ -31,6 +31,11 @@ def sliced_top_bottom_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicers.sliced_top_and_bottom(read_evaluations(spark, data_dir), read_slicers(spark, data_dir))
 
 
+def sliced_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts of the overview and quality pages, with targets and colours, under every saved filter setting."""
+    return slicers.sliced_charts(read_evaluations(spark, data_dir), read_slicers(spark, data_dir))
+
+
 def agents_below_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many agents miss the score target, overall and by team, supervisor, process and month."""
     return agents.agents_below_target(read_evaluations(spark, data_dir))

@@ -1,68 +1,75 @@
-"""The dashboard under each of its saved filter settings.
+"""The dashboard's cards, agent lists and charts under each of its saved filter settings."""
 
-A slicer may set a date range, a list of teams, a supervisor and a process; what it leaves null or empty
-does not filter. Testing every evaluation against every slicer would be a cross join. Instead a slicer
-becomes one filter per wanted team, with null for "any", and an evaluation looks up the eight ways in
-which a filter could name it. That is an equality join, and only the date range is left to test.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell import policy
-from gradewell.dashboard.measures import CARDS, with_status_colors
-from gradewell.functions.measures import measures, measures_from_totals, totals
+from gradewell.dashboard.measures import CARDS, SCORE_COLORS, with_status_colors
+from gradewell.dashboard.slicing import SLICED_BY, Slicing
+from gradewell.functions import dates
+from gradewell.functions.bands import BLUE, GREEN, PURPLE, QA_CATEGORIES, RED, YELLOW, on_target, qa_category
+from gradewell.functions.measures import TOTALS, measures_from_totals
 from gradewell.operators.filters import non_null
 from gradewell.operators.ordering import first_rows_per_group
-from gradewell.operators.reshape import stack_rows, union_all
-from gradewell.operators.skew import lookup
+from gradewell.operators.reshape import stack_rows
 
-# A filter's `shape` has a bit for each name that it sets, so that a missing name is not mistaken for "any".
-_NAME_BITS = {"team": 1, "supervisor": 2, "process": 4}
-_FILTER_KEY = ("shape", *_NAME_BITS)
+_CHARTED = ("n_evaluations", "avg_qa_score", "avg_csat", "avg_resolution_time", "critical_error_rate")
+_CATEGORY_COLORS = dict(zip(QA_CATEGORIES.labels, (GREEN, BLUE, YELLOW, RED)))
 
 
 def sliced_cards(evaluations: DataFrame, slicers: DataFrame) -> DataFrame:
-    """The indicator cards and their colours for every slicer, also one that matches nothing.
-
-    Evaluations are added up per filter and day first, so slicers that differ only in dates share that work.
-    """
-    filters = _filters(slicers)
-    wanted = lookup(_candidates(evaluations), filters.select(*_FILTER_KEY), _FILTER_KEY, "left_semi")
-    days = wanted.groupBy(*_FILTER_KEY, "eval_date").agg(*totals(*CARDS))
-    matches = union_all([_matches(days, filters), slicers.select("slicer_id")])
-    return with_status_colors(matches.groupBy("slicer_id").agg(*measures_from_totals(*CARDS)))
+    """The indicator cards and their colours for every slicer, also one that matches nothing."""
+    slicing = Slicing(slicers)
+    cards = slicing.match(slicing.reduce(evaluations, CARDS)).groupBy("setting_id").agg(*measures_from_totals(*CARDS))
+    return with_status_colors(slicing.for_each_slicer(cards, "left"))
 
 
 def sliced_top_and_bottom(evaluations: DataFrame, slicers: DataFrame, length: int = policy.LIST_LENGTH) -> DataFrame:
     """The agents with the highest ('top') and lowest ('bottom') mean score under every slicer; ties go by name."""
-    matches = _matches(_candidates(non_null(evaluations, "evaluation_score")), _filters(slicers))
-    agents = matches.groupBy("slicer_id", "agent").agg(*measures("n_evaluations", "avg_qa_score"))
+    slicing, names = Slicing(slicers), ("n_evaluations", "avg_qa_score")
+    matches = slicing.match(slicing.reduce(non_null(evaluations, "evaluation_score"), names, "agent"))
+    agents = matches.groupBy("setting_id", "agent").agg(*measures_from_totals(*names))
     score = F.col("avg_qa_score")
     listed = agents.select("*", stack_rows(["list_name", "sort_key"], [("top", -score), ("bottom", score)]))
-    ranked = first_rows_per_group(listed, ["slicer_id", "list_name"], ["sort_key", "agent"], length, "list_rank")
-    return ranked.select("slicer_id", "list_name", "list_rank", "agent", "n_evaluations", "avg_qa_score")
+    ranked = first_rows_per_group(listed, ["setting_id", "list_name"], ["sort_key", "agent"], length, "list_rank")
+    return slicing.for_each_slicer(ranked.select("setting_id", "list_name", "list_rank", "agent", *names))
 
 
-def _filters(slicers: DataFrame) -> DataFrame:
-    """One row per slicer and distinct wanted team. A list of nothing but nulls matches nothing, so it has no row."""
-    teams = F.array_distinct(F.array_compact("teams"))
-    can_match = F.isnull("teams") | (F.size("teams") == 0) | (F.size(teams) > 0)
-    filters = slicers.where(can_match).withColumn("team", F.explode_outer(teams)).drop("teams")
-    return filters.withColumn("shape", sum(F.isnotnull(name).cast("int") * bit for name, bit in _NAME_BITS.items()))
+def sliced_charts(evaluations: DataFrame, slicers: DataFrame) -> DataFrame:
+    """The points of the seven charts of the overview and quality pages under every slicer, with target and colour.
 
+    A label without a match has no row, and undated evaluations are left out of the charts by month.
+    """
+    slicing = Slicing(slicers)
+    axes = {
+        "by_month": dates.month_start("eval_date"),
+        "by_team": F.col("team"),
+        "by_process": F.col("process"),
+        "by_category": qa_category(F.col("evaluation_score")),
+    }
+    finest = slicing.reduce(evaluations, _CHARTED, *(label.alias(axis) for axis, label in axes.items()))
+    amounts = [name for name in finest.columns if name in TOTALS]
+    labelled = finest.withColumn("by_month", dates.period("by_month"))
+    on_axes = non_null(labelled.unpivot([*SLICED_BY, *amounts], list(axes), "axis", "label"), "label")
+    reduced = on_axes.groupBy(*SLICED_BY, "axis", "label").agg(*measures_from_totals(*amounts))
+    groups = slicing.match(reduced).groupBy("setting_id", "axis", "label").agg(*measures_from_totals(*_CHARTED))
 
-def _candidates(evaluations: DataFrame) -> DataFrame:
-    """Each evaluation once per shape, with the names that the shape leaves out nulled."""
-    keys = [
-        (shape, *(F.col(name) if shape & bit else None for name, bit in _NAME_BITS.items()))
-        for shape in range(2 ** len(_NAME_BITS))
-    ]
-    return evaluations.select(*evaluations.drop(*_NAME_BITS).columns, stack_rows(_FILTER_KEY, keys))
+    shown = ["chart_value", "target", "color"]
+    points = groups.select("*", stack_rows(["chart", "chart_axis", *shown], _charts())).where("chart_axis = axis")
+    return slicing.for_each_slicer(points.select("setting_id", "chart", "label", "n_evaluations", *shown))
 
 
-def _matches(candidates: DataFrame, filters: DataFrame) -> DataFrame:
-    day = F.col("eval_date")
-    not_too_early = F.isnull("date_from") | (day >= F.col("date_from"))
-    not_too_late = F.isnull("date_to") | (day <= F.col("date_to"))
-    return lookup(candidates, filters, _FILTER_KEY, "inner").where(not_too_early & not_too_late)
+def _charts() -> list[tuple[str, str, Column, float | None, Column | str | None]]:
+    """Each chart's name, axis, value, target and colour."""
+    score, rate = F.col("avg_qa_score"), F.col("critical_error_rate")
+    rate_color = F.when(on_target("critical_error_rate"), GREEN).otherwise(RED)
+    category_color = F.coalesce(*(F.when(F.col("label") == label, color) for label, color in _CATEGORY_COLORS.items()))
+    return [
+        ("qa_trend", "by_month", score, policy.SCORE_TARGET, BLUE),
+        ("csat_trend", "by_month", F.col("avg_csat"), policy.CSAT_TARGET, YELLOW),
+        ("resolution_trend", "by_month", F.col("avg_resolution_time"), None, PURPLE),
+        ("qa_by_team", "by_team", score, policy.SCORE_TARGET, SCORE_COLORS.label(score)),
+        ("qa_by_process", "by_process", score, None, None),
+        ("errors_by_process", "by_process", rate, policy.CRITICAL_RATE_LIMIT, rate_color),
+        ("qa_categories", "by_category", F.col("n_evaluations").cast("double"), None, category_color),
+    ]

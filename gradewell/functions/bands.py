@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from gradewell import policy
 from gradewell.functions.reuse import built_once
 
-# The dashboard's status colours.
+# The dashboard's colours.
 GREEN = "#2ecc71"
 YELLOW = "#f39c12"
 RED = "#e74c3c"
+BLUE = "#3498db"
+PURPLE = "#9b59b6"
 
 
 @dataclass(frozen=True)

@@ -7,29 +7,36 @@ aggregate `totals` first and finish with `measures_from_totals`.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradewell import policy
 from gradewell.functions import exact
 from gradewell.functions.reuse import built_once
 
 HEADLINE = ("n_evaluations", "avg_qa_score", "pass_rate", "critical_error_rate", "avg_csat", "avg_resolution_time")
 
-_TOTALS: dict[str, Callable[[], Column]] = {
-    "n_evaluations": lambda: F.count("*"),
-    "n_passed": lambda: F.count_if(F.col("status") == "Pass"),
-    "n_not_passed": lambda: F.count_if(~F.col("status").eqNullSafe("Pass")),
-    "critical_errors": lambda: F.count_if(F.col("critical_error") == "Yes"),
-    "score_micros": lambda: F.sum(exact.micros("evaluation_score")),
-    "score_count": lambda: F.count("evaluation_score"),
-    "csat_micros": lambda: F.sum(exact.micros("customer_satisfaction")),
-    "csat_count": lambda: F.count("customer_satisfaction"),
-    "time_micros": lambda: F.sum(exact.micros("resolution_time_min")),
-    "time_count": lambda: F.count("resolution_time_min"),
-    "errors_micros": lambda: F.sum(exact.micros("errors")),
-    "errors_count": lambda: F.count("errors"),
-    "errors_sum": lambda: F.try_sum("errors"),
+# The totals: the evaluations that each count takes in, and the values that each sum adds up.
+_COUNTS: dict[str, Callable[[], Column]] = {
+    "n_evaluations": lambda: F.lit(True),
+    "n_passed": lambda: F.col("status").eqNullSafe("Pass"),
+    "n_not_passed": lambda: ~F.col("status").eqNullSafe("Pass"),
+    "n_failed": lambda: F.col("status").eqNullSafe("Fail"),
+    "n_below_target": lambda: F.coalesce(F.col("evaluation_score") < policy.SCORE_TARGET, F.lit(False)),
+    "critical_errors": lambda: F.col("critical_error").eqNullSafe("Yes"),
+    "score_count": lambda: F.isnotnull("evaluation_score"),
+    "csat_count": lambda: F.isnotnull("customer_satisfaction"),
+    "time_count": lambda: F.isnotnull("resolution_time_min"),
+    "errors_count": lambda: F.isnotnull("errors"),
 }
+_SUMS: dict[str, Callable[[], Column]] = {
+    "score_micros": lambda: exact.micros("evaluation_score"),
+    "csat_micros": lambda: exact.micros("customer_satisfaction"),
+    "time_micros": lambda: exact.micros("resolution_time_min"),
+    "errors_micros": lambda: exact.micros("errors"),
+    "errors_sum": lambda: F.col("errors"),
+}
+TOTALS = (*_COUNTS, *_SUMS)
 
 _DERIVED = {
     "total_errors": (exact.whole_sum, ("errors_sum", "errors_micros")),
@@ -46,9 +53,11 @@ _DERIVED = {
 @built_once
 def _measure(name: str, decimals: int | None, from_totals: bool) -> Column:
     def total(part: str) -> Column:
-        return F.try_sum(part) if from_totals else _TOTALS[part]()
+        if part in _SUMS:
+            return F.try_sum(part if from_totals else _SUMS[part]())
+        return F.coalesce(F.sum(part), F.lit(0)) if from_totals else F.count_if(_COUNTS[part]())
 
-    if name in _TOTALS:
+    if name in TOTALS:
         return total(name).alias(name)
     derive, parts = _DERIVED[name]
     return derive(*map(total, parts), decimals).alias(name)
@@ -68,3 +77,20 @@ def totals(*names: str) -> list[Column]:
 def measures_from_totals(*names: str, decimals: int | None = None) -> list[Column]:
     """Aggregates of the named measures over rows of `totals`."""
     return [_measure(name, decimals, from_totals=True) for name in names]
+
+
+def holds_totals(rows: DataFrame) -> bool:
+    """Whether rows are totals of groups rather than single evaluations."""
+    return "n_evaluations" in rows.columns
+
+
+def measures_of(rows: DataFrame, *names: str, decimals: int | None = None) -> list[Column]:
+    """`measures` or `measures_from_totals`, whichever suits the rows."""
+    return [_measure(name, decimals, from_totals=holds_totals(rows)) for name in names]
+
+
+@built_once
+def totals_of_one() -> tuple[Column, ...]:
+    """All `TOTALS` of a single evaluation."""
+    counts = (counts_in().cast("long").alias(name) for name, counts_in in _COUNTS.items())
+    return (*counts, *(value().alias(name) for name, value in _SUMS.items()))

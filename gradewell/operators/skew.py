@@ -14,6 +14,9 @@ MIN_PIECE_ROWS = 100_000
 
 PIECES = "_pieces"
 
+# 64 MB, which drop most rows without a match for up to 300 million keys.
+BITMAP_BITS = 2**29
+
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
@@ -54,6 +57,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return _join(salted.drop(PIECES), copied.drop(PIECES).hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few of many wide `rows` that have one of the `keys`, a stored or checkpointed table of key columns.
+
+    Keys that are too many to be broadcast are first sent as a bitmap of their hashes, so that most rows without a
+    match are dropped before the shuffle. The bitmap has a fixed size, and a full one merely drops nothing.
+    """
+    if sizing.is_small(keys):
+        return _join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    position = F.pmod(F.xxhash64(*keys.columns), F.lit(BITMAP_BITS)) + 1
+    block, bit = F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
+    bitmap = keys.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = (block == F.col("_block")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return lookup(rows.join(F.broadcast(checkpoint(bitmap)), is_set, "left_semi"), keys, keys.columns, "left_semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

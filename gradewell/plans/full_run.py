@@ -10,24 +10,23 @@ from pyspark.sql import functions as F
 from gradewell.analysis import agents, charts, trends
 from gradewell.cleaning.steps import clean
 from gradewell.models.satisfaction import trend_line
-from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import side_by_side
 from gradewell.plans import intake
 from gradewell.plans.summary import QUALITY_TABLE, SUMMARY_TABLES, write_executive_report
 from gradewell.quality.profile import SCORE_METRIC
+from gradewell.reports.views import Views
 from gradewell.session import concurrently
-from gradewell.sources.csv_exports import read_export_lines
 from gradewell.storage.releases import Release, publish
 
 logger = logging.getLogger(__name__)
 
-# Tables that need the valid rows themselves. The other chart tables are cut from the summary tables.
-_DETAIL_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "daily_trend": trends.daily_trend,
-    "weekly_trend": trends.weekly_trend,
-    "chart_score_vs_csat_points": charts.scatter_sample,
-    "chart_score_vs_csat_line": trend_line,
-    "chart_error_distribution": charts.error_histogram,
+# Further tables of the valid rows. The other chart tables are cut from the summary tables.
+_DETAIL_TABLES: dict[str, Callable[[Views], DataFrame]] = {
+    "daily_trend": lambda views: trends.daily_trend(views["process_totals"]),
+    "weekly_trend": lambda views: trends.weekly_trend(views["process_totals"]),
+    "chart_score_vs_csat_points": lambda views: charts.scatter_sample(views.valid),
+    "chart_score_vs_csat_line": lambda views: trend_line(views.valid),
+    "chart_error_distribution": lambda views: charts.error_histogram(views.valid),
 }
 
 _RUN_SUMMARY = (
@@ -40,44 +39,40 @@ _RUN_SUMMARY = (
 def run_full_analysis(spark: SparkSession, exports: str, output: str) -> Release:
     """Read, profile, clean and analyse the CSV exports, and publish everything as one release.
 
-    It holds the typed and the rejected lines, the quality report, the clean table `evaluations`, the eight
-    summary tables, the daily and weekly trend, the `chart_*` tables, the executive report and `run_summary`.
+    It holds the typed and the rejected lines, the unread files, the quality report, the clean table `evaluations`,
+    the eight summary tables, the daily and weekly trend, the `chart_*` tables, the executive report and `run_summary`.
     Each step reads what the one before it wrote, so nothing is computed twice.
     """
-    lines = read_export_lines(spark, exports, own_output=output)
     with publish(spark, output) as draft:
         logger.info("reading %s", exports)
-        raw = intake.write_intake(draft, lines)
+        raw = intake.write_intake(draft, exports, seq_offset=0)
 
         logger.info("profiling and cleaning")
         quality, evaluations = concurrently(
             spark, lambda: intake.write_quality_report(draft, raw), lambda: draft.write("evaluations", clean(raw))
         )
-        valid = valid_rows(evaluations)
+        views = Views(evaluations, shared=True)
 
         logger.info("writing the summary tables")
-        builders = {name: partial(build, valid) for name, build in (SUMMARY_TABLES | _DETAIL_TABLES).items()}
+        builders = {name: partial(build, views) for name, build in (SUMMARY_TABLES | _DETAIL_TABLES).items()}
         draft.write_all({**builders, QUALITY_TABLE: lambda: quality})
 
         logger.info("writing the chart tables and the executive report")
         concurrently(
             spark,
             lambda: draft.write_all(_summary_charts(draft)),
-            lambda: write_executive_report(draft, valid, draft.read),
+            lambda: write_executive_report(draft, views, draft.read),
         )
         draft.write("run_summary", _run_summary(draft))
     return draft
 
 
 def _summary_charts(release: Release) -> dict[str, Callable[[], DataFrame]]:
-    def against_target(table: str, indicator: str, *labels: str) -> Callable[[], DataFrame]:
-        return lambda: charts.against_target(release.read(table), indicator, *labels)
-
     return {
-        "chart_score_trend": against_target("Monthly Trend", "avg_qa_score", "period", "month_name"),
-        "chart_csat_trend": against_target("Monthly Trend", "avg_csat", "period", "month_name"),
-        "chart_score_by_team": against_target("Team Analysis", "avg_qa_score", "team"),
-        "chart_critical_rate_by_process": against_target("Process Analysis", "critical_error_rate", "process"),
+        "chart_score_trend": lambda: charts.SCORE_TREND.rows(release.read("Monthly Trend")),
+        "chart_csat_trend": lambda: charts.CSAT_TREND.rows(release.read("Monthly Trend")),
+        "chart_score_by_team": lambda: charts.SCORE_BY_TEAM.rows(release.read("Team Analysis")),
+        "chart_critical_rate_by_process": lambda: charts.ERRORS_BY_PROCESS.rows(release.read("Process Analysis")),
         "chart_top_and_bottom_agents": lambda: agents.leaderboard_ends(
             release.read("Agent Analysis").where("eligible_for_ranking")
         ),

@@ -1,8 +1,9 @@
 """Jobs that take deliveries in: reading CSV exports, reporting on their quality, gating and cleaning them."""
 
 import logging
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell import policy
@@ -16,28 +17,38 @@ from gradewell.storage.releases import Draft, Release, publish
 logger = logging.getLogger(__name__)
 
 
-def raw_from_lines(lines: DataFrame) -> DataFrame:
-    """Accepted CSV lines as rows of the raw table: a line's id is its `ingest_seq`, and a file is one upload."""
+def raw_from_lines(lines: DataFrame, seq_offset: int) -> DataFrame:
+    """Accepted CSV lines as rows of the raw table, numbered on from `seq_offset`. Each file is one upload."""
+    offset = F.lit(seq_offset).cast("long")
     return csv_exports.parse_records(lines).select(
-        F.col("line_id").alias("ingest_seq"),
-        F.xxhash64("file_name").alias("batch_id"),
+        (offset + F.col("line_id")).alias("ingest_seq"),
+        F.xxhash64(offset, "file_name").alias("batch_id"),
         F.current_timestamp().alias("received_at"),
         *EVALUATION_COLUMNS,
     )
 
 
-def write_intake(draft: Draft, lines: DataFrame) -> DataFrame:
-    """Write `evaluations_raw` and the quarantine `rejected_lines`, and return the former."""
+def write_intake(draft: Draft, exports: str, seq_offset: int) -> DataFrame:
+    """Write `evaluations_raw`, the quarantine `rejected_lines` and the list of `unread_files`; return the first."""
+    lines = csv_exports.read_export_lines(draft.spark, exports, own_output=draft.output)
     draft.write_all(
-        {"evaluations_raw": lambda: raw_from_lines(lines), "rejected_lines": lambda: csv_exports.rejected_lines(lines)}
+        {
+            "evaluations_raw": lambda: raw_from_lines(lines, seq_offset),
+            "rejected_lines": lambda: csv_exports.rejected_lines(lines),
+            "unread_files": lambda: csv_exports.unread_files(draft.spark, exports, own_output=draft.output),
+        }
     )
     return draft.read("evaluations_raw")
 
 
-def ingest_exports(lines: DataFrame, output: str) -> Release:
-    """Publish CSV lines as the typed table `evaluations_raw`, and broken ones as `rejected_lines`."""
-    with publish(lines.sparkSession, output) as draft:
-        write_intake(draft, lines)
+def ingest_exports(spark: SparkSession, exports: str, output: str, seq_offset: int | None = None) -> Release:
+    """Publish a delivery as the typed table `evaluations_raw`, with its `rejected_lines` and `unread_files`.
+
+    A row's `ingest_seq` is its line's id plus `seq_offset`. By default that is the clock in nanoseconds, which runs
+    faster than lines are read, so a later delivery sorts after all earlier ones and shares no upload with them.
+    """
+    with publish(spark, output) as draft:
+        write_intake(draft, exports, time.time_ns() if seq_offset is None else seq_offset)
     return draft
 
 

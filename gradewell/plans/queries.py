@@ -3,18 +3,31 @@
 Each publishes into a new folder under `spark.checkpoint.dir` and returns its main table as written.
 """
 
+from datetime import datetime
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewell.analysis.charts import CHARTS
 from gradewell.analysis.executive import KEY_FACTS
 from gradewell.operators.filters import non_null
-from gradewell.plans import dashboard_model, full_run, intake, monthly_summary, risk_model, sql_table, summary, updates
+from gradewell.operators.reshape import union_all
+from gradewell.plans import (
+    clean_refresh,
+    dashboard_model,
+    exports,
+    full_run,
+    intake,
+    monthly_summary,
+    risk_model,
+    sql_table,
+    summary,
+    updates,
+)
 from gradewell.plans.workbook import export_workbook
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
 from gradewell.schema import EVALUATION_COLUMNS, STORED_COLUMNS
-from gradewell.sources.csv_exports import read_export_lines
 from gradewell.sources.tables import read_as_written, read_evaluations, read_raw, read_updates, read_valid
 from gradewell.storage.scratch import new_folder
 
@@ -26,7 +39,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports into typed rows, setting broken lines aside."""
-    release = intake.ingest_exports(read_export_lines(spark, data_dir), new_folder(spark, "intake"))
+    release = intake.ingest_exports(spark, data_dir, new_folder(spark, "intake"), seq_offset=0)
     return release.read("evaluations_raw").select(F.col("ingest_seq").alias("line_id"), *EVALUATION_COLUMNS)
 
 
@@ -46,6 +59,15 @@ def clean_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.publish_clean(read_raw(spark, data_dir), new_folder(spark, "clean")).read("evaluations")
 
 
+def refresh_clean_dataset(
+    spark: SparkSession, data_dir: str, cutoff: datetime = clean_refresh.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Store the clean table as of a cutoff and refresh it from the later rows; returns what became of each id."""
+    raw, is_early = read_raw(spark, data_dir), F.col("received_at") < cutoff
+    output = clean_refresh.start_clean_table(raw.where(is_early), new_folder(spark, "refreshed")).output
+    return clean_refresh.refresh_clean_table(raw.where(~is_early), output).read("changes")
+
+
 def invalid_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the evaluations that fail validation for review; returns which they are, and why."""
     release = intake.publish_invalid_rows(read_raw(spark, data_dir), new_folder(spark, "invalid"))
@@ -68,6 +90,13 @@ def load_evaluations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_table.load_table(spark, data_dir, new_folder(spark, "table"), _table_of(data_dir)).read("load_check")
 
 
+def build_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load stored and newly cleaned evaluations as one table; returns its rows by calendar and category."""
+    table = _table_of(data_dir, sql_table.HISTORY_TABLE)
+    release = sql_table.load_history(spark, data_dir, data_dir, new_folder(spark, "history"), table)
+    return sql_table.calendar_breakdown(release.read("evaluations"))
+
+
 def sql_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fifteen standard reports against the loaded table; returns the size of each."""
     release = sql_table.run_report_pack(_loaded(spark, data_dir), new_folder(spark, "reports"))
@@ -85,6 +114,17 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.read("indicators").drop("target", "unit")
 
 
+def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reporting table with its derived columns as CSV; returns it as read back from those files."""
+    return exports.read_csv_export(exports.export_csv(read_evaluations(spark, data_dir), new_folder(spark, "csv")))
+
+
+def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rows behind the trend and bar charts; returns each point with its value, target and colour."""
+    release = exports.export_charts(read_valid(spark, data_dir), new_folder(spark, "charts"))
+    return union_all(release.read(chart.name) for chart in CHARTS)
+
+
 def dashboard_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard's tables; returns the daily series over the whole calendar."""
     evaluations = read_as_written(spark, data_dir, "evaluations")
@@ -123,9 +163,9 @@ def critical_error_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.read("risks").drop("baseline_risk")
 
 
-def _table_of(data_dir: str) -> str:
+def _table_of(data_dir: str, table: str = sql_table.DEFAULT_TABLE) -> str:
     """A catalog name of the data folder's own, so that a one-off run never replaces the shared table."""
-    return f"{sql_table.DEFAULT_TABLE}_{sha256(str(data_dir).encode()).hexdigest()[:12]}"
+    return f"{table}_{sha256(str(data_dir).encode()).hexdigest()[:12]}"
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:

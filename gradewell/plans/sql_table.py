@@ -9,18 +9,24 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewell.cleaning.steps import clean, derived_columns
 from gradewell.errors import ConflictError, ReconciliationError
 from gradewell.functions import dates
+from gradewell.functions.measures import measures
 from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import union_all
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
-from gradewell.sources.tables import read_evaluations, table_paths
+from gradewell.reports.views import Views
+from gradewell.schema import DERIVED_COLUMNS, STORED_COLUMNS
+from gradewell.sources.tables import read_evaluations, read_raw, table_paths
 from gradewell.storage import files
 from gradewell.storage.releases import Release, current_release, publish
+from gradewell.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TABLE = "evaluations"
+HISTORY_TABLE = "evaluation_history"
 
 # From few values to many: each column then has long runs, and Parquet's statistics can skip by any of them.
 _SORT_ORDER = ("period", "data_valid", "status", "process", "team", "agent", "eval_date", "evaluation_id")
@@ -37,22 +43,48 @@ _using_catalog = threading.Lock()
 def load_table(spark: SparkSession, source: str, output: str, table: str = DEFAULT_TABLE) -> Release:
     """Copy the clean table into `output`, laid out for selective reads, and register it under a name.
 
-    The copy has a folder per month in the added column `period`. The name moves to it only after its
-    `load_check` agrees with the source, so a failed load leaves the old table in place.
+    The copy has the eight derived columns, and a folder per month in the added column `period`. The name moves to
+    it only after its `load_check` agrees with the source, so a failed load leaves the old table in place.
     """
-    evaluations = read_evaluations(spark, source)
-    version = _source_version(spark, source)
+    return _load(read_evaluations(spark, source), _source_version(spark, source), output, table)
+
+
+def load_history(spark: SparkSession, stored: str, raw: str, output: str, table: str = HISTORY_TABLE) -> Release:
+    """Load one table of all years: the stored evaluations as they are, and the cleaned raw ones with other ids.
+
+    A null id matches nothing, so such rows come from both. Layout and checks are those of `load_table`.
+    """
+    evaluations, delivered = read_evaluations(spark, stored), read_raw(spark, raw)
+    added = clean(delivered).join(evaluations.select("evaluation_id"), "evaluation_id", "left_anti")
+    version = _source_version(spark, stored) + _source_version(spark, raw, "evaluations_raw")
+    return _load(evaluations.unionByName(stage(added.select(*STORED_COLUMNS))), version, output, table)
+
+
+def calendar_breakdown(loaded: DataFrame) -> DataFrame:
+    """The rows of a loaded table, with their passes, critical errors and satisfaction, by calendar and category."""
+    return loaded.groupBy("eval_year", "eval_month", "month_name", "eval_week", "day_of_week", "qa_category").agg(
+        F.count("*").alias("n_evaluations"),
+        F.count_if("data_valid").alias("valid_rows"),
+        F.sum("pass_flag").alias("passes"),
+        F.sum("critical_error_flag").alias("critical_errors"),
+        *measures("avg_csat"),
+    )
+
+
+def _load(evaluations: DataFrame, version: str, output: str, table: str) -> Release:
+    spark = evaluations.sparkSession
     with _using_catalog:
         _require_replaceable(spark, table)
 
     dated = evaluations.withColumn("period", dates.period("eval_date"))
-    arranged = dated.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
+    in_order = dated.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
+    arranged = in_order.select(*STORED_COLUMNS, *derived_columns(), "period")
     with publish(spark, output) as draft:
         loaded = draft.write("evaluations", arranged, partition_by=["period"], options=_BLOOM_FILTER)
         check = draft.write("load_check", load_check(loaded))
         n_loaded, n_expected = check.agg(F.sum("valid_rows")).first()[0] or 0, valid_rows(evaluations).count()
         if n_loaded != n_expected:
-            raise ReconciliationError(f"{n_loaded} valid rows were loaded, but {source} has {n_expected}")
+            raise ReconciliationError(f"{n_loaded} valid rows were loaded, but the source has {n_expected}")
         draft.write_document(_SOURCE_DOCUMENT, version)
     with _using_catalog:
         _register(draft, table, version)
@@ -93,8 +125,9 @@ def run_report_pack(evaluations: DataFrame, output: str, reports: Mapping[str, s
     """Run reports, given as SQL text by name, and publish each result. The default is the fifteen standard ones."""
     if reports is None:
         reports = {name: sql_text(name) for name in STANDARD_REPORTS}
+    views = Views(evaluations, shared=True)
     with publish(evaluations.sparkSession, output) as draft:
-        draft.write_all({name: partial(run_sql, statement, evaluations) for name, statement in reports.items()})
+        draft.write_all({name: partial(run_sql, statement, views) for name, statement in reports.items()})
     return draft
 
 
@@ -108,9 +141,10 @@ def report_sizes(release: Release, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _source_version(spark: SparkSession, source: str) -> str:
-    signatures = [files.signature(spark, path) for path in table_paths(spark, source, "evaluations")]
-    return sha256("\n".join(signatures).encode()).hexdigest()
+def _source_version(spark: SparkSession, source: str, name: str = "evaluations") -> str:
+    """A text that changes with the source's files and with the columns that a load adds."""
+    signatures = [files.signature(spark, path) for path in table_paths(spark, source, name, with_deltas=True)]
+    return sha256("\n".join([*signatures, *DERIVED_COLUMNS]).encode()).hexdigest()
 
 
 def _properties(spark: SparkSession, table: str) -> dict[str, str]:

@@ -9,39 +9,39 @@ from pyspark.sql import functions as F
 from gradewell.analysis import agents, correlation, executive, kpis, teams
 from gradewell.cleaning.steps import clean
 from gradewell.functions import exact
-from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import union_all
 from gradewell.quality.profile import quality_report, with_run_time
 from gradewell.reports.runner import run_report
-from gradewell.schema import STORED_COLUMNS
+from gradewell.reports.views import Views
 from gradewell.session import concurrently
 from gradewell.storage.releases import Draft, Release, publish
-from gradewell.storage.scratch import stage
 
 QUALITY_TABLE = "Data Quality"
 
-# The other seven tables of the summary workbook, each made from the valid clean rows.
-SUMMARY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "KPIs": kpis.scorecard,
-    "Team Analysis": teams.team_performance,
+# The other seven tables of the summary workbook. Only the correlations need the valid rows themselves.
+SUMMARY_TABLES: dict[str, Callable[[Views], DataFrame]] = {
+    "KPIs": lambda views: kpis.scorecard(views["process_totals"]),
+    "Team Analysis": lambda views: teams.team_performance(views["agent_totals"]),
     "Process Analysis": partial(run_report, "process_risk"),
-    "Agent Analysis": agents.agent_performance,
+    "Agent Analysis": lambda views: agents.agent_performance(views["agent_totals"]),
     "Monthly Trend": partial(run_report, "monthly_trend"),
-    "Correlations": correlation.correlation_findings,
-    "QA Categories": kpis.category_distribution,
+    "Correlations": lambda views: correlation.correlation_findings(views.valid),
+    "QA Categories": lambda views: kpis.category_distribution(views["process_totals"]),
 }
 
 
 def export_summary(raw: DataFrame, output: str) -> Release:
     """Clean the raw evaluations and publish the eight tables of the summary workbook."""
-    spark = raw.sparkSession
-    with publish(spark, output) as draft:
-        valid, _ = concurrently(
-            spark,
-            lambda: _staged_valid_rows(raw),
-            lambda: draft.write(QUALITY_TABLE, with_run_time(quality_report(raw))),
-        )
-        draft.write_all({name: partial(build, valid) for name, build in SUMMARY_TABLES.items()})
+
+    def write_analysis() -> None:
+        views = Views(clean(raw), shared=True)
+        draft.write_all({name: partial(build, views) for name, build in SUMMARY_TABLES.items()})
+
+    def write_quality() -> None:
+        draft.write(QUALITY_TABLE, with_run_time(quality_report(raw)))
+
+    with publish(raw.sparkSession, output) as draft:
+        concurrently(raw.sparkSession, write_analysis, write_quality)
     return draft
 
 
@@ -62,10 +62,10 @@ def control_totals(release: Release) -> DataFrame:
     return union_all(map(totals_of, [QUALITY_TABLE, *SUMMARY_TABLES]))
 
 
-def write_executive_report(draft: Draft, valid: DataFrame, summary_table: Callable[[str], DataFrame]) -> DataFrame:
+def write_executive_report(draft: Draft, views: Views, summary_table: Callable[[str], DataFrame]) -> DataFrame:
     """Write `executive_facts` and `executive_report.txt` from the summary tables, and return the facts."""
     facts = executive.executive_facts(
-        headline=kpis.headline(valid),
+        headline=kpis.headline(views["process_totals"]),
         teams=summary_table("Team Analysis"),
         processes=summary_table("Process Analysis"),
         agents=summary_table("Agent Analysis"),
@@ -79,11 +79,8 @@ def write_executive_report(draft: Draft, valid: DataFrame, summary_table: Callab
 
 def report_to_executives(raw: DataFrame, output: str) -> Release:
     """Clean the raw evaluations and publish the executive report, as a row of facts and as text."""
-    valid = _staged_valid_rows(raw)
+    views = Views(clean(raw), shared=True)
+    tables = concurrently(raw.sparkSession, *(partial(build, views) for build in SUMMARY_TABLES.values()))
     with publish(raw.sparkSession, output) as draft:
-        write_executive_report(draft, valid, lambda name: SUMMARY_TABLES[name](valid))
+        write_executive_report(draft, views, dict(zip(SUMMARY_TABLES, tables)).get)
     return draft
-
-
-def _staged_valid_rows(raw: DataFrame) -> DataFrame:
-    return stage(valid_rows(clean(raw)).select(*STORED_COLUMNS).drop("evaluation_id"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gradewell import policy
 from gradewell.functions import rules
+from gradewell.operators.reshape import union_all
+from gradewell.quality.duplicates import repeated_ids, repeated_versions
 from gradewell.quality.profile import QUALITY_LABELS, quality_score
 from gradewell.schema import EVALUATION_COLUMNS
 from gradewell.sources import csv_exports
@@ -12,28 +14,30 @@ from gradewell.sources import csv_exports
 
 def score_uploads(raw: DataFrame, minimum: float = policy.MIN_UPLOAD_QUALITY) -> DataFrame:
     """Each upload's issues, data quality score and label, and whether it is good enough to be published."""
-    versions = raw.groupBy("batch_id", *EVALUATION_COLUMNS).agg(F.count("*").alias("copies"))
-    copies = F.col("copies")
     issues_per_row = rules.missing_cells() + rules.count_true(rules.violations().values())
+    flaws = raw.select("batch_id", F.lit(1).alias("n_rows"), issues_per_row.alias("issues"))
+    repeats = repeated_versions(raw, repeated_ids(raw), "batch_id").selectExpr("batch_id", "copies - 1 AS issues")
     score = F.col("quality_score")
     return (
-        versions.groupBy("batch_id")
-        .agg(F.sum(copies).alias("n_rows"), F.sum(copies - 1 + copies * issues_per_row).alias("issues"))
+        union_all([flaws, repeats])
+        .groupBy("batch_id")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("issues").alias("issues"))
         .withColumn("quality_score", quality_score(F.col("issues"), F.col("n_rows")))
         .withColumns({"quality_label": QUALITY_LABELS.label(score), "published": score >= minimum})
     )
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Account for every line of every CSV file as skipped, rejected or accepted."""
+def audit_files(lines: DataFrame, unread_files: DataFrame) -> DataFrame:
+    """Account for every line of every CSV file as skipped, rejected or accepted. An unread CSV file has no lines."""
+    unread = unread_files.where(F.col("reason") != csv_exports.NOT_CSV).select("file_name")
     kind = F.col("kind")
     accepted, rejected = kind == csv_exports.RECORD, kind.isin(*csv_exports.REJECTED)
     return (
-        csv_exports.classify_lines(lines)
+        union_all([csv_exports.classify_lines(lines), unread])
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.bool_or((kind == csv_exports.HEADER) & (F.col("line_no") == 1)).alias("has_header"),
+            F.count(kind).alias("n_lines"),
+            F.bool_or(kind.eqNullSafe(csv_exports.HEADER) & (F.col("line_no") == 1)).alias("has_header"),
             F.count_if(kind.isin(*csv_exports.SKIPPED)).alias("skipped_lines"),
             F.count_if(rejected).alias("rejected_lines"),
             F.count_if(accepted).alias("accepted_lines"),

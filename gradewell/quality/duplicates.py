@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.operators.skew import lookup
+from gradewell.operators.reshape import side_by_side
+from gradewell.operators.skew import matching_rows
 from gradewell.schema import EVALUATION_COLUMNS
 from gradewell.storage.scratch import checkpoint
 
@@ -13,20 +14,37 @@ def _differs(column: str) -> Column:
     return partly_null | (F.min(column) != F.max(column))
 
 
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ids that several rows have, found on that column alone, each with its `count`. Null is one id."""
+    return checkpoint(raw.groupBy("evaluation_id").count().where(F.col("count") > 1))
+
+
+def repeated_versions(raw: DataFrame, ids: DataFrame, *within: str) -> DataFrame:
+    """The distinct rows of the `repeated_ids`, with their `copies`. No other row is shuffled, as none has a copy."""
+    suspects = matching_rows(raw, ids.select("evaluation_id"))
+    versions = suspects.groupBy(*within, *EVALUATION_COLUMNS)
+    return versions.agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first_seq"))
+
+
+def duplicate_counts(raw: DataFrame) -> DataFrame:
+    """One row: `duplicate_ids` are rows beyond the first of an id, `full_duplicates` beyond the first of equal rows."""
+
+    def beyond_the_first(groups: DataFrame, size: str, name: str) -> DataFrame:
+        return groups.agg(F.coalesce(F.sum(F.col(size) - 1), F.lit(0)).alias(name))
+
+    ids = repeated_ids(raw)
+    in_full = beyond_the_first(repeated_versions(raw, ids), "copies", "full_duplicates")
+    return side_by_side(in_full, beyond_the_first(ids, "count", "duplicate_ids"))
+
+
 def duplicate_id_conflicts(raw: DataFrame) -> DataFrame:
     """Ids with several rows: how many versions they have, which row is kept, and the columns that differ.
 
-    Pure copies have one version and no differing column. The repeated ids are found first, on that column
-    alone, so that only their few rows are compared. A column differs if its lowest and highest value do;
+    Pure copies have one version and no differing column. A column differs if its lowest and highest value do;
     even an id with millions of rows is judged without comparing pairs or gathering them.
     """
     key = "evaluation_id"
-    repeated = checkpoint(raw.groupBy(key).count().where(F.col("count") > 1).select(key))
-    versions = (
-        lookup(raw, repeated, [key], "left_semi")
-        .groupBy(*EVALUATION_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first_seq"))
-    )
+    versions = repeated_versions(raw, repeated_ids(raw))
     differing = [F.when(_differs(column), column) for column in EVALUATION_COLUMNS if column != key]
     return versions.groupBy(key).agg(
         F.sum("copies").alias("n_rows"),

@@ -12,6 +12,7 @@ from gradewell.functions import exact, rules
 from gradewell.functions.bands import Bands
 from gradewell.functions.dates import parse_day
 from gradewell.operators.reshape import side_by_side, stack_rows
+from gradewell.quality.duplicates import duplicate_counts
 from gradewell.schema import EVALUATION_COLUMNS
 
 SCORE_METRIC = "DATA QUALITY SCORE (%)"
@@ -43,24 +44,17 @@ def quality_score(issues: Column, n_rows: Column) -> Column:
 
 def profile(raw: DataFrame) -> DataFrame:
     """One row with all counts of the quality report, the range of valid dates, and the score with its label."""
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
-
-    counts = {"n_rows": rows_where(F.lit(True)), "full_duplicates": rows_where(F.lit(True)) - F.count("*")}
-    counts |= {f"missing_{column}": rows_where(F.isnull(column)) for column in EVALUATION_COLUMNS}
-    counts |= {f"invalid_{column}": rows_where(violated) for column, violated in rules.violations().items()}
+    counts = {"n_rows": F.count("*")}
+    counts |= {f"missing_{column}": F.count_if(F.isnull(column)) for column in EVALUATION_COLUMNS}
+    counts |= {f"invalid_{column}": F.count_if(violated) for column, violated in rules.violations().items()}
     counts |= {"first_date": F.min(parse_day("eval_date")), "last_date": F.max(parse_day("eval_date"))}
-
-    versions = raw.groupBy(*EVALUATION_COLUMNS).agg(F.count("*").alias("copies"))
-    cells = versions.agg(*(count.alias(name) for name, count in counts.items()))
-    ids = raw.select("evaluation_id").distinct().agg(F.count("*").alias("n_ids"))
+    cells = raw.agg(*(count.alias(name) for name, count in counts.items()))
 
     missing = reduce(operator.add, (F.col(f"missing_{column}") for column in EVALUATION_COLUMNS))
     invalid = reduce(operator.add, (F.col(f"invalid_{column}") for column in _VALIDATION_METRICS))
     return (
-        side_by_side(cells, ids)
-        .withColumns({"duplicate_ids": F.col("n_rows") - F.col("n_ids"), "missing_cells": missing})
+        side_by_side(cells, duplicate_counts(raw))
+        .withColumn("missing_cells", missing)
         .withColumn("issues", F.col("full_duplicates") + F.col("missing_cells") + invalid)
         .withColumn("quality_score", quality_score(F.col("issues"), F.col("n_rows")))
         .withColumn("quality_label", QUALITY_LABELS.label(F.col("quality_score")))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradewell.quality import deliveries, duplicates, profile
-from gradewell.sources.csv_exports import read_export_lines
+from gradewell.quality import deliveries, duplicates, headers, profile
+from gradewell.sources.csv_exports import read_export_lines, unread_files
 from gradewell.sources.tables import read_raw
 
 
@@ -41,4 +41,9 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each delivered CSV file, so that broken files can be sent back."""
-    return deliveries.audit_files(read_export_lines(spark, data_dir))
+    return deliveries.audit_files(read_export_lines(spark, data_dir), unread_files(spark, data_dir))
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header of the delivered CSV files against the declared one, with the lines that it affects."""
+    return headers.check_headers(read_export_lines(spark, data_dir))

@@ -14,8 +14,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewell import policy
-from gradewell.operators.filters import valid_rows
-from gradewell.reports.views import VIEWS
+from gradewell.reports.views import VIEWS, Views
 
 STANDARD_REPORTS = (
     "kpi_overview",
@@ -51,30 +50,38 @@ def sql_text(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def run_report(name: str, evaluations: DataFrame) -> DataFrame:
+def run_report(name: str, evaluations: DataFrame | Views) -> DataFrame:
     """Run one of the `STANDARD_REPORTS`."""
     return run_sql(sql_text(name), evaluations)
 
 
-def run_sql(statement: str, evaluations: DataFrame) -> DataFrame:
-    """Run a query with `evaluations` standing for the given rows.
+def run_sql(statement: str, evaluations: DataFrame | Views) -> DataFrame:
+    """Run a query with `evaluations` standing for the given rows, or for those of views that statements share.
 
     The names are bound for this statement only, so that they hide no table of the session and statements
     can run side by side. That also makes anything but a query a syntax error. A view is computed only if
-    the statement mentions it.
+    the statement reads it as a table.
     """
-    spark = evaluations.sparkSession
+    views = evaluations if isinstance(evaluations, Views) else Views(evaluations)
+    spark = views.evaluations.sparkSession
     _define_functions(spark)
-    words = set(re.findall(r"\w+", re.sub(_QUOTED_OR_COMMENT, " ", statement).lower()))
-    tables = {"evaluations": evaluations}
-    tables |= {name: view(valid_rows(evaluations)) for name, view in VIEWS.items() if name in words}
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     without_semicolon = re.sub(f"({_QUOTED_OR_COMMENT})|;", lambda match: match[1] or " ", statement)
+    read = _tables_read(spark, without_semicolon)
+    tables = {"evaluations": views.evaluations} | {name: views[name] for name in VIEWS if name in read}
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = without_semicolon.replace("{", "{{").replace("}", "}}")
+    words = set(re.findall(r"\w+", re.sub(_QUOTED_OR_COMMENT, " ", statement).lower()))
     parameters = {name: value for name, value in _PARAMETERS.items() if name in words}
     return spark.sql(f"WITH {bindings} ({query}\n)", args=parameters, **tables)
 
 
+def _tables_read(spark: SparkSession, statement: str) -> set[str]:
+    """The names that Spark's parser takes for tables, less those that the statement defines itself."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).toString().lower()
+    defined = re.match(r"cte \[(.*?)\]", plan)
+    return set(re.findall(r"'unresolvedrelation \[(\w+)\]", plan)) - set(defined[1].split(", ") if defined else ())
+
+
 def _define_functions(spark: SparkSession) -> None:
     with _defining_functions:
         for definition in sql_text("functions").split(";"):

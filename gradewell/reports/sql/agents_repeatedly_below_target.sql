@@ -1,9 +1,9 @@
 -- Agents with enough evaluations whose unrounded mean score missed the target in two or more months.
 WITH months AS (
-    SELECT agent, team, count(*) AS n_rows, sum(micros(evaluation_score)) AS score_micros
-    FROM evaluations
-    WHERE data_valid AND evaluation_score IS NOT NULL AND eval_date IS NOT NULL
-    GROUP BY agent, team, trunc(eval_date, 'month')
+    SELECT agent, team, sum(n_evaluations) AS n_rows, sum(score_micros) AS score_micros
+    FROM agent_totals
+    WHERE is_scored AND eval_date IS NOT NULL
+    GROUP BY agent, team, eval_date
 ),
 judged AS (
     SELECT

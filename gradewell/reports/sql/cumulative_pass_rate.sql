@@ -1,8 +1,8 @@
 -- Running totals of evaluations and passes since the first month. The window runs over one row per month.
 WITH months AS (
-    SELECT trunc(eval_date, 'month') AS month_start, count(*) AS n_evaluations, count_if(status = 'Pass') AS n_passed
-    FROM evaluations
-    WHERE data_valid AND eval_date IS NOT NULL
+    SELECT trunc(eval_date, 'month') AS month_start, sum(n_evaluations) AS n_evaluations, sum(n_passed) AS n_passed
+    FROM process_totals
+    WHERE eval_date IS NOT NULL
     GROUP BY 1
 ),
 running AS (

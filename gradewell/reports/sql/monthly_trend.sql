@@ -3,14 +3,14 @@
 WITH months AS (
     SELECT
         trunc(eval_date, 'month') AS month_start,
-        count(*) AS n_evaluations,
-        rounded_mean(sum(micros(evaluation_score)), count(evaluation_score), 2) AS avg_qa_score,
-        rounded_percent(count_if(status = 'Pass'), count(*), 2) AS pass_rate,
-        rounded_percent(count_if(critical_error = 'Yes'), count(*), 2) AS critical_error_rate,
-        rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat,
-        rounded_mean(sum(micros(resolution_time_min)), count(resolution_time_min), 2) AS avg_resolution_time
-    FROM evaluations
-    WHERE data_valid AND eval_date IS NOT NULL
+        sum(n_evaluations) AS n_evaluations,
+        rounded_mean(sum(score_micros), sum(score_count), 2) AS avg_qa_score,
+        rounded_percent(sum(n_passed), sum(n_evaluations), 2) AS pass_rate,
+        rounded_percent(sum(critical_errors), sum(n_evaluations), 2) AS critical_error_rate,
+        rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat,
+        rounded_mean(sum(time_micros), sum(time_count), 2) AS avg_resolution_time
+    FROM process_totals
+    WHERE eval_date IS NOT NULL
     GROUP BY trunc(eval_date, 'month')
 ),
 compared AS (

@@ -2,16 +2,15 @@
 WITH processes AS (
     SELECT
         process,
-        count(*) AS n_evaluations,
-        rounded_mean(sum(micros(evaluation_score)), count(evaluation_score), 2) AS avg_qa_score,
-        try_sum(errors) AS total_errors,
-        rounded_mean(sum(micros(errors)), count(errors), 2) AS avg_errors,
-        count_if(critical_error = 'Yes') AS critical_errors,
-        rounded_percent(count_if(critical_error = 'Yes'), count(*), 2) AS critical_error_rate,
-        rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat,
-        rounded_mean(sum(micros(resolution_time_min)), count(resolution_time_min), 2) AS avg_resolution_time
-    FROM evaluations
-    WHERE data_valid
+        sum(n_evaluations) AS n_evaluations,
+        rounded_mean(sum(score_micros), sum(score_count), 2) AS avg_qa_score,
+        if(abs(sum(errors_micros)) <= pow(2, 63) * 1e6, try_sum(errors_sum), NULL) AS total_errors,
+        rounded_mean(sum(errors_micros), sum(errors_count), 2) AS avg_errors,
+        sum(critical_errors) AS critical_errors,
+        rounded_percent(sum(critical_errors), sum(n_evaluations), 2) AS critical_error_rate,
+        rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat,
+        rounded_mean(sum(time_micros), sum(time_count), 2) AS avg_resolution_time
+    FROM process_totals
     GROUP BY process
 )
 SELECT

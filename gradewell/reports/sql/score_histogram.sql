@@ -1,8 +1,7 @@
 -- Evaluations in six buckets of the score; one without a score falls into the lowest.
 WITH scores AS (
-    SELECT floor(least(greatest(evaluation_score, 70), 95) / 5) * 5 AS from_score, count(*) AS n_evaluations
-    FROM evaluations
-    WHERE data_valid
+    SELECT coalesce(score_floor, 70) AS from_score, sum(n_evaluations) AS n_evaluations
+    FROM process_totals
     GROUP BY 1
 ),
 buckets AS (

@@ -2,13 +2,13 @@
 SELECT
     supervisor,
     count(DISTINCT agent) AS n_agents,
-    count(*) AS n_evaluations,
-    rounded_mean(sum(micros(evaluation_score)), count(evaluation_score), 2) AS avg_qa_score,
-    rounded_percent(count_if(status = 'Pass'), count(*), 2) AS pass_rate,
-    rounded_percent(count_if(critical_error = 'Yes'), count(*), 2) AS critical_error_rate,
-    rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat,
-    count_if(evaluation_score < :score_target) AS n_below_target,
-    rounded_percent(count_if(evaluation_score < :score_target), count(*), 2) AS pct_below_target
-FROM evaluations
-WHERE data_valid AND supervisor <> 'Unknown'
+    sum(n_evaluations) AS n_evaluations,
+    rounded_mean(sum(score_micros), sum(score_count), 2) AS avg_qa_score,
+    rounded_percent(sum(n_passed), sum(n_evaluations), 2) AS pass_rate,
+    rounded_percent(sum(critical_errors), sum(n_evaluations), 2) AS critical_error_rate,
+    rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat,
+    sum(n_below_target) AS n_below_target,
+    rounded_percent(sum(n_below_target), sum(n_evaluations), 2) AS pct_below_target
+FROM agent_totals
+WHERE supervisor <> 'Unknown'
 GROUP BY supervisor

@@ -4,13 +4,13 @@ WITH candidates AS (
     SELECT
         agent,
         team,
-        count(*) AS n_evaluations,
-        rounded_mean(sum(micros(evaluation_score)), count(*), 2) AS avg_qa_score,
-        rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat
-    FROM evaluations
-    WHERE data_valid AND evaluation_score IS NOT NULL
+        sum(n_evaluations) AS n_evaluations,
+        rounded_mean(sum(score_micros), sum(n_evaluations), 2) AS avg_qa_score,
+        rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat
+    FROM agent_totals
+    WHERE is_scored
     GROUP BY agent, team
-    HAVING count(*) >= :min_evaluations
+    HAVING sum(n_evaluations) >= :min_evaluations
 ),
 best AS (
     SELECT * FROM candidates ORDER BY avg_qa_score DESC, agent, team LIMIT :list_length

@@ -1,11 +1,10 @@
 -- Quality by day of the week, numbered from Sunday. Evaluations without a date form a row of their own.
 SELECT
     dayofweek(min(eval_date)) || '-' || date_format(min(eval_date), 'EEEE') AS day_of_week,
-    count(*) AS n_evaluations,
-    rounded_mean(sum(micros(evaluation_score)), count(evaluation_score), 2) AS avg_qa_score,
-    rounded_percent(count_if(critical_error = 'Yes'), count(*), 2) AS critical_error_rate,
-    rounded_mean(sum(micros(customer_satisfaction)), count(customer_satisfaction), 2) AS avg_csat
-FROM evaluations
-WHERE data_valid
+    sum(n_evaluations) AS n_evaluations,
+    rounded_mean(sum(score_micros), sum(score_count), 2) AS avg_qa_score,
+    rounded_percent(sum(critical_errors), sum(n_evaluations), 2) AS critical_error_rate,
+    rounded_mean(sum(csat_micros), sum(csat_count), 2) AS avg_csat
+FROM process_totals
 GROUP BY dayofweek(eval_date)
 ORDER BY day_of_week

@@ -1,52 +1,84 @@
-"""Views that SQL reports can use beside `evaluations`.
+"""Views over the valid evaluations that SQL reports can use beside `evaluations`.
 
 Plain SQL can put a whole table in order only through a window that runs in one task, and it recomputes
 a common table expression at each use. These views do that part with the distributed operators.
 """
 
-from collections.abc import Callable
+import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell import policy
-from gradewell.analysis import agents
+from gradewell.analysis import agents, rollups
 from gradewell.analysis.trends import monthly_scores
 from gradewell.functions.bands import SCORE_BANDS, qa_category
-from gradewell.functions.measures import HEADLINE, measures
-from gradewell.operators.filters import non_null
+from gradewell.functions.measures import HEADLINE, measures, measures_from_totals
+from gradewell.operators.filters import non_null, valid_rows
 from gradewell.operators.ordering import with_previous_row, with_row_numbers, with_running_totals
 from gradewell.storage.scratch import checkpoint
 
 
-def team_standings(valid: DataFrame) -> DataFrame:
+class Views:
+    """The views of one table by name, each built once, when it is first asked for. Threads may share the object.
+
+    If it is `shared` by several reports, the two tables of totals are computed, and the reports start from those
+    instead of each scanning the evaluations.
+    """
+
+    def __init__(self, evaluations: DataFrame, shared: bool = False):
+        self.evaluations, self.valid, self.shared = evaluations, valid_rows(evaluations), shared
+        self._built: dict[str, DataFrame] = {}
+        self._building = {name: threading.Lock() for name in VIEWS}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._building[name]:
+            if name not in self._built:
+                self._built[name] = VIEWS[name](self)
+            return self._built[name]
+
+
+def agent_totals(views: Views) -> DataFrame:
+    """Rows of totals that can be added up by agent, team, supervisor and month; see `rollups.by_agent`."""
+    return rollups.by_agent(views.valid, reduced=views.shared)
+
+
+def process_totals(views: Views) -> DataFrame:
+    """Rows of totals that can be added up by process, day and band of the score; see `rollups.by_process`."""
+    return rollups.by_process(views.valid, reduced=views.shared)
+
+
+def team_standings(views: Views) -> DataFrame:
     """Each team's indicators, its unrounded `mean_score`, its `score_band` and its `team_rank` from the best."""
-    (mean_score,) = measures("avg_qa_score")
-    teams = valid.groupBy("team").agg(*measures(*HEADLINE, decimals=2), mean_score.alias("mean_score"))
+    (mean_score,), shown = measures_from_totals("avg_qa_score"), measures_from_totals(*HEADLINE, decimals=2)
+    teams = views["agent_totals"].groupBy("team").agg(*shown, mean_score.alias("mean_score"))
     ranked = with_row_numbers(teams, [F.desc_nulls_last("avg_qa_score"), "team"], "team_rank")
     return ranked.withColumn("score_band", SCORE_BANDS.label(F.col("avg_qa_score")))
 
 
-def eligible_agents(valid: DataFrame) -> DataFrame:
+def eligible_agents(views: Views) -> DataFrame:
     """The indicators and `qa_category` of each agent, team and supervisor with enough evaluations to be ranked."""
-    return checkpoint(agents.eligible_agents(valid)).withColumn("qa_category", qa_category(F.col("avg_qa_score")))
+    eligible = checkpoint(agents.eligible_agents(views["agent_totals"]))
+    return eligible.withColumn("qa_category", qa_category(F.col("avg_qa_score")))
 
 
-def agent_months(valid: DataFrame) -> DataFrame:
+def agent_months(views: Views) -> DataFrame:
     """An agent's mean score in each month and team with enough evaluations, and `prev_qa_score` of the one before."""
-    months = monthly_scores(valid, "agent", "team").where(F.col("n_evaluations") >= policy.MIN_MONTHLY_EVALUATIONS)
-    linked = with_previous_row(months, ["agent", "period", "team"], ["agent", "avg_qa_score"], "before")
+    months = monthly_scores(views["agent_totals"], "agent", "team")
+    active = months.where(F.col("n_evaluations") >= policy.MIN_MONTHLY_EVALUATIONS)
+    linked = with_previous_row(active, ["agent", "period", "team"], ["agent", "avg_qa_score"], "before")
     same_agent = F.col("before.agent").eqNullSafe(F.col("agent"))
     return linked.withColumn("prev_qa_score", F.when(same_agent, F.col("before.avg_qa_score"))).drop("before")
 
 
-def time_ranks(valid: DataFrame) -> DataFrame:
+def time_ranks(views: Views) -> DataFrame:
     """Each distinct resolution time with its `n_evaluations`, the `last_rank` they take, and `n_total` of all times."""
     time = "resolution_time_min"
-    times = non_null(valid, time).groupBy(time).agg(*measures("n_evaluations"))
+    times = non_null(views.valid, time).groupBy(time).agg(*measures("n_evaluations"))
     return with_running_totals(times, [time], {"last_rank": "n_evaluations"}, overall={"n_total": "n_evaluations"})
 
 
-VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    view.__name__: view for view in (team_standings, eligible_agents, agent_months, time_ranks)
+VIEWS = {
+    view.__name__: view
+    for view in (agent_totals, process_totals, team_standings, eligible_agents, agent_months, time_ranks)
 }

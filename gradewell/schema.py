@@ -28,6 +28,10 @@ _STORED = _DELIVERED | {"eval_date": T.DateType(), "data_valid": T.BooleanType()
 
 EVALUATION_COLUMNS = tuple(_DELIVERED)
 STORED_COLUMNS = tuple(_STORED)
+DERIVED_COLUMNS = (
+    "eval_week", "eval_month", "month_name", "eval_year", "day_of_week", "qa_category", "critical_error_flag",
+    "pass_flag",
+)
 NAME_COLUMNS = ("agent", "team", "supervisor", "process")
 LABEL_COLUMNS = (*NAME_COLUMNS, "critical_error", "status")
 
@@ -36,6 +40,17 @@ AGENT_GROUP = ("agent", "team", "supervisor")
 
 CSV_SCHEMA = _schema(**_DELIVERED)
 
+# What CSV files call the twelve delivered columns, and the nine that the cleaning adds.
+CSV_HEADER = (
+    "Evaluation_ID", "Date", "Agent", "Team", "Supervisor", "Process", "Evaluation_Score", "Errors", "Critical_Error",
+    "Customer_Satisfaction", "Resolution_Time_Min", "Status",
+)
+CLEAN_CSV_HEADER = (
+    *CSV_HEADER,
+    "data_valid", "Week", "Month", "Month_Name", "Year", "Day_of_Week", "QA_Category", "Critical_Error_Flag",
+    "Pass_Flag",
+)
+
 TABLE_SCHEMAS = {
     "export_lines": _schema(
         line_id=T.LongType(), file_name=T.StringType(), line_no=T.IntegerType(), line_text=T.StringType()

@@ -5,6 +5,10 @@ line it dropped. A delivery has to be accounted for line by line, so files are r
 is checked against RFC 4180 and split on its own. A record never continues on the next line.
 """
 
+import logging
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +17,13 @@ from gradewell.errors import MissingInputError
 from gradewell.operators.ordering import with_running_totals
 from gradewell.operators.skew import lookup
 from gradewell.schema import CSV_SCHEMA
-from gradewell.sources.tables import read_table
+from gradewell.sources.tables import read_table, table_paths
 from gradewell.storage import files
-from gradewell.storage.releases import RUN_FOLDER
+from gradewell.storage.releases import MANIFESTS, RUN_FOLDER
 from gradewell.storage.scratch import checkpoint, stage
 
+logger = logging.getLogger(__name__)
+
 # Words that spreadsheets and statistics tools write for a missing value.
 NULL_WORDS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -29,6 +35,14 @@ BROKEN_QUOTING, TOO_MANY_FIELDS = "broken_quoting", "too_many_fields"
 SKIPPED = (HEADER, EMPTY)
 REJECTED = (BROKEN_QUOTING, TOO_MANY_FIELDS)
 
+# Why a delivered file gives no line. Spark reads nothing whose name, or whose folder's, starts with _ or a dot.
+NOT_CSV, HIDDEN_NAME, EMPTY_FILE = "not_csv", "hidden_name", "empty_file"
+
+_EXPORT_GLOB = "*.[cC][sS][vV]{,.gz,.bz2}"
+_EXPORT_NAME = re.compile(r"\.[cC][sS][vV](\.gz|\.bz2)?\Z")
+_HIDDEN_NAME = re.compile(r"(\A|/)(\.|_[^=/]*(/|\Z))")
+_FILES_TO_LOG = 20
+
 _HEADER_START = "Evaluation_ID,"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -51,16 +65,15 @@ def read_csv_files(spark: SparkSession, location: str, own_output: str | None =
     """Number the lines of CSV files: `line_no` within a file and `line_id` over all files in name order.
 
     Subfolders are read too, but not what a job that writes CSV itself has published in its `own_output`.
+    Files that give no line are logged, and `unread_files` lists them.
     Large files are read in splits by many tasks. Only the line count of each split is put in order.
     """
-    if not files.exists(spark, location):
-        raise MissingInputError(f"{location} does not exist")
-    text = spark.read.text(location, lineSep="\n", pathGlobFilter="*.{csv,CSV}{,.gz,.bz2}", recursiveFileLookup=True)
-    if not text.inputFiles():
-        raise MissingInputError(f"there are no CSV exports at {location}")
+    delivered = _delivered_files(spark, location, own_output)
+    if unread := [f"{name} ({reason})" for name, reason in delivered.items() if reason]:
+        logger.warning("%d files at %s are not read: %s", len(unread), location, ", ".join(unread[:_FILES_TO_LOG]))
+    text = spark.read.text(location, lineSep="\n", pathGlobFilter=_EXPORT_GLOB, recursiveFileLookup=True)
     if own_output:
-        published = rf"\A\Q{files.qualified(spark, own_output)}/\E{RUN_FOLDER.pattern}/"
-        text = text.where(~_plain_path("_metadata.file_path").rlike(published))
+        text = text.where(~_plain_path("_metadata.file_path").rlike(_published_in(spark, own_output)))
 
     split = ["file_path", "file_block_start"]
     serial = F.monotonically_increasing_id().alias("serial")
@@ -80,6 +93,45 @@ def read_csv_files(spark: SparkSession, location: str, own_output: str | None =
     )
 
 
+def unread_files(spark: SparkSession, location: str, own_output: str | None = None) -> DataFrame:
+    """The `file_name` of each delivered file that `read_export_lines` takes no line from, and the `reason`."""
+    try:
+        table_paths(spark, location, "export_lines")
+        delivered = {}
+    except MissingInputError:
+        delivered = _delivered_files(spark, str(location), own_output)
+    unread = [{"file_name": name, "reason": reason} for name, reason in delivered.items() if reason]
+    return spark.createDataFrame(pa.Table.from_pylist(unread, pa.schema({"file_name": "string", "reason": "string"})))
+
+
+def _delivered_files(spark: SparkSession, location: str, own_output: str | None) -> dict[str, str | None]:
+    """Every file of a delivery by name, with the reason why it gives no line, if there is one."""
+    if not files.exists(spark, location):
+        raise MissingInputError(f"{location} does not exist")
+    folder = f"{files.qualified(spark, location)}/"
+    published = own_output and re.compile(_published_in(spark, own_output))
+    delivered = {}
+    for path, size in files.list_files(spark, location).items():
+        if not (published and published.match(path)):
+            name = path.removeprefix(folder) if path.startswith(folder) else path.rpartition("/")[2]
+            delivered[name] = _reason_to_skip(name, size)
+    if set(delivered.values()) <= {NOT_CSV}:
+        raise MissingInputError(f"there are no CSV exports at {location}")
+    return delivered
+
+
+def _reason_to_skip(name: str, size: int) -> str | None:
+    if not _EXPORT_NAME.search(name):
+        return NOT_CSV
+    if _HIDDEN_NAME.search(name):
+        return HIDDEN_NAME
+    return None if size else EMPTY_FILE
+
+
+def _published_in(spark: SparkSession, output: str) -> str:
+    return rf"\A{re.escape(files.qualified(spark, output))}/(?:{RUN_FOLDER.pattern}|{MANIFESTS})/"
+
+
 def _plain_path(column: str) -> Column:
     """A file's path without the escapes of the URL that Spark reports for it."""
     return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
@@ -121,7 +173,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     Null words, missing trailing fields and unreadable numbers become null. Other text stays as it is.
     """
     records = classify_lines(lines).where(F.col("kind") == RECORD)
-    cells = [_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(CSV_SCHEMA.names)]
+    cells = [unquote(F.get("fields", index)).alias(name) for index, name in enumerate(CSV_SCHEMA.names)]
     typed = [_convert(F.col(field.name), field.dataType).alias(field.name) for field in CSV_SCHEMA]
     return records.select("line_id", "file_name", *cells).select("line_id", "file_name", *typed)
 
@@ -135,7 +187,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "line_no", F.col("kind").alias("reason"), "line_text")
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of one of the `fields` of `classify_lines`."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

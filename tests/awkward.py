@@ -120,7 +120,7 @@ def _raw(rng):
             **row,
             "ingest_seq": place,
             "batch_id": _skewed(rng, 0, range(100)),
-            "received_at": NOON + timedelta(seconds=place),
+            "received_at": NOON + timedelta(days=0 if place % 4 else 300, seconds=place),
         }
         for row, place in zip(rows, rng.sample(range(10**6), len(rows)))
     ]
@@ -141,6 +141,9 @@ def _updates(rng):
 
 def _lines(rng, raw):
     texts = [HEADER, f"\N{BYTE ORDER MARK}{HEADER}\r", "", "\r", " ", "," * 11, "," * 12, "Evaluation_ID"] * 3
+    swapped, renamed = HEADER.replace("Agent,Team", "Team,Agent"), HEADER.replace("Date", "date")
+    texts += [swapped, renamed, f'"{HEADER.replace(",", '","')}"', f"Note,{HEADER},Team", f'{HEADER},"', "Team,Team"]
+    texts += ['\N{BYTE ORDER MARK}"Status",Errors\r', "Evaluation_ID,"]
     for row in raw:
         fields = [_csv_field(row[column]) for column in EVALUATION_COLUMNS]
         if rng.random() < 0.4:

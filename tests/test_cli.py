@@ -46,6 +46,8 @@ def test_updates_and_streams(run, tmp_path):
     data = write_tables(tmp_path / "data", evaluations=[{}], evaluation_updates=[{"team": "South"}])
     assert "release 2" in run(f"merge --input {data} --updates {data} --output {tmp_path}/merged")
     assert "South" in run(f"query agent_matrix --input {tmp_path}/merged")
+    assert run(f"superseded --input {tmp_path}/merged") == ""
+    run(f"compact --output {tmp_path}/merged")
     assert "00000001-" in run(f"superseded --input {tmp_path}/merged")
     assert "restatement" in run(f"monthly-summary --input {data} --updates {data} --output {tmp_path}/months")
     assert "agent_standings" in run(f"stream watchlist --input {data}/evaluations.parquet --output {tmp_path}/agents")

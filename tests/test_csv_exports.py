@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from gradewell.errors import MissingInputError
 from gradewell.plans.intake import ingest_exports
+from gradewell.quality.queries import csv_file_audit, csv_header_check
 from gradewell.schema import EVALUATION_COLUMNS
 from gradewell.sources import csv_exports
 from gradewell.sources.tables import read_raw
@@ -83,12 +84,46 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
 def test_ingest_publishes_a_raw_table_and_a_quarantine(spark, tmp_path, output):
     export = tmp_path / "march.csv"
     export.write_text(f'\N{BYTE ORDER MARK}{HEADER}\n7,2026-03-05,"Vell, Ada"\n8,"open\n', encoding="utf-8")
-    release = ingest_exports(csv_exports.read_export_lines(spark, export), output)
+    release = ingest_exports(spark, str(export), output)
 
     assert by(read_raw(spark, output), "evaluation_id", "agent") == {7: "Vell, Ada"}
     assert release.read("rejected_lines").collect() == [(3, "march.csv", 3, "broken_quoting", '8,"open')]
 
 
+def test_every_delivered_file_is_read_or_reported(spark, tmp_path, output):
+    (tmp_path / "_drafts").mkdir()
+    contents = {"a.csv": "1", "b.Csv": "2", "_c.csv": "3", "_drafts/d.csv": "4", "empty.csv": "", "notes.txt": "5"}
+    for name, text in contents.items():
+        (tmp_path / name).write_text(text)
+
+    audit = {row.file_name: (row.n_lines, row.has_header) for row in csv_file_audit(spark, str(tmp_path)).collect()}
+    reasons = {"_c.csv": "hidden_name", "_drafts/d.csv": "hidden_name", "empty.csv": "empty_file"}
+    assert audit == {"a.csv": (1, False), "b.Csv": (1, False)} | dict.fromkeys(reasons, (0, False))
+    for _ in range(2):
+        release = ingest_exports(spark, str(tmp_path), output)
+    assert sorted(row.evaluation_id for row in read_raw(spark, output).collect()) == [1, 2]
+    assert by(release.read("unread_files"), "file_name", "reason") == reasons | {"notes.txt": "not_csv"}
+
+
+def test_a_later_delivery_sorts_after_an_earlier_one_and_is_another_upload(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("1\n2\n")
+    releases = [ingest_exports(spark, str(tmp_path / "export.csv"), str(tmp_path / name)) for name in ("may", "june")]
+    first, second = (release.read("evaluations_raw").toPandas() for release in releases)
+    assert first.ingest_seq.max() < second.ingest_seq.min()
+    assert set(first.batch_id).isdisjoint(second.batch_id)
+
+
+def test_headers_that_differ_are_reported_with_the_lines_under_them(spark, tmp_path):
+    lines = ["1", "", HEADER, "2", "3", HEADER.replace("Agent,Team", "Team,Agent"), HEADER[:-6] + "Verdict,Team", "4"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    assert sorted(row[2:] for row in csv_header_check(spark, str(tmp_path)).collect()) == [
+        (1, "missing", None, None, None, 1),
+        (3, "ok", "", "", 0, 2),
+        (6, "reordered", "", "Agent,Team", 0, 0),
+        (7, "different", "Status", "", 2, 1),
+    ]
+
+
 @pytest.mark.parametrize("location", ["absent", "."])
 def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path, location):
     with pytest.raises(MissingInputError):

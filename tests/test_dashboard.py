@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from gradewell.dashboard import calendar, measures, star
+from gradewell.dashboard import calendar, measures, queries, slicers, slicing, star
 from gradewell.errors import ReconciliationError, SchemaError
 from gradewell.plans import dashboard_model
 from gradewell.schema import NAME_COLUMNS
@@ -33,6 +33,46 @@ def test_measures_overall_and_by_agent(spark):
     assert sorted(measures.evaluate(evaluations, names, by=["agent"]).collect()) == [("Ada", 2, 1), ("Bo", 1, 1)]
 
 
+def test_a_filter_may_name_the_month_and_the_category(spark):
+    rows = [{}, {"evaluation_score": 95.0}, {"evaluation_score": 99.0, "eval_date": date(2025, 4, 1)}]
+    where = "period = '2025-03' AND qa_category = 'Excellent'"
+    result = measures.evaluate(frame(spark, "evaluations", rows), ["avg_qa_score"], by=["period"], where=where)
+    assert result.collect() == [("2025-03", 95.0)]
+
+
+def test_charts_under_a_slicer_change_colour_at_the_targets(spark):
+    rows = [{"evaluation_score": 85.0}] * 49 + [{"evaluation_score": 85.0, "critical_error": "Yes"}]
+    rows += [{"team": "South", "process": "Sales", "evaluation_score": 84.75, "eval_date": None}, {"team": "West"}]
+    settings = frame(spark, "dashboard_slicers", [{"teams": ["North", "South"]}, {"supervisor": "Nobody"}])
+    assert sorted(row[1:] for row in slicers.sliced_charts(frame(spark, "evaluations", rows), settings).collect()) == [
+        ("csat_trend", "2025-03", 50, 4.0, 4.2, "#f39c12"),
+        ("errors_by_process", "Billing", 50, 2.0, 2.0, "#e74c3c"),
+        ("errors_by_process", "Sales", 1, 0.0, 2.0, "#2ecc71"),
+        ("qa_by_process", "Billing", 50, 85.0, None, None),
+        ("qa_by_process", "Sales", 1, 84.75, None, None),
+        ("qa_by_team", "North", 50, 85.0, 85.0, "#f39c12"),
+        ("qa_by_team", "South", 1, 84.75, 85.0, "#e74c3c"),
+        ("qa_categories", "Below Target", 1, 1.0, None, "#e74c3c"),
+        ("qa_categories", "Meets Target", 50, 50.0, None, "#f39c12"),
+        ("qa_trend", "2025-03", 50, 85.0, 85.0, "#3498db"),
+        ("resolution_trend", "2025-03", 50, 5.0, None, "#9b59b6"),
+    ]
+
+
+def test_evaluations_that_no_slicer_tells_apart_are_added_up_first(spark):
+    rows = [{"team": f"Team {n % 10}", "eval_date": date(2025, 3, 1 + n // 10)} for n in range(300)]
+    settings = frame(spark, "dashboard_slicers", [{"teams": ["Team 1"], "date_from": date(2025, 3, 10)}, {}, {}])
+    cut = slicing.Slicing(settings)
+    reduced = cut.reduce(frame(spark, "evaluations", rows), ["n_evaluations"])
+    assert sorted(row.n_evaluations for row in reduced.collect()) == [9, 21, 81, 189]
+    assert cut.match(reduced).count() == 1 + 4
+
+
+def test_slicers_with_too_many_names_to_list_give_the_same_cards(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_MENTIONS", 3)
+    assert_as_stated(queries.sliced_measures(spark, awkward_dir), "sliced_measures", awkward_dir)
+
+
 def test_an_unknown_measure_is_refused(spark):
     with pytest.raises(ValueError, match="median_score"):
         measures.evaluate(frame(spark, "evaluations", [{}]), ["median_score"])

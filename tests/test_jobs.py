@@ -1,6 +1,7 @@
 """What the batch jobs write besides the table that their queries return."""
 
 import csv
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,7 @@ import pytest
 
 from gradewell import expected
 from gradewell.errors import MissingInputError
-from gradewell.plans import intake, summary
+from gradewell.plans import exports, intake, summary
 from gradewell.plans.full_run import run_full_analysis
 from gradewell.plans.workbook import export_workbook
 from gradewell.sources.tables import read_evaluations, read_raw, read_valid
@@ -22,6 +23,7 @@ def test_the_full_run_publishes_every_output(spark, sample_dir, output):
     figures = release.read("run_summary").first()
     sizes = {name: release.read(name).count() for name in release.tables}
 
+    assert sizes.pop("unread_files") == 0
     assert all(sizes.values())
     assert sizes["quality_report"] == sizes[summary.QUALITY_TABLE] == 28
     assert sizes["evaluations"] == figures.clean_rows > figures.valid_rows == read_valid(spark, output).count()
@@ -95,6 +97,36 @@ def test_the_executive_report_marks_each_target(spark, output):
     assert release.read("executive_facts").first().main_risk == "csat"
 
 
+def test_charts_judge_the_rounded_value_against_the_target(spark, output):
+    march = [{"evaluation_score": 84.995, "customer_satisfaction": 4.195}] * 50
+    april = {"eval_date": date(2025, 4, 1), "evaluation_score": 84.994, "customer_satisfaction": 4.194}
+    rows = [march[0] | {"critical_error": "Yes"}, *march[1:], april | {"team": "South", "process": "Audit"}]
+    release = exports.export_charts(frame(spark, "evaluations", rows), output)
+    assert {name: [row[1:] for row in release.read(name).sort("sort_order").collect()] for name in release.tables} == {
+        "qa_trend": [("2025-03", 1, 85.0, 85.0, True, "blue"), ("2025-04", 2, 84.99, 85.0, False, "blue")],
+        "csat_trend": [("2025-03", 1, 4.2, 4.2, True, "yellow"), ("2025-04", 2, 4.19, 4.2, False, "yellow")],
+        "qa_by_team": [("South", 1, 84.99, 85.0, False, "red"), ("North", 2, 85.0, 85.0, True, "green")],
+        "errors_by_process": [("Billing", 1, 2.0, 2.0, False, "red"), ("Audit", 2, 0.0, 2.0, True, "green")],
+    }
+
+
+def test_the_csv_export_loses_nothing_and_suits_other_readers(spark, output):
+    names = ["", " a\t", "NA", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "b\r", "\\", '\\"', "#𝒜é", "\0"]
+    names.append("x" * 9000)
+    nulls = dict.fromkeys(["evaluation_id", "eval_date", "errors"]) | {"data_valid": False}
+    rows = [*({"agent": name, "resolution_time_min": 0.1 + 0.2} for name in names), nulls]
+    evaluations = frame(spark, "evaluations", rows).coalesce(1)
+    release = exports.export_csv(evaluations, output)
+    assert exports.read_csv_export(release).select(*evaluations.columns).collect() == evaluations.collect()
+
+    (path,) = Path(output).rglob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        *named, last = csv.DictReader(file, strict=True)
+    assert [row["Agent"] for row in named] == names
+    assert [named[0][name] for name in ("Date", "data_valid", "Week", "Pass_Flag")] == ["2025-03-05", "True", "10", "1"]
+    assert [last[name] for name in ("Evaluation_ID", "Date", "data_valid", "Month_Name")] == ["", "", "False", ""]
+
+
 def test_the_workbook_has_its_four_sheets(spark, awkward_dir, output):
     release = export_workbook(read_evaluations(spark, awkward_dir), output)
     assert {"target", "unit"} <= set(release.read("indicators").columns)

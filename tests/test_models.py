@@ -84,6 +84,11 @@ def test_effects_with_too_many_processes_for_a_dense_system(spark, monkeypatch):
     assert_ridge_minimum(frame(spark, "evaluations", [*rows, {"evaluation_score": None}]))
 
 
+def test_the_solver_for_many_processes_finds_the_same_minimum_on_the_sample(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(effects, "MAX_DENSE_PROCESSES", 1)
+    assert_ridge_minimum(read_valid(spark, sample_dir))
+
+
 def test_the_risk_model_keeps_up_with_the_baseline_on_the_sample(spark, sample_dir, output):
     release = train_risk_model(read_valid(spark, sample_dir), output)
     risks, losses = release.read("risks").toPandas(), release.read("log_loss").first()

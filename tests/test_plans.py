@@ -1,39 +1,79 @@
 """Properties of the physical plans that small results would not reveal."""
 
 import re
+from functools import cache
+from itertools import pairwise
 
 import pytest
 
 from gradewell.catalog import QUERIES
+from gradewell.session import overridden
 
-# The other queries return what they have written, so their own plan is just a scan.
-READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("plans", "streaming")]
 
+@pytest.fixture(scope="module")
+def plans_of(spark, sample_dir):
+    """The plans of all that a query checkpoints or writes, and of its result."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint, write = frame_class.checkpoint, frame_class.write
 
-@pytest.fixture
-def plans_of(spark, sample_dir, configure, monkeypatch, capsys):
-    """The plan of a query's result, after those of the checkpoints that it is built on."""
-    frame_class = type(spark.range(0))
-    checkpoint = frame_class.checkpoint
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-
-    def explain_and_checkpoint(frame):
-        frame.explain()
-        return checkpoint(frame)
+    def explained(frame):
+        plans.append(frame._jdf.queryExecution().simpleString())
+        return frame
 
+    @cache
     def explain(name):
-        monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
-        QUERIES[name](spark, sample_dir).explain()
-        return capsys.readouterr().out
+        plans.clear()
+        explained(QUERIES[name](spark, sample_dir))
+        return "\n".join(plans)
 
-    return explain
+    with pytest.MonkeyPatch.context() as patch, overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        patch.setattr(frame_class, "checkpoint", lambda frame: checkpoint(explained(frame)))
+        patch.setattr(frame_class, "write", property(lambda frame: write.fget(explained(frame))))
+        yield explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", QUERIES)
 def test_no_cross_join_and_no_row_by_row_python(plans_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans_of(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "facts", "most"),
+    [
+        ("correlation_matrix", "evaluations.parquet]", 1),
+        ("approx_resolution_percentiles", "evaluations.parquet]", 1),
+        ("chart_tables", "evaluations.parquet]", 1),
+        ("sliced_dashboard_charts", "evaluations.parquet]", 1),
+        ("sql_report_pack", "/evaluations]", 4),
+        # Two rollups, four tables that need single evaluations, and a count that reads no column.
+        ("full_analysis_run", "/evaluations]", 7),
+        # Two rollups and the correlations, each over rows with and without a gap, and two scans for the medians.
+        ("export_summary_tables", "/scratch/", 8),
+        ("executive_insights", "/scratch/", 8),
+    ],
+)
+def test_the_facts_are_scanned_a_few_times_at_most(plans_of, name, facts, most):
+    plans_of("load_evaluations_table")
+    assert 0 < plans_of(name).count(facts) <= most
+
+
+@pytest.mark.parametrize("name", ["export_summary_tables", "executive_insights"])
+def test_the_facts_are_staged_once(plans_of, name):
+    assert len(set(re.findall(r"/scratch/[^\]]+", plans_of(name)))) == 1
+
+
+@pytest.mark.parametrize("name", ["data_quality_report", "quality_gated_publish", "cleaning_summary"])
+def test_only_the_rows_of_repeated_ids_are_compared_whole(plans_of, name):
+    (below_the_shuffle,) = re.findall(r"hashpartitioning\(.*agent#.*status#.*(?s:(.*?))FileScan", plans_of(name))
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffle)
+
+
+@pytest.mark.parametrize("name", ["measure_cube", "sliced_measures", "sliced_top_bottom_agents"])
+def test_facts_are_reduced_before_they_are_multiplied(plans_of, name):
+    steps = re.findall("Aggregate|Expand|Generate|FileScan", plans_of(name))
+    assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"Aggregate"}
+
+
 def test_filters_and_columns_of_an_sql_report_reach_the_scan(plans_of):
     (scan,) = re.findall("PushedFilters: .*", plans_of("critical_errors_by_team_process"))
     assert "EqualTo(data_valid,true)" in scan and "EqualTo(critical_error,Yes)" in scan

@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import ParseException
 
 from gradewell.errors import ConflictError, MissingInputError, ReconciliationError
-from gradewell.plans import sql_table
+from gradewell.plans import queries, sql_table
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql
-from gradewell.sources.tables import read_evaluations
+from gradewell.reports.views import VIEWS
 from gradewell.storage.releases import current_release
-from tests.support import assert_as_stated, assert_same_rows, frame, write_tables
+from tests.support import assert_as_stated, frame, write_tables
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def test_loading_twice_gives_the_same_table(spark, awkward_dir, tmp_path, table)
     output = str(tmp_path / "the team's table")
     for _ in range(2):
         sql_table.load_table(spark, awkward_dir, output, table)
-        assert_same_rows(spark.table(table).drop("period").toArrow(), read_evaluations(spark, awkward_dir).toArrow())
+        assert_as_stated(spark.table(table).drop("period"), "export_clean_csv", awkward_dir)
 
 
 def test_a_month_is_read_from_its_own_folder(spark, awkward_dir, output, table):
@@ -98,6 +98,35 @@ def test_a_statement_keeps_its_text_and_its_order(spark):
     assert run_sql(statement, evaluations).collect() == [(3, "{a}; 12:30?"), (1, "{a}; 12:30?")]
 
 
+def test_an_analyst_can_use_the_derived_columns(spark, tmp_path):
+    rows = [{}, {"status": "Fail"}, {"evaluation_score": 95.0}]
+    statement = "SELECT qa_category, day_of_week, sum(pass_flag) FROM evaluations GROUP BY 1, 2 ORDER BY 1"
+    result = queries.adhoc_sql(spark, write_tables(tmp_path, evaluations=rows), statement)
+    assert result.collect() == [("Excellent", "Wednesday", 1), ("Good", "Wednesday", 1)]
+
+
+def test_the_history_keeps_stored_ids_and_adds_the_others(spark, tmp_path, output, table):
+    stored = [{"agent": "as stored"}, {"evaluation_id": None}]
+    source = write_tables(tmp_path, evaluations=stored, evaluations_raw=[{}, {"agent": "bo"}, {"evaluation_id": None}])
+    sql_table.load_history(spark, source, source, output, table)
+    assert spark.sql(f"SELECT eval_year, evaluation_id, agent FROM {table} ORDER BY 1, 2").collect() == [
+        (2025, None, "Ada Vell"),
+        (2025, 1, "as stored"),
+        (2026, None, "Ada Vell"),
+        (2026, 2, "Bo"),
+    ]
+
+
+def test_a_view_is_built_only_where_it_is_read_as_a_table(spark, monkeypatch):
+    for name in ("eligible_agents", "agent_months"):
+        monkeypatch.setitem(VIEWS, name, lambda _views: pytest.fail("a view was built in vain"))
+    statement = """
+        WITH agent_months AS (SELECT * FROM evaluations WHERE team IN (SELECT team FROM `Team_Standings`))
+        SELECT 1 AS one, count(*) AS eligible_agents FROM agent_months ORDER BY one, eligible_agents
+    """
+    assert run_sql(statement, frame(spark, "evaluations", [{}, {}])).collect() == [(1, 2)]
+
+
 def test_a_statement_must_be_a_query(spark):
     with pytest.raises(ParseException):
         run_sql("DROP TABLE evaluations", frame(spark, "evaluations", [{}]))

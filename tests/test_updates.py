@@ -2,11 +2,10 @@
 
 import pytest
 
-from gradewell import expected
-from gradewell.plans import monthly_summary, updates
-from gradewell.sources.tables import read_evaluations, read_updates
+from gradewell.plans import clean_refresh, monthly_summary, updates
+from gradewell.sources.tables import read_evaluations, read_raw, read_updates
 from gradewell.storage.releases import Draft
-from tests.support import assert_as_stated, assert_same_rows, duck, frame
+from tests.support import assert_as_stated, frame
 
 SHUFFLED_PORTIONS = ("update_id % 3 = 2", "update_id % 3 = 0", "update_id % 3 > 0")
 
@@ -58,14 +57,36 @@ def test_a_stopped_run_leaves_the_table_readable_and_can_be_repeated(spark, outp
 
 def test_the_summary_follows_updates_in_any_order_and_ignores_repeats(spark, awkward_dir, output):
     evaluations, pending = read_evaluations(spark, awkward_dir), read_updates(spark, awkward_dir)
-    for portion in (*SHUFFLED_PORTIONS, "true"):
-        restatement = monthly_summary.refresh_summary(evaluations, pending.where(portion), output).read("restatement")
-
-    unchanged_by_the_repeat = f"""
-        SELECT * REPLACE (n_after AS n_before, score_after AS score_before)
-        FROM ({expected.statement("refresh_monthly_summary")}) WHERE n_after > 0
-    """
-    assert_same_rows(restatement.toArrow(), duck(awkward_dir, unchanged_by_the_repeat))
+    portions = (*SHUFFLED_PORTIONS, "true")
+    releases = [monthly_summary.refresh_summary(evaluations, pending.where(portion), output) for portion in portions]
+    for complete in releases[-2:]:
+        assert_as_stated(complete.read("restatement"), "refresh_monthly_summary", awkward_dir)
+
+
+def test_the_clean_table_follows_deliveries_in_any_order_and_ignores_repeats(spark, awkward_dir, output):
+    raw = read_raw(spark, awkward_dir)
+    is_early = raw.received_at < clean_refresh.DEFAULT_CUTOFF
+    clean_refresh.start_clean_table(raw.where(is_early), output)
+    portions = ("ingest_seq % 2 = 1", "ingest_seq % 2 != 1", "true")
+    later = [raw.where(~is_early).where(portion) for portion in portions]
+    *_, complete, repeated = (clean_refresh.refresh_clean_table(rows, output) for rows in later)
+
+    assert repeated.paths("evaluations") == complete.paths("evaluations")
+    assert_as_stated(repeated.read("evaluations").drop("ingest_seq"), "clean_evaluations", awkward_dir)
+    assert_as_stated(repeated.read("changes"), "refresh_clean_dataset", awkward_dir)
+
+
+def test_a_later_delivery_adds_replaces_and_refills(spark, output):
+    first = [{"customer_satisfaction": None}, {"ingest_seq": 50}, {"ingest_seq": 51}]
+    later = [{"ingest_seq": seq, "evaluation_id": key, "customer_satisfaction": 9.0} for seq, key in [(7, 2), (8, 4)]]
+    clean_refresh.start_clean_table(frame(spark, "evaluations_raw", first), output)
+    changes = clean_refresh.refresh_clean_table(frame(spark, "evaluations_raw", later), output).read("changes")
+    assert sorted(changes.collect()) == [
+        (1, 1, "refilled", 4.0, 9.0, True, False),
+        (2, 7, "replaced", 4.0, 9.0, True, False),
+        (3, 51, "kept", 4.0, 4.0, True, True),
+        (4, 8, "added", None, 9.0, None, False),
+    ]
 
 
 def test_a_moved_evaluation_empties_its_old_group(spark, output):
