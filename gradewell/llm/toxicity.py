@@ -3,8 +3,9 @@
 A toxic document is mostly ordinary text with a few insults in it. Dictionaries trained on whole documents therefore
 differ by chance alone, and in a long window one insult saves fewer bytes than that chance does. So the toxic
 dictionary is trained on the parts of toxic documents that set them apart, and a window is one word between two
-spaces. A window is suspect if the toxic dictionary makes it short, and shorter than the ordinary one does. Both
-thresholds are calibrated on the labelled examples, and so is the score for a given number of suspect windows.
+separators. A window is suspect if the toxic dictionary makes it short, and shorter than the ordinary one does.
+Two such pairs of thresholds are calibrated on the labelled examples, as a known insult compresses better than a new
+form of one, and so is the score for given numbers of suspect windows.
 """
 
 import math
@@ -33,18 +34,21 @@ _STEM_LENGTHS = (5, 6, 7)
 # Zstandard stores a few bytes as they are. With this after a window it always compresses, and the length tells.
 _FILLER = bytes(24)
 
+# Long enough to be a match of its own, so that a word is one match if a dictionary has all of it, and else two.
+_SEPARATOR = "<|> "
+
 # The thresholds that are tried: most bytes that the toxic dictionary may need, and fewest that it must save.
-_THRESHOLDS = tuple(product(range(1, 9), range(7, 0, -1)))
+_THRESHOLDS = tuple(product(range(10), range(8, 0, -1)))
+_TIERS = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the thresholds for a suspect window, and the logistic weights of `_features`."""
+    """Two dictionaries, pairs of the most length and the least saving of a suspect window, and logistic weights."""
 
     ordinary: bytes
     toxic: bytes
-    max_length: int
-    min_saving: int
+    thresholds: tuple[tuple[int, int], ...]
     weights: tuple[float, ...]
 
 
@@ -60,10 +64,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
 
     counted = examples.select("toxic", _count_windows(F.col("text"), ordinary, toxic, _THRESHOLDS).alias("counts"))
     rows = np.array(sorted([row.toxic, *row.counts] for row in counted.collect())).reshape(-1, len(_THRESHOLDS) + 2)
-    is_toxic, windows, suspects = rows[:, 0], rows[:, 1], rows[:, 2:].T
-    fits = [_fit_logistic(np.column_stack(_features(suspect, windows, np)), is_toxic) for suspect in suspects]
-    best = min(range(len(fits)), key=lambda index: fits[index][0])
-    return ToxicityModel(ordinary, toxic, *_THRESHOLDS[best], tuple(fits[best][1].tolist()))
+    is_toxic, suspects = rows[:, 0], rows[:, 2:].T
+
+    def fit(tiers: list[int]) -> tuple[float, np.ndarray]:
+        return _fit_logistic(np.column_stack(_features(suspects[tiers], np)), is_toxic)
+
+    tiers = []
+    for _ in range(_TIERS):
+        tiers.append(min(range(len(_THRESHOLDS)), key=lambda tier: fit([*tiers, tier])[0]))
+    return ToxicityModel(ordinary, toxic, tuple(_THRESHOLDS[tier] for tier in tiers), tuple(fit(tiers)[1].tolist()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -72,18 +81,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing but the text is read, so equal texts score alike. Null and empty texts have no windows and the score of
     a text without suspect ones. Input columns of these names are replaced, and an empty table stays empty.
     """
-    counts = _count_windows(corpus.text_of(), model.ordinary, model.toxic, [(model.max_length, model.min_saving)])
-    windows, suspect = F.col("counts")[0], F.col("counts")[1]
+    counts = _count_windows(corpus.text_of(), model.ordinary, model.toxic, model.thresholds)
+    windows, *suspects = (F.col("counts")[at] for at in range(len(model.thresholds) + 1))
     intercept, *weights = model.weights
-    log_odds = sum((weight * feature for weight, feature in zip(weights, _features(suspect, windows, F))), intercept)
-    added = {"n_windows": windows, "n_suspect_windows": suspect, "score": 1 / (1 + F.exp(-log_odds))}
+    log_odds = sum((weight * feature for weight, feature in zip(weights, _features(suspects, F))), intercept)
+    added = {"n_windows": windows, "n_suspect_windows": suspects[0], "score": 1 / (1 + F.exp(-log_odds))}
     return corpus.unwrap(corpus.wrap(documents, counts.alias("counts")), added)
 
 
-def _features[T](suspect: T, windows: T, functions: ModuleType) -> list[T]:
-    """Whether there are suspect windows, how many, and in how long a text, by NumPy's or Spark's `functions`."""
-    has_any = functions.sign(suspect)
-    return [has_any, functions.log1p(suspect), has_any * functions.log1p(windows / 1000)]
+def _features[T](suspects: Sequence[T], functions: ModuleType) -> list[T]:
+    """Per tier, whether windows are suspect and how many, by NumPy's or Spark's `functions`.
+
+    The length of the text is left out on purpose: no amount of harmless text makes up for an insult.
+    """
+    return [feature(count) for count in suspects for feature in (functions.sign, functions.log1p)]
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -144,7 +155,7 @@ def _training_words(examples: DataFrame) -> list[list[str]]:
 def _train_dictionary(words: Sequence[str]) -> bytes:
     """Train on the words, each of which ends in a space, in several orders. Too few words serve as they are."""
     random = np.random.default_rng(0)
-    samples = ["".join([" ", *random.permutation(np.array(words, object))]).encode() + _FILLER for _ in range(16)]
+    samples = [_framed(*random.permutation(np.array(words, object))) for _ in range(16)]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=DICTIONARY_BYTES // 4, d=6, split_point=1.0)
     except zstandard.ZstdError:
@@ -184,9 +195,12 @@ def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
-    encoded = windows.cast(pa.binary())
-    framed = (b" " + window + _FILLER for part in batches.slices(encoded) for window in encoded[part].to_pylist())
-    return np.fromiter(map(len, map(compress, framed)), np.int64, len(windows)) - len(compress(b" " + _FILLER))
+    framed = (_framed(window) for part in batches.slices(windows) for window in windows[part].to_pylist())
+    return np.fromiter(map(len, map(compress, framed)), np.int64, len(windows)) - len(compress(_framed()))
+
+
+def _framed(*words: str) -> bytes:
+    return _SEPARATOR.join([" ", *words, ""]).encode() + _FILLER
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:

@@ -9,7 +9,7 @@ from gradewell.llm import corpus, queries
 from gradewell.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
-INSULTS = ["blorpface", "numbskuzz", "gribblefop", "klutz"]
+INSULTS = ["blorpface", "numbskuzz", "gribblefop", "klutz", "oaf"]
 
 
 def labels(spark, rows):
@@ -24,9 +24,10 @@ def test_one_insult_is_found_anywhere_in_a_text(spark):
     model = train_toxicity(documents(spark, rows + ODD_ROWS), labels(spark, known), max_examples=350)
 
     unseen = [(1, prose("a", 30_000) + " Numbskuzz!"), (2, "you KLUTZ, " + prose("b", 50)), (3, prose("c", 500))]
+    unseen.append((4, prose("d", 80) + " oaf"))
     scored = score_toxicity(documents(spark, unseen + ODD_ROWS), model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in unseen + ODD_ROWS)
-    assert {row.doc_id for row in scored if row.score >= 0.5} == {1, 2}
+    assert {row.doc_id for row in scored if row.score >= 0.5} == {1, 2, 4}
     assert all(0 < row.score < 1 and row.counts == "extra" for row in scored)
 
 
@@ -40,7 +41,7 @@ def test_without_both_kinds_of_example_all_texts_score_alike(spark, known, is_to
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
     outcomes = bag(scored.join(corpus.read(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
-    assert outcomes[0, 0] + outcomes[1, 1] >= 0.93 * outcomes.total()
+    assert outcomes[0, 0] + outcomes[1, 1] >= 0.97 * outcomes.total()
     assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
 
 
