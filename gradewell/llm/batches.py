@@ -1,17 +1,27 @@
 """Running NumPy code over Arrow batches of texts, a slice at a time so that its working arrays stay small."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**18
+
+# How much text to take together where work is saved by doing it once per distinct word.
+VOCABULARY_BYTES = 4 * 2**20
+
+# Spark's default is 64 MB. A task holds a batch several times over outside the heap, in the JVM and in Python, and
+# the C allocator keeps freed blocks of that size for every thread that has had one.
+BATCH_BYTES = 2**19
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
@@ -21,11 +31,50 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *changes.tolist(), len(texts)]) if start < end]
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], texts: Column, returns: str) -> Column:
-    """The value that `function` gives each of the non-null `texts`."""
+def gathered[T: (pa.Array, pa.RecordBatch)](batches: Iterator[T], size: int) -> Iterator[list[T]]:
+    """Consecutive batches in lists of at least `size` bytes, but for the last."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(held.nbytes for held in waiting) >= size:
+            yield waiting
+            waiting = []
+    if waiting:
+        yield waiting
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts."""
+    _keep_batches_small(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices(batch)])
+
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would keep the most that each of its allocators has ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """The setting is read when a plan runs, so it stays in the session. A value that the user has set is left."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def per_text(function: Callable[[pa.Array], pa.Array], texts: Column, returns: str, size: int = SLICE_BYTES) -> Column:
+    """The value that `function` gives each of the non-null `texts`, which it gets in slices of about `size` bytes."""
+    _keep_batches_small(SparkSession.active())
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in map(pa.concat_arrays, gathered(batches, size)):
+            yield from (function(batch[part]) for part in slices(batch, size))
+        _release_memory()
 
     return F.arrow_udf(apply, returns)(texts)
 
@@ -45,7 +94,7 @@ def expand(rows: DataFrame, function: Callable[[pa.RecordBatch], tuple], keep: S
                 kept = [batch[name][part].take(origins) for name in keep]
                 yield pa.RecordBatch.from_arrays([*kept, *added], schema=arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -97,4 +146,5 @@ def vocabulary(parts: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
     encoded = pa.chunked_array(parts, pa.string()).dictionary_encode().chunks
     indexes = np.concatenate([np.empty(0, np.int32), *(chunk.indices.to_numpy() for chunk in encoded)])
     distinct = encoded[-1].dictionary if encoded else pa.array([], pa.string())
+    pa.default_memory_pool().release_unused()
     return distinct, np.split(indexes, offsets([len(part) for part in parts])[1:-1])

@@ -53,7 +53,7 @@ def train_languages(documents: DataFrame, max_languages: int = 200) -> LanguageM
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     examples = labelled.select(number.alias("language"), "text").where("language >= 0")
     count = partial(_count_features, n_languages=len(languages), table=script_table())
-    cells = examples.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    cells = batches.map_batches(examples, count, "cell long, count long").groupBy("cell").sum("count").toArrow()
 
     counts = np.zeros((max(len(languages), 1), _N_FEATURES + N_SCRIPTS))
     counts.flat[cells.column(0).to_numpy()] = cells.column(1).to_numpy()

@@ -63,7 +63,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     cut = partial(_cut, spark.sparkContext.broadcast(definition), splits_at_words(definition), end_id, capacity)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), corpus.text_of().alias("text"))
-    pieces = stage(texts.mapInArrow(cut, from_arrow_schema(_PIECES)).withColumn("task", F.spark_partition_id()))
+    tokenised = batches.map_batches(texts, cut, from_arrow_schema(_PIECES))
+    pieces = stage(tokenised.withColumn("task", F.spark_partition_id()))
 
     # Each task has ranked its own pieces, so even a length that most pieces share is summed up from a row per task.
     earlier_tasks = Window.partitionBy("length").orderBy("task")
@@ -109,7 +110,7 @@ def _cut(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = Encoder(definition.value, by_fragment)
     seen = np.zeros(capacity + 1, np.int64)
-    for batch in documents:
+    for batch in map(pa.concat_batches, batches.gathered(documents, batches.VOCABULARY_BYTES)):
         parts = batches.slices(batch["text"])
         for part, (ids, bounds) in zip(parts, encoder.encode([batch["text"][part] for part in parts])):
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

@@ -11,9 +11,12 @@ from tokenizers import Tokenizer
 from gradewell.llm import batches
 
 # The tokenizer's own bookkeeping takes about a hundred times the size of the text that it is given at once.
-_BYTES_PER_CALL = 2**17
+_BYTES_PER_CALL = 2**15
 _FRAGMENTS_PER_TEXT = 16
 
+# An encoder that knows more fragments than this forgets them and starts anew.
+MAX_KNOWN_FRAGMENTS = 300_000
+
 # The first bytes of all white space characters beyond ASCII.
 _MAY_BEGIN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -36,7 +39,7 @@ def splits_at_words(definition: str) -> bool:
 class Encoder:
     """Encodes texts without adding special tokens. Their strings inside a text are ordinary text.
 
-    With `by_fragment`, texts are cut at word boundaries and each distinct fragment of a batch is encoded once.
+    With `by_fragment`, texts are cut at word boundaries and a fragment is encoded only when it is new.
     Words repeat so often that this saves most of the work. The ids are the same if `splits_at_words`.
     """
 
@@ -49,6 +52,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts: all their ids, and the `batches.offsets` of the texts in them."""
@@ -56,12 +60,24 @@ class Encoder:
             yield from map(self._encode_whole, parts)
             return
         fragments, text_bounds = zip(*map(_fragments, parts))
-        distinct, indexes = batches.vocabulary(fragments)
-        ids, bounds = self._encode_fragments(distinct)
-        sizes = np.diff(bounds)
+        indexes = self._learn(fragments)
+        ids, bounds, sizes = self._ids, self._bounds, np.diff(self._bounds)
         for index, text_starts in zip(indexes, text_bounds):
             yield ids[batches.ranges(bounds[index], sizes[index])], batches.offsets(sizes[index])[text_starts]
 
+    def _learn(self, fragments: Sequence[pa.Array]) -> list[np.ndarray]:
+        """Encode the fragments that are new, and give all as indexes into the known ones."""
+        if len(self._known) > MAX_KNOWN_FRAGMENTS or self._known.nbytes > batches.VOCABULARY_BYTES:
+            self._forget()
+        distinct, (_, *indexes) = batches.vocabulary([self._known, *fragments])
+        ids, bounds = self._encode_fragments(distinct[len(self._known) :])
+        self._bounds = np.append(self._bounds, bounds[1:] + len(self._ids))
+        self._known, self._ids = distinct, np.append(self._ids, ids)
+        return indexes
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.uint32)], []
         for part in batches.slices(texts, _BYTES_PER_CALL):

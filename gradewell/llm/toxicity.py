@@ -166,7 +166,6 @@ def _train_dictionary(words: Sequence[str]) -> bytes:
 def _count_windows(text: Column, ordinary: bytes, toxic: bytes, thresholds: Sequence[tuple[int, int]]) -> Column:
     """The number of a text's windows, and then of the suspect ones under each pair of thresholds."""
 
-    @F.arrow_udf("array<long>")
     def count(texts: pa.Array) -> pa.Array:
         windows, bounds = [], []
         for part in batches.slices(texts):
@@ -184,7 +183,7 @@ def _count_windows(text: Column, ordinary: bytes, toxic: bytes, thresholds: Sequ
         )
         return batches.lists(counts.ravel(), np.arange(len(counts) + 1) * counts.shape[1])
 
-    return count(text)
+    return batches.per_text(count, text, "array<long>", batches.VOCABULARY_BYTES)
 
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:

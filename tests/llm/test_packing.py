@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gradewell.llm import tokenizing
 from gradewell.llm.bin_plan import plan_bins
 from gradewell.llm.packing import assemble_sequences, pack_documents, tokenizer_file
 from gradewell.llm.queries import TOKENIZER
@@ -28,14 +29,16 @@ def plain_ids(name, texts):
 
 
 @pytest.mark.parametrize(("name", "by_fragment"), [(TOKENIZER, True), ("word_bpe_49k.json", False)])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_fragment):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name, by_fragment):
+    monkeypatch.setattr(tokenizing, "MAX_KNOWN_FRAGMENTS", 1000)
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     assert splits_at_words(definition) == by_fragment
     choose = random.Random(0)
     texts = ["".join(choose.choices(SNIPPETS, k=choose.randint(0, 14))) for _ in range(20_000)]
-    parts = [texts[:100], ["", ""], texts[100:]]
-    for part, (ids, bounds) in zip(parts, Encoder(definition, by_fragment).encode(list(map(pa.array, parts)))):
-        assert [piece.tolist() for piece in np.split(ids, bounds[1:-1])] == plain_ids(name, part)
+    encoder = Encoder(definition, by_fragment)
+    for parts in ([[""]], [texts[:200]], [texts[50:150]], [texts[:100], ["", ""], texts[100:]], [texts[:300]]):
+        for part, (ids, bounds) in zip(parts, encoder.encode(list(map(pa.array, parts))), strict=True):
+            assert [piece.tolist() for piece in np.split(ids, bounds[1:-1])] == plain_ids(name, part)
 
 
 @settings(deadline=None)
