@@ -1,12 +1,13 @@
 """How score, satisfaction, time and errors move together. A correlation does not say what causes what."""
 
 from collections.abc import Iterable
-from itertools import combinations_with_replacement, product, starmap
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.bands import Bands
+from gradewell.operators.filters import non_null
 from gradewell.operators.reshape import stack_rows
 
 VARIABLES = ("evaluation_score", "customer_satisfaction", "resolution_time_min", "errors", "critical_error_flag")
@@ -45,13 +46,14 @@ def pearson(x: Column, y: Column) -> Column:
 
 def _correlate(evaluations: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """One row with a struct of `n_pairs` and `r` for each pair, in the column that `_result_of` names."""
-
-    def result(a: str, b: str) -> Column:
-        x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
-        r = F.when(varies(x), 1.0) if a == b else pearson(x, y)
-        return F.struct(F.count(x).alias("n_pairs"), r.alias("r")).alias(_result_of(a, b))
-
-    return numeric_variables(evaluations).agg(*starmap(result, pairs))
+    # All pairs side by side are too wide for generated code. As rows they share one narrow aggregation and one scan.
+    cells = [(_result_of(a, b), F.col(a), F.col(b)) for a, b in pairs]
+    numbered = [(number, x, y) for number, (_, x, y) in enumerate(cells)]
+    observed = non_null(numeric_variables(evaluations).select(stack_rows(["pair", "x", "y"], numbered)), "x", "y")
+    result = F.struct(F.count("*").alias("n_pairs"), pearson(F.col("x"), F.col("y")).alias("r"))
+    results = observed.groupBy("pair").agg(result.alias("result"))
+    by_number = results.agg(F.map_from_entries(F.collect_list(F.struct("pair", "result"))).alias("results"))
+    return by_number.select(*(F.col("results")[number].alias(name) for number, (name, _, _) in enumerate(cells)))
 
 
 def _result_of(a: str, b: str) -> str:
@@ -66,6 +68,7 @@ def correlation_matrix(evaluations: DataFrame) -> DataFrame:
         _correlate(evaluations, pairs)
         .select(stack_rows(["variable_a", "variable_b", "result"], cells))
         .select("variable_a", "variable_b", "result.n_pairs", F.col("result.r").alias("pearson_r"))
+        .fillna({"n_pairs": 0})
     )
 
 
