@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions.sizing import broadcast_if_small
@@ -27,7 +27,7 @@ from gradewell.storage.scratch import checkpoint, stage
 
 HASH_SEED = 42
 
-# A bucket with more fingerprints than this is cut into blocks, and each pair of blocks is compared on its own.
+# A bucket with more fingerprints than this is cut into blocks, and no comparison takes in more than two of them.
 BLOCK_FINGERPRINTS = 4096
 
 
@@ -107,10 +107,48 @@ def close_fingerprints(printed: DataFrame, max_distance: int, keyed_segments: in
         "fingerprint", "start", "xxhash64(start, bits, fingerprint & bits) AS bucket"
     )
 
-    blocks = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_FINGERPRINTS).alias("blocks"))
-    sized = lookup(keyed, checkpoint(blocks.where("blocks > 1")), ["bucket"]).fillna({"blocks": 1})
-    met = sized.selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS met")
-    cells = met.selectExpr("xxhash64(bucket, least(own, met), greatest(own, met)) AS cell", "start", "fingerprint")
+    blocks = keyed.groupBy("bucket").agg(_block_count(F.count("*")).alias("blocks"))
+    crowded = checkpoint(blocks.where("blocks > 1"))
+    if crowded.isEmpty():
+        return _links_within(keyed, F.col("bucket"), max_distance)
+
+    sized = lookup(keyed, crowded, ["bucket"]).fillna({"blocks": 1})
+    own_block = F.expr("xxhash64(bucket, pmod(xxhash64(bucket, fingerprint), blocks))")
+    known = component_roots(_links_within(sized, own_block, max_distance)).toDF("fingerprint", "root")
+    members = lookup(sized.where("blocks > 1").drop("blocks"), known, ["fingerprint"])
+    members = checkpoint(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    return _links_within(open_block_pairs(members), F.col("cell"), max_distance).union(known)
+
+
+def open_block_pairs(members: DataFrame) -> DataFrame:
+    """Copy the members of crowded buckets into a `cell` for each pair of blocks that could still add a link.
+
+    `root` names what each member is connected to so far. A bucket is crowded because it holds a cluster of near
+    copies, so nearly all its members already share one root. They are its core, and only the strays outside it
+    must meet the others. The cost is the bucket's size times its blocks of strays, not times all its blocks.
+    """
+    parts = members.groupBy("bucket", "root").count()
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        _block_count(F.max("count")).alias("core_blocks"),
+        _block_count(F.sum("count") - F.max("count")).alias("stray_blocks"),
+    )
+    met = lookup(members, checkpoint(buckets.where("stray_blocks > 0")), ["bucket"], "inner").selectExpr(
+        "*",
+        "if(root = core, stray_blocks + pmod(hash(fingerprint), core_blocks), pmod(hash(fingerprint), stray_blocks))"
+        " AS own",
+        "explode(sequence(0, stray_blocks + if(root = core, 0, core_blocks) - 1)) AS met",
+    )
+    return met.selectExpr("xxhash64(bucket, least(own, met), greatest(own, met)) AS cell", "start", "fingerprint")
+
+
+def _block_count(n_fingerprints: Column) -> Column:
+    return F.ceil(n_fingerprints / BLOCK_FINGERPRINTS)
+
+
+def _links_within(keyed: DataFrame, cell: Column, max_distance: int) -> DataFrame:
+    """Links between the fingerprints that have the same `cell`."""
+    cells = keyed.select(cell.alias("cell"), "start", "fingerprint")
     gathered = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
     return gathered.mapInArrow(partial(_link_cells, chains=_chain_masks(max_distance)), "member long, root long")
 

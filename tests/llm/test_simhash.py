@@ -88,6 +88,14 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch, con
     assert components(prints, links) == all_pairs_components(prints, distance)
 
 
+def test_a_connected_crowd_meets_its_strays_but_not_itself(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 50)
+    members = spark.range(4000).selectExpr("id AS fingerprint", "0 AS start", "id % 2 AS bucket")
+    cells = simhash.open_block_pairs(members.selectExpr("*", "if(fingerprint IN (1, 3), fingerprint, 0) AS root"))
+    copies = Counter(row.fingerprint for row in cells.collect())
+    assert copies == dict.fromkeys(range(5, 4000, 2), 1) | {1: 41, 3: 41}
+
+
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = random.Random(2).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (50, 50)]
