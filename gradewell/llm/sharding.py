@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gradewell.llm import batches, corpus
 from gradewell.llm.words import mix
+from gradewell.operators import ordering, skew
 from gradewell.session import task_count
+from gradewell.storage.scratch import checkpoint
 
 _FEISTEL_STEPS = 6
 _RANGES_PER_TASK = 16
@@ -74,7 +76,8 @@ def _with_row_numbers(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """Number the wrapped rows in the order of their keys' hash, and count them.
 
     Equal ranges of a hash hold equal shares of the rows, whatever the skew in any one column, so no sample or
-    checkpoint is needed to fix their bounds. Only the size of each range is collected.
+    checkpoint is needed to fix their bounds. Only the size of each range is collected. Rows that agree in all
+    their keys can still crowd a range, and such ranges are numbered by a sort that is spread over the cluster.
     """
     spark = rows.sparkSession
     range_bits = (task_count(spark) * _RANGES_PER_TASK).bit_length()
@@ -82,11 +85,20 @@ def _with_row_numbers(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     ranged = hashed.withColumn("range", F.shiftright("hash", 64 - range_bits))
 
     sizes = ranged.groupBy("range").count().toArrow().sort_by("range")
-    firsts = batches.offsets(sizes["count"].to_numpy())
-    starts = spark.createDataFrame(pa.table({"range": sizes["range"].to_numpy(), "first": firsts[:-1]}))
+    ranges, counts = sizes["range"].to_numpy(), sizes["count"].to_numpy()
+    total = int(counts.sum())
+    is_crowded = counts > max(total / task_count(spark), skew.MIN_PIECE_ROWS)
+    # The crowded ranges are numbered together, so the places in each already count the rows of the earlier ones.
+    shifts = np.where(is_crowded, batches.offsets(counts * ~is_crowded)[:-1], batches.offsets(counts)[:-1]) - 1
+    shifted = F.broadcast(spark.createDataFrame(pa.table({"range": ranges, "shift": shifts})))
 
     row = F.col(corpus.ROW)
     others = [row[name].cast("string") for name in rows.columns if name not in keys]
-    order = Window.partitionBy("range").orderBy("hash", F.hash(*(row[key] for key in keys)), *others)
-    numbered = ranged.withColumn("in_range", F.row_number().over(order)).join(F.broadcast(starts), "range")
-    return numbered.withColumn("row_number", F.col("first") + F.col("in_range") - 1), int(firsts[-1])
+    order = ["hash", F.hash(*(row[key] for key in keys)), *others]
+    in_crowd = F.col("range").isin(ranges[is_crowded].tolist())
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    placed = ranged.where(~in_crowd).withColumn("place", in_range)
+    if is_crowded.any():
+        crowd = checkpoint(ranged.where(in_crowd).withColumn("copy", F.monotonically_increasing_id()))
+        placed = placed.unionByName(ordering.with_row_numbers(crowd, [*order, "copy"], "place").drop("copy"))
+    return placed.join(shifted, "range").withColumn("row_number", F.col("place") + F.col("shift")), total

@@ -8,6 +8,7 @@ import pytest
 
 from gradewell.llm.sharding import assign_shards, permute, write_shards
 from tests.llm.corpora import ODD_ROWS, bag, documents
+from tests.support import lowered_size_limits
 
 ROWS = [*ODD_ROWS, *((number, "the same text") for number in range(85))]
 
@@ -39,6 +40,16 @@ def test_order_and_partitioning_of_the_input_do_not_matter(spark, configure):
     assert bag(assign_shards(documents(spark, ROWS[::-1]), 5), "doc_id", "text", "shard", "slot") == before
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_tasks_and_gets_the_same_slots(spark):
+    given = documents(spark, [*ROWS, *[(7, "again")] * 600, *[(None, None, "en"), (None, None, "de")] * 300])
+    columns = ["doc_id", "text", "lang", "row_number", "shard", "slot"]
+    wanted = bag(assign_shards(given, 8), *columns)
+    with lowered_size_limits(spark):
+        spread = assign_shards(given, 8).selectExpr(*columns, "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in spread) == wanted
+    assert max(Counter(row.task for row in spread).values()) < 300
+
+
 def test_files_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), 2), str(tmp_path / "shards"), rows_per_block=30)
     [file] = (tmp_path / "shards/shard=1/block=1").glob("*.parquet")
