@@ -36,6 +36,12 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list
 
 
 def _first_match(item: np.ndarray, document: np.ndarray, length: int) -> tuple[int, int] | None:
-    windows = rolling_hashes(item, length), rolling_hashes(document, length)
-    _, in_item, in_document = np.intersect1d(*windows, return_indices=True)
-    return min(zip(in_item.tolist(), in_document.tolist()), default=None)
+    """Equal hashes propose a match and the tokens confirm it, as a text can be built to collide with another."""
+    of_item, of_document = rolling_hashes(item, length), rolling_hashes(document, length)
+    by_hash = np.argsort(of_document, kind="stable")
+    firsts, ends = (np.searchsorted(of_document, of_item, side, by_hash) for side in ("left", "right"))
+    for in_item in np.flatnonzero(firsts < ends).tolist():
+        for in_document in by_hash[firsts[in_item] : ends[in_item]].tolist():
+            if np.array_equal(item[in_item : in_item + length], document[in_document : in_document + length]):
+                return in_item, in_document
+    return None

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from gradewell.llm import decontamination
 from gradewell.llm.tiling import greedy_tiles
-from gradewell.llm.words import split_normalised
+from gradewell.llm.words import rolling_hashes, split_normalised
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 LETTERS = st.lists(st.sampled_from("abc"), max_size=25)
@@ -38,6 +38,14 @@ def test_tiles_equal_those_of_an_exhaustive_search(item, document, min_match):
     assert greedy_tiles(*hashes, min_match) == plain_tiles(item, document, min_match)
 
 
+def test_texts_whose_hashes_collide_are_tiled_by_their_tokens():
+    # A Thue-Morse sequence and its opposite have the same polynomial hash modulo 2^64, whatever the base.
+    texts = [" ".join(letters[at.bit_count() % 2] for at in range(2048)) for letters in ("ab", "ba")]
+    item, document = (split_normalised(pa.array([text])).hashes() for text in texts)
+    assert rolling_hashes(item, 2048) == rolling_hashes(document, 2048)
+    assert greedy_tiles(item, document, 4) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
 def test_reordered_and_reformatted_items_are_caught(spark):
     item = prose("item", 30).split()
     reordered = " and so ".join(" ".join(item[at : at + 6]) for at in (24, 6, 18, 0, 12))
