@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gradewell.llm import batches, corpus
 from gradewell.llm.words import Words, covered, mix, rolling_hashes, split_at_blanks
-from gradewell.operators.skew import lookup
+from gradewell.operators.skew import matching_rows
 from gradewell.session import overridden
 from gradewell.storage.scratch import checkpoint, stage
 
@@ -60,7 +60,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     edges = batches.expand(walks, partial(_edges, window=window), ["walk"], "place int, edge long, context long")
     contexts = edges.groupBy("edge").agg((F.min("context") != F.max("context")).alias("branches"))
     junctions = checkpoint(contexts.where("branches").select("edge"))
-    visits = lookup(edges.drop("context"), junctions, ["edge"], "left_semi")
+    visits = matching_rows(edges.drop("context"), junctions)
     cut_walks = walks.join(visits.groupBy("walk").agg(F.collect_list("place").alias("cuts")), "walk", "left")
 
     paths = batches.expand(cut_walks, partial(_paths, window=window), ["walk"], "first int, end int, digest binary")
