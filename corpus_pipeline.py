@@ -39,8 +39,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row, a null text as an empty one, and return the place of each piece."""
-    return queries.packing_digests(docs)
+    """Tokenise and pack every row, a null text as an empty one, and return each piece with its ids and place.
+
+    `assemble_sequences` turns the result into one row per training sequence.
+    """
+    return queries.training_pieces(docs)
 
 
 STAGES = [

@@ -72,15 +72,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def packing_digests(documents: DataFrame) -> DataFrame:
-    """Pack documents into training sequences, and give each piece's place with a checksum of its token ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """Pack documents into training sequences: each piece's place, a checksum of its token ids, and those `ids`."""
     pieces = pack_documents(documents, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    return packing_digests(read_documents(spark, data_dir))
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

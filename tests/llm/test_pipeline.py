@@ -4,12 +4,15 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gradewell.llm import corpus, quality, queries
+from gradewell.llm.packing import assemble_sequences, tokenizer_file
 from gradewell.storage.scratch import stage
 from tests.llm.corpora import ODD_ROWS, documents, prose, words
 
@@ -40,14 +43,17 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, folder):
         dropped.append(before - ids)
     assert dropped == [Counter([900, 901, 902, 905, None]), Counter([50, 908]), Counter([51]), Counter()]
     assert docs.where("doc_id = 52").first().text.endswith(" [EMAIL]")
-    pieces = corpus_pipeline.pack(spark, docs, str(folder)).where("piece = 0").collect()
-    assert Counter(row.doc_id for row in pieces) == ids
+    pieces = stage(corpus_pipeline.pack(spark, docs, str(folder)))
+    assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == ids
+    [sequence] = assemble_sequences(pieces).where("array_contains(doc_ids, 52)").collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    assert f"{prose(52, 40)} [EMAIL]" in tokenizer.decode(np.frombuffer(sequence.ids, "<u4").tolist())
 
 
 def test_an_empty_table_passes_through_all_stages(spark, folder):
     spark.createDataFrame([], corpus.SCHEMAS["documents"]).write.parquet(str(folder / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(folder))
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert result.collect() == []
 
 
