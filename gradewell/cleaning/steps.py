@@ -5,7 +5,7 @@ validated before their text is normalised, so a status of 'PASS' is published as
 invalid. Invalid rows are kept and marked with `data_valid`; only repeats are removed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradewell.functions import dates, rules
@@ -36,16 +36,18 @@ def fill_satisfaction(kept: DataFrame) -> DataFrame:
     of all rows ('global'). A rating that is present always stays ('observed'), also without an agent or
     process. If nobody was rated, gaps stay null ('none').
 
-    The rows are needed several times, so they are staged. Only those with a gap take part in a join.
+    The rows are needed several times, so they are staged, and their distinct ratings are counted on the
+    way. Only those with a gap take part in a join.
     """
-    kept = stage(kept)
-    return fill_gaps(kept, fill_values(kept))
+    ratings = Observation()
+    kept = stage(kept.observe(ratings, F.approx_count_distinct(CSAT).alias("n_distinct")))
+    return fill_gaps(kept, fill_values(kept, ratings.get["n_distinct"]))
 
 
-def fill_values(kept: DataFrame) -> DataFrame:
+def fill_values(kept: DataFrame, n_distinct: int | None = None) -> DataFrame:
     """The medians that the gaps in a stored table of kept rows are filled with."""
     is_usable = F.col("is_overall") | (F.col("n_values") >= MIN_VALUES_FOR_GROUP_MEDIAN)
-    return checkpoint(medians(kept, FILL_GROUP, CSAT).where(is_usable & (F.col("n_missing") > 0)))
+    return checkpoint(medians(kept, FILL_GROUP, CSAT, n_distinct).where(is_usable & (F.col("n_missing") > 0)))
 
 
 def fill_gaps(kept: DataFrame, fills: DataFrame) -> DataFrame:

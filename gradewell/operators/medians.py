@@ -13,19 +13,23 @@ from gradewell.storage.scratch import checkpoint
 MAX_DISTINCT_VALUES = 100_000
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, n_distinct: int | None = None) -> DataFrame:
     """The `median`, `n_values` and `n_missing` (nulls) of each group, and of all rows in a row marked `is_overall`.
 
     Groups are first reduced to a count per distinct value. On a rating scale that leaves a handful of
     rows of even the largest group. With too many distinct values for that, the middle ones are found
     by their position in a sort that is spread over the cluster. Two middle values are averaged.
+
+    `n_distinct` is roughly how many distinct values there are. Without it, a pass is spent on finding out.
     """
     counts = rows.groupingSets([[*keys, value], [value]], *keys, value).agg(
         (F.grouping_id() > 0).alias("is_overall"), F.count("*").alias("n_rows")
     )
     counts = counts.withColumn("n_values", F.when(F.isnull(value), 0).otherwise(F.col("n_rows")))
     group = ["is_overall", *keys]
-    if rows.agg(F.approx_count_distinct(value)).first()[0] <= MAX_DISTINCT_VALUES:
+    if n_distinct is None:
+        n_distinct = rows.agg(F.approx_count_distinct(value)).first()[0]
+    if n_distinct <= MAX_DISTINCT_VALUES:
         return _finish(counts, group, F.percentile(value, 0.5, F.col("n_values")))
 
     placed = checkpoint(with_running_totals(counts, [*group, value], {"last_place": "n_values"}))
