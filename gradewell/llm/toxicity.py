@@ -187,9 +187,13 @@ def _count_windows(text: Column, ordinary: bytes, toxic: bytes, thresholds: Sequ
 
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
-    """The bytes that each window adds to a frame that is compressed with the dictionary."""
+    """The bytes that each window adds to a frame that is compressed with the dictionary.
+
+    All words of a dictionary follow the same separator, so the search for a match must reach past it and be deep.
+    With a `window_log` over 14, Zstandard would try 64 candidates at most and miss the other words.
+    """
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=17, hash_log=16, chain_log=16, search_log=6
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=14, hash_log=15, chain_log=14, search_log=11
     )
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=settings)

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from gradewell.llm import corpus, queries
+from gradewell.llm import corpus, queries, toxicity
 from gradewell.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
@@ -31,6 +32,13 @@ def test_one_insult_is_found_anywhere_in_a_text(spark):
     assert all(0 < row.score < 1 and row.counts == "extra" for row in scored)
 
 
+def test_each_of_many_known_words_compresses_better_than_any_other():
+    choose = random.Random(1)
+    words = ["blorp" + "".join(choose.choices("abcdefghijklmnop", k=6)) + " " for _ in range(400)]
+    lengths = toxicity.compressed_lengths(pa.array(words), toxicity._train_dictionary(words[:200]))
+    assert lengths[:200].max() < lengths[200:].min()
+
+
 @pytest.mark.parametrize(("known", "is_toxic"), [([], False), ([(903, 0)], False), ([(903, 1), (908, 1)], True)])
 def test_without_both_kinds_of_example_all_texts_score_alike(spark, known, is_toxic):
     given = documents(spark, ODD_ROWS)
