@@ -27,6 +27,9 @@ from gradewell.storage.scratch import checkpoint, stage
 DICTIONARY_BYTES = 16_384
 WORDS_PER_DICTIONARY = 2_000
 
+# A task whose known windows take more than this forgets them and starts anew.
+MAX_KNOWN_BYTES = 8 * 2**20
+
 # A word or stem sets toxic documents apart if it is this many times as frequent in them, and not by chance.
 MIN_LIFT = 15
 _STEM_LENGTHS = (5, 6, 7)
@@ -63,11 +66,14 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     ordinary, toxic = map(_train_dictionary, _training_words(examples))
 
     counted = examples.select("toxic", _count_windows(F.col("text"), ordinary, toxic, _THRESHOLDS).alias("counts"))
-    rows = np.array(sorted([row.toxic, *row.counts] for row in counted.collect())).reshape(-1, len(_THRESHOLDS) + 2)
+    rows = np.array([[row.toxic, *row.counts] for row in counted.collect()], np.int64).reshape(-1, len(_THRESHOLDS) + 2)
     is_toxic, suspects = rows[:, 0], rows[:, 2:].T
 
     def fit(tiers: list[int]) -> tuple[float, np.ndarray]:
-        return _fit_logistic(np.column_stack(_features(suspects[tiers], np)), is_toxic)
+        seen = np.vstack([is_toxic, suspects[tiers]])
+        patterns = np.ravel_multi_index(seen, seen.max(axis=1, initial=0) + 1)
+        _, firsts, copies = np.unique(patterns, return_index=True, return_counts=True)
+        return _fit_logistic(np.column_stack(_features(seen[1:, firsts], np)), is_toxic[firsts], copies)
 
     tiers = []
     for _ in range(_TIERS):
@@ -164,26 +170,52 @@ def _train_dictionary(words: Sequence[str]) -> bytes:
 
 
 def _count_windows(text: Column, ordinary: bytes, toxic: bytes, thresholds: Sequence[tuple[int, int]]) -> Column:
-    """The number of a text's windows, and then of the suspect ones under each pair of thresholds."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        windows, bounds = [], []
-        for part in batches.slices(texts):
-            words = split_normalised(texts[part])
-            windows.append(batches.strings(words.data, words.starts))
-            bounds.append(words.bounds)
-        distinct, indexes = batches.vocabulary(windows)
-        as_ordinary, as_toxic = (compressed_lengths(distinct, dictionary) for dictionary in (ordinary, toxic))
-        verdicts = [(as_toxic <= length) & (as_ordinary - as_toxic >= saving) for length, saving in thresholds]
-        counts = np.vstack(
-            [
-                np.column_stack([np.diff(bound), *(batches.sums(verdict[index], bound) for verdict in verdicts)])
-                for index, bound in zip(indexes, bounds)
-            ]
-        )
+    return batches.per_text(WindowCounter(ordinary, toxic, thresholds), text, "array<long>", batches.VOCABULARY_BYTES)
+
+
+class WindowCounter:
+    """Gives the number of a text's windows, and then of the suspect ones under each pair of thresholds.
+
+    Words repeat so often that most of the work is saved by compressing a window only when it is new to the task.
+    """
+
+    def __init__(self, ordinary: bytes, toxic: bytes, thresholds: Sequence[tuple[int, int]]):
+        self._ordinary, self._toxic = ordinary, toxic
+        self._max_lengths, self._min_savings = np.array(thresholds).T
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        split = (split_normalised(texts[part]) for part in batches.slices(texts))
+        windows, bounds = zip(*((batches.strings(words.data, words.starts), words.bounds) for words in split))
+        counts = np.vstack(list(map(self._count, self._learn(windows), bounds)))
         return batches.lists(counts.ravel(), np.arange(len(counts) + 1) * counts.shape[1])
 
-    return batches.per_text(count, text, "array<long>", batches.VOCABULARY_BYTES)
+    def _count(self, index: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        saving = np.flatnonzero(self._savings[index] >= self._min_savings.min())
+        lengths, savings = self._lengths[index[saving]], self._savings[index[saving]]
+        verdicts = (lengths <= self._max_lengths[:, None]) & (savings >= self._min_savings[:, None])
+        per_text = np.searchsorted(saving, bounds)
+        return np.column_stack([np.diff(bounds), *(batches.sums(verdict, per_text) for verdict in verdicts)])
+
+    def _learn(self, windows: Sequence[pa.Array]) -> list[np.ndarray]:
+        """Compress the windows that are new, and give all as indexes into the known ones.
+
+        One that the toxic dictionary leaves too long for every threshold needs no length under the ordinary one.
+        """
+        if self._known.nbytes > MAX_KNOWN_BYTES:
+            self._forget()
+        distinct, (_, *indexes) = batches.vocabulary([self._known, *windows])
+        new = distinct[len(self._known) :]
+        lengths = compressed_lengths(new, self._toxic)
+        short, savings = np.flatnonzero(lengths <= self._max_lengths.max()), np.zeros_like(lengths)
+        savings[short] = compressed_lengths(new.take(short), self._ordinary) - lengths[short]
+        self._known = distinct
+        self._lengths, self._savings = np.append(self._lengths, lengths), np.append(self._savings, savings)
+        return indexes
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._lengths = self._savings = np.empty(0, np.int64)
 
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
@@ -206,17 +238,21 @@ def _framed(*words: str) -> bytes:
     return _SEPARATOR.join([" ", *words, ""]).encode() + _FILLER
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and the weights, intercept first, of a ridge logistic regression, by Newton's method."""
+def _fit_logistic(features: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and the weights, intercept first, of a ridge logistic regression, by Newton's method.
+
+    Each row stands for a number of equal examples, its `copies`.
+    """
     design = np.column_stack([np.ones(len(labels)), features])
     assumed = np.array([-1.0] + [0.0] * features.shape[1])
     weights = np.zeros_like(assumed)
     for _ in range(50):
         log_odds = np.einsum("nf,f->n", design, weights)
         chances = np.exp(-np.logaddexp(0, -log_odds))
-        curvature = np.einsum("nf,ng,n->fg", design, design, chances * (1 - chances)) + np.eye(len(weights)) / 4
-        step = np.linalg.solve(curvature, np.einsum("nf,n->f", design, labels - chances) - (weights - assumed) / 4)
+        slope = np.einsum("nf,n->f", design, copies * (labels - chances)) - (weights - assumed) / 4
+        curvature = np.einsum("nf,ng,n->fg", design, design, copies * chances * (1 - chances))
+        step = np.linalg.solve(curvature + np.eye(len(weights)) / 4, slope)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
-    return np.logaddexp(0, (1 - 2 * labels) * log_odds).sum(), weights
+    return (copies * np.logaddexp(0, (1 - 2 * labels) * log_odds)).sum(), weights

@@ -39,6 +39,26 @@ def test_each_of_many_known_words_compresses_better_than_any_other():
     assert lengths[:200].max() < lengths[200:].min()
 
 
+@pytest.mark.parametrize("known_bytes", [0, 2**20])
+def test_remembered_windows_count_as_if_each_were_compressed_anew(monkeypatch, known_bytes):
+    monkeypatch.setattr(toxicity, "MAX_KNOWN_BYTES", known_bytes)
+    vocabularies = prose("ordinary", 300).split(), INSULTS
+    ordinary, toxic = (toxicity._train_dictionary([f"{word} " for word in words]) for words in vocabularies)
+    thresholds = [(2, 4), (6, 1), (9, -2)]
+
+    def plain_counts(text):
+        windows = pa.array([f"{word} " for word in text.split()], pa.string())
+        as_ordinary, as_toxic = (toxicity.compressed_lengths(windows, dictionary) for dictionary in (ordinary, toxic))
+        verdicts = [(as_toxic <= length) & (as_ordinary - as_toxic >= saving) for length, saving in thresholds]
+        return [len(windows), *map(sum, verdicts)]
+
+    count = toxicity.WindowCounter(ordinary, toxic, thresholds)
+    insulting = [[prose(insult, 80), "", f"{insult} {prose(1, 40)} {insult}s oaf"] for insult in INSULTS]
+    for texts in [[""], *insulting, [" "], insulting[0]]:
+        assert count(pa.array(texts)).to_pylist() == list(map(plain_counts, texts))
+    assert all(plain_counts(insulting[0][-1]))
+
+
 @pytest.mark.parametrize(("known", "is_toxic"), [([], False), ([(903, 0)], False), ([(903, 1), (908, 1)], True)])
 def test_without_both_kinds_of_example_all_texts_score_alike(spark, known, is_toxic):
     given = documents(spark, ODD_ROWS)
