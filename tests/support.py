@@ -79,9 +79,8 @@ def lowered_size_limits(spark):
 def duck(data_dir, statement):
     """The result of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            if (path := Path(data_dir) / f"{table}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
