@@ -15,7 +15,7 @@ from gradewell.functions.text import clean_label
 from gradewell.operators.dedup import keep_first
 from gradewell.operators.filters import non_null
 from gradewell.operators.medians import medians
-from gradewell.operators.skew import lookup
+from gradewell.operators.skew import lookup, split_repeated
 from gradewell.schema import EVALUATION_COLUMNS, LABEL_COLUMNS, STORED_COLUMNS
 from gradewell.storage.scratch import checkpoint, stage
 
@@ -29,6 +29,12 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     return keep_first(raw, "evaluation_id", "ingest_seq", dropped_as="rows_dropped")
 
 
+def deduplicate_stored(raw: DataFrame) -> DataFrame:
+    """`deduplicate` for rows that can be read again. Those whose id comes once are neither sorted nor shuffled."""
+    repeated, single = split_repeated(raw, "evaluation_id")
+    return single.withColumn("rows_dropped", F.lit(0).cast("long")).unionByName(deduplicate(repeated))
+
+
 def fill_satisfaction(kept: DataFrame) -> DataFrame:
     """Fill missing satisfaction with a median, and say in `fill_source` where each value is from.
 
@@ -61,7 +67,7 @@ def fill_gaps(kept: DataFrame, fills: DataFrame) -> DataFrame:
 
 def screen(raw: DataFrame) -> DataFrame:
     """Deduplicate, fill satisfaction and flag rows with `data_valid`. All other values are still as delivered."""
-    return fill_satisfaction(deduplicate(raw)).withColumn("data_valid", rules.is_valid())
+    return fill_satisfaction(deduplicate_stored(raw)).withColumn("data_valid", rules.is_valid())
 
 
 def normalise(rows: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.cleaning.steps import CSAT, derived_columns, fill_gaps, fill_values, normalise
+from gradewell.cleaning.steps import CSAT, deduplicate_stored, derived_columns, fill_gaps, fill_values, normalise
 from gradewell.functions import rules
-from gradewell.operators.dedup import keep_first
 from gradewell.operators.filters import non_null
+from gradewell.operators.skew import KeySieve
 from gradewell.schema import EVALUATION_COLUMNS, STORED_COLUMNS
 from gradewell.storage.keyed import PREVIOUS, KeyedTable
 from gradewell.storage.releases import Release, current_release, publish
@@ -23,6 +23,7 @@ DEFAULT_CUTOFF = datetime(2026, 12, 1, tzinfo=UTC)
 
 _RECORDS = KeyedTable("first_records", "evaluation_id")
 _CLEAN = KeyedTable("evaluations", "evaluation_id")
+_STARTING = "starting_evaluations"
 
 
 def start_clean_table(raw: DataFrame, output: str) -> Release:
@@ -31,10 +32,10 @@ def start_clean_table(raw: DataFrame, output: str) -> Release:
     if _RECORDS.name in release.tables:
         return release
     with publish(raw.sparkSession, output) as draft:
-        _RECORDS.append(draft, _first_records(raw))
+        _RECORDS.append(draft, _first_records(raw), in_place=True)
         records = draft.read(_RECORDS.name)
-        _CLEAN.append(draft, _cleaned(records, fill_values(records)))
-        draft.keep_as(_CLEAN.name, "starting_evaluations")
+        _CLEAN.append(draft, _cleaned(records, fill_values(records)), in_place=True)
+        draft.keep_as(_CLEAN.name, _STARTING)
     return draft
 
 
@@ -49,12 +50,13 @@ def refresh_clean_table(later: DataFrame, output: str) -> Release:
         records = draft.read(_RECORDS.name)
         affected = non_null(arrived, CSAT).drop(PREVIOUS).unionByName(records.where(F.isnull(CSAT)))
         _CLEAN.merge(draft, _cleaned(affected, fill_values(records)), _differs_from)
-        draft.write("changes", _compare(draft.read("starting_evaluations"), draft.read(_CLEAN.name)))
+        written = KeySieve(draft.read_written_since(_CLEAN.name, _STARTING).select("evaluation_id"))
+        draft.write("changes", _compare(draft.read(_STARTING), draft.read(_CLEAN.name), written))
     return draft
 
 
 def _first_records(raw: DataFrame) -> DataFrame:
-    return keep_first(raw.select("ingest_seq", *EVALUATION_COLUMNS), "evaluation_id", "ingest_seq")
+    return deduplicate_stored(raw.select("ingest_seq", *EVALUATION_COLUMNS)).drop("rows_dropped")
 
 
 def _cleaned(records: DataFrame, fills: DataFrame) -> DataFrame:
@@ -66,9 +68,10 @@ def _differs_from(stored: Column) -> Column:
     return (F.col("ingest_seq") != stored["ingest_seq"]) | ~F.col(CSAT).eqNullSafe(stored[CSAT])
 
 
-def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
+def _compare(before: DataFrame, after: DataFrame, written: KeySieve) -> DataFrame:
+    """Only the ids `written` in between are joined. Any other has the very same stored row in both states."""
     compared = ["evaluation_id", "ingest_seq", CSAT, "data_valid"]
-    old = before.select(*compared).toDF("id_before", "seq_before", "csat_before", "valid_before")
+    old = written.candidates(before).select(*compared).toDF("id_before", "seq_before", "csat_before", "valid_before")
     new = after.select(*compared).toDF("evaluation_id", "ingest_seq", "csat_after", "valid_after")
     action = (
         F.when(F.isnull("seq_before"), "added")
@@ -76,6 +79,8 @@ def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("csat_before").eqNullSafe(F.col("csat_after")), "kept")
         .otherwise("refilled")
     )
-    both = new.join(old, F.col("evaluation_id").eqNullSafe(F.col("id_before")), "left")
+    joined = written.candidates(new).join(old, F.col("evaluation_id").eqNullSafe(F.col("id_before")), "left")
+    same = {"seq_before": F.col("ingest_seq"), "csat_before": F.col("csat_after"), "valid_before": F.col("valid_after")}
+    both = written.others(new).withColumns(same).unionByName(joined.drop("id_before"))
     states = ["csat_before", "csat_after", "valid_before", "valid_after"]
     return both.select("evaluation_id", "ingest_seq", action.alias("refresh_action"), *states)

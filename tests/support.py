@@ -1,7 +1,9 @@
 """Building small tables, and comparing results with their DuckDB statements."""
 
 import math
-from contextlib import contextmanager
+import random
+import string
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime
 from itertools import zip_longest
 from pathlib import Path
@@ -76,6 +78,28 @@ def lowered_size_limits(spark):
         yield
 
 
+def wide_rows(n_rows, width):
+    """Rows whose team is a made-up name of `width` random letters, which a shuffle cannot compress."""
+    letters = random.Random(0)
+    return [{"team": "".join(letters.choices(string.ascii_lowercase, k=width)).title()} for _ in range(n_rows)]
+
+
+def shuffled_bytes(spark, job):
+    """Run a job in the local session and return the size of the shuffle files that it has left."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    job()
+    return sum(size for path, size in sizes().items() if path not in earlier)
+
+
 def duck(data_dir, statement):
     """The result of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:

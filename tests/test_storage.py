@@ -91,6 +91,15 @@ def test_one_change_to_a_large_table_writes_one_row(spark, output):
     assert dict(current_release(spark, output).read("rows").groupBy("version").count().collect()) == {1: 199_999, 2: 1}
 
 
+def test_rows_are_gathered_if_writing_them_in_place_would_scatter_the_buckets(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "_PIECES_PER_BUCKET", 1)
+    rows = spark.range(64, numPartitions=8).selectExpr(f"id % 4 * {IDS_PER_RUN} + id AS id")
+    with publish(spark, output) as draft:
+        KeyedTable("rows", "id").append(draft, rows, in_place=True)
+    assert len(draft.read("rows").inputFiles()) == 4
+    assert sorted(draft.read("rows").collect()) == sorted(rows.collect())
+
+
 def test_compacting_rewrites_only_the_buckets_that_have_changed(spark, output):
     table = KeyedTable("rows", "id")
     with publish(spark, output) as before:

@@ -4,8 +4,8 @@ import pytest
 
 from gradewell.plans import clean_refresh, monthly_summary, updates
 from gradewell.sources.tables import read_evaluations, read_raw, read_updates
-from gradewell.storage.releases import Draft
-from tests.support import assert_as_stated, frame
+from gradewell.storage.releases import Draft, current_release
+from tests.support import assert_as_stated, frame, shuffled_bytes, wide_rows, write_tables
 
 SHUFFLED_PORTIONS = ("update_id % 3 = 2", "update_id % 3 = 0", "update_id % 3 > 0")
 
@@ -89,6 +89,24 @@ def test_a_later_delivery_adds_replaces_and_refills(spark, output):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_clean_table_is_started_and_refreshed_without_shuffling_it(spark, tmp_path, output):
+    late = {"received_at": clean_refresh.DEFAULT_CUTOFF, "agent": "Bo", "customer_satisfaction": 2.0}
+    first = [{"evaluation_id": 5}, {"evaluation_id": None}, {"agent": "Bo", "customer_satisfaction": None}]
+    later = [{}, {"evaluation_id": 6}, {"evaluation_id": 7, "ingest_seq": 0}, {"evaluation_id": None, "ingest_seq": -1}]
+    rows = [*wide_rows(2000, 2000), *first, *(late | row for row in later)]
+    source = write_tables(tmp_path / "raw", evaluations_raw=rows)
+    raw = read_raw(spark, source)
+    is_early = raw.received_at < clean_refresh.DEFAULT_CUTOFF
+
+    a_tenth = 2000 * 2000 / 10
+    assert shuffled_bytes(spark, lambda: clean_refresh.start_clean_table(raw.where(is_early), output)) < a_tenth
+    assert shuffled_bytes(spark, lambda: clean_refresh.refresh_clean_table(raw.where(~is_early), output)) < a_tenth
+    release = current_release(spark, output)
+    assert_as_stated(release.read("evaluations").drop("ingest_seq"), "clean_evaluations", source)
+    assert_as_stated(release.read("changes"), "refresh_clean_dataset", source)
+
+
 def test_a_moved_evaluation_empties_its_old_group(spark, output):
     moved = frame(spark, "evaluation_updates", [{"team": "South", "evaluation_score": None}])
     restatement = monthly_summary.refresh_summary(frame(spark, "evaluations", [{}]), moved, output).read("restatement")
