@@ -1,6 +1,7 @@
 """The catalog table for SQL users, and the report pack that runs against it."""
 
 import logging
+import math
 import threading
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -15,9 +16,11 @@ from gradewell.functions import dates
 from gradewell.functions.measures import measures
 from gradewell.operators.filters import valid_rows
 from gradewell.operators.reshape import union_all
+from gradewell.operators.skew import KeySieve
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql, sql_text
 from gradewell.reports.views import Views
 from gradewell.schema import DERIVED_COLUMNS, STORED_COLUMNS
+from gradewell.session import task_count
 from gradewell.sources.tables import read_evaluations, read_raw, table_paths
 from gradewell.storage import files
 from gradewell.storage.releases import Release, current_release, publish
@@ -32,6 +35,9 @@ HISTORY_TABLE = "evaluation_history"
 _SORT_ORDER = ("period", "data_valid", "status", "process", "team", "agent", "eval_date", "evaluation_id")
 _BLOOM_FILTER = {"parquet.bloom.filter.enabled#agent": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
+# A task sorts this many rows in under 200 MB, so it need not spill them.
+ROWS_PER_RANGE = 500_000
+
 _SOURCE_PROPERTY = "gradewell.source"
 _FOLDER_PROPERTY = "gradewell.folder"
 _SOURCE_DOCUMENT = "source_version.txt"
@@ -55,7 +61,7 @@ def load_history(spark: SparkSession, stored: str, raw: str, output: str, table:
     A null id matches nothing, so such rows come from both. Layout and checks are those of `load_table`.
     """
     evaluations, delivered = read_evaluations(spark, stored), read_raw(spark, raw)
-    added = clean(delivered).join(evaluations.select("evaluation_id"), "evaluation_id", "left_anti")
+    added = _not_stored(clean(delivered), evaluations)
     version = _source_version(spark, stored) + _source_version(spark, raw, "evaluations_raw")
     return _load(evaluations.unionByName(stage(added.select(*STORED_COLUMNS))), version, output, table)
 
@@ -71,14 +77,28 @@ def calendar_breakdown(loaded: DataFrame) -> DataFrame:
     )
 
 
+def _not_stored(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cleaned rows whose id is not stored. The ids are joined alone, so that new rows need no shuffle."""
+    key = "evaluation_id"
+    in_both = stage(cleaned.select(key).join(stored.select(key).hint("merge"), key, "left_semi"))
+    known = KeySieve(in_both)
+    return known.others(cleaned).unionByName(known.candidates(cleaned).join(in_both, key, "left_anti"))
+
+
+def _sorted(dated: DataFrame) -> DataFrame:
+    """The rows in the order of the table's files, in more ranges than the session has tasks if they need them."""
+    n_ranges = math.ceil(dated.count() / ROWS_PER_RANGE)
+    more_ranges = [n_ranges] if n_ranges > task_count(dated.sparkSession) else []
+    return dated.repartitionByRange(*more_ranges, *_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
+
+
 def _load(evaluations: DataFrame, version: str, output: str, table: str) -> Release:
     spark = evaluations.sparkSession
     with _using_catalog:
         _require_replaceable(spark, table)
 
     dated = evaluations.withColumn("period", dates.period("eval_date"))
-    in_order = dated.repartitionByRange(*_SORT_ORDER).sortWithinPartitions(*_SORT_ORDER)
-    arranged = in_order.select(*STORED_COLUMNS, *derived_columns(), "period")
+    arranged = _sorted(dated).select(*STORED_COLUMNS, *derived_columns(), "period")
     with publish(spark, output) as draft:
         loaded = draft.write("evaluations", arranged, partition_by=["period"], options=_BLOOM_FILTER)
         check = draft.write("load_check", load_check(loaded))

@@ -3,6 +3,7 @@
 import math
 import random
 import string
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime
 from itertools import zip_longest
@@ -85,7 +86,7 @@ def wide_rows(n_rows, width):
 
 
 def shuffled_bytes(spark, job):
-    """Run a job in the local session and return the size of the shuffle files that it has left."""
+    """Run a job in the local session and add up its shuffle files, which Spark may clean away before it ends."""
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
     def sizes():
@@ -95,9 +96,13 @@ def shuffled_bytes(spark, job):
                 found[path] = path.stat().st_size
         return found
 
-    earlier = sizes()
-    job()
-    return sum(size for path, size in sizes().items() if path not in earlier)
+    earlier, seen = sizes(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not wait([running], timeout=0.05).done:
+            seen |= sizes()
+    running.result()
+    return sum(size for path, size in (seen | sizes()).items() if path not in earlier)
 
 
 def duck(data_dir, statement):

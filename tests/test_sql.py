@@ -12,8 +12,9 @@ from gradewell.errors import ConflictError, MissingInputError, ReconciliationErr
 from gradewell.plans import queries, sql_table
 from gradewell.reports.runner import STANDARD_REPORTS, run_sql
 from gradewell.reports.views import VIEWS
+from gradewell.session import task_count
 from gradewell.storage.releases import current_release
-from tests.support import assert_as_stated, frame, write_tables
+from tests.support import assert_as_stated, frame, shuffled_bytes, wide_rows, write_tables
 
 
 @pytest.fixture
@@ -117,6 +118,21 @@ def test_the_history_keeps_stored_ids_and_adds_the_others(spark, tmp_path, outpu
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_history_shuffles_its_rows_only_to_sort_them(spark, tmp_path, output, table):
+    raw = [*wide_rows(2000, 2000), {"evaluation_id": 5}, {"evaluation_id": None}]
+    source = write_tables(tmp_path, evaluations=[{}, {}, {"evaluation_id": None}], evaluations_raw=raw)
+    assert shuffled_bytes(spark, lambda: sql_table.load_history(spark, source, source, output, table)) < 1.5 * 2000**2
+    assert_as_stated(sql_table.calendar_breakdown(spark.table(table)), "build_history_table", source)
+
+
+def test_a_growing_table_is_sorted_in_more_ranges(spark, tmp_path, output, table, monkeypatch):
+    monkeypatch.setattr(sql_table, "ROWS_PER_RANGE", 10)
+    n_ranges = 2 * task_count(spark)
+    sql_table.load_table(spark, write_tables(tmp_path, evaluations=[{}] * 10 * n_ranges), output, table)
+    assert (len(spark.table(table).inputFiles()), spark.table(table).count()) == (n_ranges, 10 * n_ranges)
+
+
 def test_a_view_is_built_only_where_it_is_read_as_a_table(spark, monkeypatch):
     for name in ("eligible_agents", "agent_months"):
         monkeypatch.setitem(VIEWS, name, lambda _views: pytest.fail("a view was built in vain"))
